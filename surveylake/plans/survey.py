@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from surveylake.operators import dictionary as dd
 from surveylake.operators import encode as enc
+from surveylake.plans import sql as Q
 from surveylake.session import new_run_dir, read_table, use_utc
 from surveylake.sources.files import read_parquet, write_parquet
 from surveylake.spec import BRONZE_KEY
@@ -240,3 +241,136 @@ def coverage_rate_by_group(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("insured").alias("insured"))
         .withColumn("p_insured", F.col("insured") / F.col("rows"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_HINS_SUM = " + ".join(Q.encoded_binary(h) for h in _HINS)
+_INSURED = f"COALESCE(({_HINS_SUM}) > 0, FALSE)"
+
+DICTIONARY_COMPILE_SQL = Q.compiled_sql()
+
+RULES_SMALLCAT_SQL = f"""
+SELECT CASE WHEN c = 'null_str' THEN field || '_NULL' ELSE field || '_' || c END AS silver_column,
+       field,
+       CASE WHEN c = 'null_str' THEN NULL ELSE {Q.code_int('c')} END AS code,
+       t AS texts
+FROM (SELECT field, unnest(codes) AS c, unnest(texts) AS t
+      FROM ({Q.compiled_sql('year = 2021')}) x
+      WHERE cardinality = 'small categorical' AND field IN {Q.spec_fields_sql()}) e
+"""
+
+RULES_BINARY_SQL = Q.binary_rules_sql()
+
+RULES_LARGECAT_SQL = f"""
+SELECT field, codes, texts, name_text FROM ({Q.compiled_sql('year = 2021')}) c
+WHERE cardinality = 'large categorical' AND field IN {Q.spec_fields_sql()}
+"""
+
+RULES_NUMBER_SQL = f"""
+SELECT field, codes, texts, name_text FROM ({Q.compiled_sql('year = 2021')}) c
+WHERE cardinality = 'number' AND field IN {Q.spec_fields_sql()}
+"""
+
+RULES_ALL_SQL = f"""
+WITH c AS (SELECT * FROM ({Q.compiled_sql('year = 2021')}) x WHERE field IN {Q.spec_fields_sql()}),
+n AS (SELECT field, sum(len(codes)) AS n FROM c WHERE cardinality = 'small categorical' GROUP BY field)
+SELECT DISTINCT c.field, c.cardinality,
+  (CASE WHEN c.cardinality = 'small categorical' THEN COALESCE(n.n, 0)
+        WHEN c.cardinality = 'ERROR' THEN 0 ELSE 1 END)::BIGINT AS rules
+FROM c LEFT JOIN n ON c.field = n.field
+"""
+
+DICT_AUDIT_SQL = f"""
+SELECT year,
+  count(DISTINCT field)::BIGINT AS n_fields,
+  count(DISTINCT CASE WHEN len(codes) <> len(texts) THEN field END)::BIGINT AS n_len_mismatch,
+  count(DISTINCT CASE WHEN lower_bound IS NULL OR upper_bound IS NULL THEN field END)::BIGINT AS n_null_bounds,
+  count(DISTINCT CASE WHEN has_null NOT IN (0, 1) THEN field END)::BIGINT AS n_bad_has_null,
+  COALESCE(list_sort(list(DISTINCT field) FILTER (WHERE n_codes = 0)), []::VARCHAR[]) AS no_codes
+FROM ({Q.compiled_sql()}) c
+GROUP BY year
+"""
+
+DICT_SENTINEL_AUDIT_SQL = f"""
+SELECT year, field, min(c) AS min_code, bool_or(c = -1) AS has_minus_one, field IN {Q.spec_fields_sql()} AS in_spec
+FROM (SELECT year, lower(field) AS field, {Q.code_int('code')} AS c FROM dictionary_rows WHERE heirarchy = 'VAL') v
+GROUP BY year, field
+HAVING min(c) < 0
+"""
+
+CATEGORY_MAP_SQL = f"""
+WITH feats AS (SELECT unnest({list(INCOME_FEATURES)}::VARCHAR[]) AS feature),
+r AS (SELECT * FROM dictionary_rows WHERE year = {CATEGORY_YEAR} AND field IN {Q.in_list(INCOME_FEATURES)}),
+num AS (SELECT field AS feature, bool_or(category = 'N') AS is_number FROM r GROUP BY field),
+kept AS (SELECT feature FROM feats LEFT JOIN num USING (feature)
+         WHERE NOT COALESCE(is_number, FALSE) AND feature NOT LIKE '%PUMA%'),
+m AS (SELECT field AS feature, TRY_CAST(trim(name_text) AS DOUBLE) AS code,
+             first(text ORDER BY line_no DESC) AS label
+      FROM r WHERE heirarchy = 'VAL' AND field IN (SELECT feature FROM kept)
+      GROUP BY field, TRY_CAST(trim(name_text) AS DOUBLE))
+SELECT feature, code, label FROM m
+UNION ALL
+SELECT feature, NULL::DOUBLE, 'N/A' FROM kept WHERE feature NOT IN (SELECT feature FROM m WHERE code IS NULL)
+"""
+
+AUDIT_CODE_DOMAIN_SQL = f"""
+WITH cells AS (
+  SELECT YEAR, field, trim(cell) AS code, count(*)::BIGINT AS rows
+  FROM (UNPIVOT (SELECT {Q.year()} AS YEAR, {', '.join(Q.SPEC_LIST)} FROM person_records)
+        ON {', '.join(Q.SPEC_LIST)} INTO NAME field VALUE cell)
+  GROUP BY YEAR, field, trim(cell)),
+cf AS (SELECT DISTINCT year AS YEAR, upper(field) AS field FROM dictionary_rows
+       WHERE category = 'C' AND upper(field) IN {Q.in_list(Q.SPEC_LIST)}),
+known AS (SELECT DISTINCT year AS YEAR, upper(field) AS field, {Q.code_int('code')} AS ci
+          FROM dictionary_rows WHERE heirarchy = 'VAL')
+SELECT cells.YEAR, cells.field, cells.code, cells.rows
+FROM cells JOIN cf ON cells.YEAR = cf.YEAR AND cells.field = cf.field
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.YEAR = cells.YEAR AND k.field = cells.field
+                  AND k.ci = {Q.code_int('cells.code')})
+"""
+
+LEFT_JOIN_NAMES_SQL = """
+SELECT v.year, v.field, v.n_codes, nm.name_text
+FROM (SELECT year, lower(field) AS field, count(*)::BIGINT AS n_codes FROM dictionary_rows
+      WHERE heirarchy = 'VAL' GROUP BY year, lower(field)) v
+LEFT JOIN (SELECT DISTINCT year, lower(field) AS field, name_text FROM dictionary_rows WHERE heirarchy = 'NAME') nm
+  ON v.year = nm.year AND v.field = nm.field
+"""
+
+_BINARY_FIELDS = ("dear", "deye", "dis", "dout", "dphy", "hins1", "hins2", "hins3", "hins4", "hins5", "hins6",
+                  "hins7", "mlpa", "mlpb", "nativity", "sex")
+
+ENCODE_BINARY_SQL = f"""
+WITH br AS ({Q.binary_rules_sql()}),
+b AS ({Q.bronze_sql([f.upper() for f in _BINARY_FIELDS])})
+SELECT year, serialno, sporder, {', '.join(Q.encoded_binary(f) + ' AS ' + f for f in _BINARY_FIELDS)} FROM b
+"""
+
+BRONZE_LOAD_SQL = Q.bronze_sql(Q.SPEC_LIST)
+
+COVERAGE_RATE_SQL = f"""
+WITH br AS ({Q.binary_rules_sql()}),
+b AS ({Q.bronze_sql(['ST'] + [h.upper() for h in _HINS])})
+SELECT st, count_if({_INSURED})::BIGINT AS s, count(*)::BIGINT AS c,
+       count_if({_INSURED}) / count(*) AS p_insured
+FROM b GROUP BY st
+"""
+
+COVERAGE_RATE_WEIGHTED_SQL = f"""
+WITH br AS ({Q.binary_rules_sql()}),
+b AS ({Q.bronze_sql(['ST', 'PWGTP'] + [h.upper() for h in _HINS])})
+SELECT year, st, count(*)::BIGINT AS rows,
+       sum(COALESCE(pwgtp, 0))::BIGINT AS weight,
+       sum(CASE WHEN {_INSURED} THEN COALESCE(pwgtp, 0) ELSE 0 END)::BIGINT AS insured_weight,
+       sum(CASE WHEN {_INSURED} THEN COALESCE(pwgtp, 0) ELSE 0 END) / NULLIF(sum(COALESCE(pwgtp, 0)), 0) AS p_insured
+FROM b GROUP BY year, st
+"""
+
+COVERAGE_RATE_BY_GROUP_SQL = f"""
+WITH br AS ({Q.binary_rules_sql()}),
+b AS ({Q.bronze_sql(['RAC1P'] + [h.upper() for h in _HINS])})
+SELECT year, rac1p, count(*)::BIGINT AS rows, count_if({_INSURED})::BIGINT AS insured,
+       count_if({_INSURED}) / count(*) AS p_insured
+FROM b GROUP BY year, rac1p
+"""
