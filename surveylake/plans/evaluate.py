@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from surveylake.operators import model as M
 from surveylake.operators import tasks as T
-from surveylake.plans.tasks import _persons, materialize
+from surveylake.plans import sql as Q
+from surveylake.plans.tasks import TASK_INCOME_SQL, _persons, materialize
 
 FEATURES = T.INCOME.features
 SEED = 0
@@ -74,3 +75,22 @@ def cross_validate(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
         r = M.accuracy_by(scored).collect()
         rows.append((fold, r[0]["rows"] if r else 0, r[0]["accuracy"] if r else None))
     return spark.createDataFrame(rows, "fold int, rows bigint, accuracy double")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT YEAR, SERIALNO, SPORDER, {Q.split_sql(SEED, TEST_SIZE)} AS split FROM ({TASK_INCOME_SQL}) t
+"""
+
+_STATS = ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURES)
+_SCALED = ", ".join(
+    f"({f} - COALESCE(m_{f}, 0.0)) / (CASE WHEN s_{f} IS NULL OR s_{f} = 0 THEN 1.0 ELSE s_{f} END) AS {f}"
+    for f in FEATURES
+)
+
+STANDARDIZE_SQL = f"""
+WITH t AS (SELECT *, {Q.split_sql(SEED, TEST_SIZE)} AS split FROM ({TASK_INCOME_SQL}) x),
+s AS (SELECT {_STATS} FROM t WHERE split = 'train')
+SELECT YEAR, SERIALNO, SPORDER, split, {_SCALED}, label, grp FROM t, s
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.operators import households as H
+from surveylake.plans import sql as Q
 from surveylake.plans.ingest import fields_map
 from surveylake.session import new_run_dir, read_table
 from surveylake.sources.files import read_parquet
@@ -64,3 +65,39 @@ def approx_households_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def income_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return H.income_quartiles(read_table(spark, sf_dir, "person_records"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ENRICH_MAP = Q.string_map([c for c in Q.PERSON_FILE_COLUMNS if c not in ("SERIALNO", "SPORDER")], "p.")
+_SEMI_MAP = Q.string_map([c for c in Q.PERSON_FILE_COLUMNS if c not in ("SERIALNO", "SPORDER", "ST")], "p.")
+
+HOUSEHOLD_ENRICH_SQL = f"""
+WITH p AS (SELECT DISTINCT {Q.year()} AS YEAR, * FROM person_records),
+h AS (SELECT DISTINCT {Q.year()} AS YEAR, * FROM household_records),
+hk AS (SELECT YEAR, SERIALNO, {', '.join(f'max({c}) AS {c}' for c in HOUSEHOLD_ONLY)}
+       FROM h GROUP BY YEAR, SERIALNO HAVING count(*) = 1)
+SELECT p.YEAR, p.SERIALNO, p.SPORDER, {_ENRICH_MAP} AS person, {', '.join('hk.' + c for c in HOUSEHOLD_ONLY)}
+FROM p JOIN hk ON p.YEAR = hk.YEAR AND p.SERIALNO = hk.SERIALNO
+"""
+
+SEMI_JOIN_KEYS_SQL = f"""
+SELECT {Q.year('p.source_file')} AS YEAR, p.SERIALNO, p.SPORDER, p.ST, p.source_file, p.loaded_at, {_SEMI_MAP} AS fields
+FROM person_records p
+WHERE ({Q.year('p.source_file')}, p.SERIALNO) IN (
+  SELECT ({Q.year()}, SERIALNO) FROM household_records WHERE trim(TEN) = '3')
+"""
+
+HOUSEHOLD_SIZE_CHECK_SQL = f"""
+WITH f AS (SELECT {Q.year()} AS YEAR, SERIALNO, count(DISTINCT SPORDER)::BIGINT AS found
+           FROM person_records GROUP BY ALL),
+s AS (SELECT {Q.year()} AS YEAR, SERIALNO, count(*) AS n_rows,
+             min({Q.code_int('NP')}) AS lo, max({Q.code_int('NP')}) AS hi
+      FROM household_records GROUP BY ALL),
+j AS (SELECT COALESCE(f.YEAR, s.YEAR) AS YEAR, COALESCE(f.SERIALNO, s.SERIALNO) AS SERIALNO,
+             CAST(CASE WHEN s.lo = s.hi THEN s.lo END AS INTEGER) AS stated,
+             COALESCE(f.found, 0)::BIGINT AS found, s.n_rows, f.found AS f_found
+      FROM f FULL JOIN s ON f.YEAR = s.YEAR AND f.SERIALNO = s.SERIALNO)
+SELECT YEAR, SERIALNO, stated, found FROM j
+WHERE n_rows IS NULL OR f_found IS NULL OR stated IS DISTINCT FROM found
+"""

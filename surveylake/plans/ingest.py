@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.functions.codes import code_double, code_int, survey_year
+from surveylake.plans import sql as Q
 from surveylake.session import new_run_dir, read_table
 from surveylake.sources.files import read_parquet
 from surveylake.spec import FILE_COLUMNS, SPEC_COLUMNS
@@ -164,3 +165,32 @@ def survey_slice_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     fixed = ["YEAR", "RT", "SERIALNO", "ST", "SPORDER", "PINCP"]
     others = [c for c in typed.columns if c not in fixed]
     return typed.select(*fixed, fields_map(others).alias("codes"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PERIOD_MAP = Q.string_map([c for c in Q.PERSON_FILE_COLUMNS if c not in ROW_ID])
+_SLICE_FIXED = ("RT", "SERIALNO", "ST", "SPORDER", "PINCP")
+_SLICE_MAP = "MAP([{}], [{}])".format(
+    ", ".join(f"'{c}'" for c in Q.PERSON_FILE_COLUMNS if c not in _SLICE_FIXED),
+    ", ".join(Q.code_int(c) for c in Q.PERSON_FILE_COLUMNS if c not in _SLICE_FIXED),
+)
+
+INGEST_PERIODS_SQL = f"SELECT {Q.year()} AS YEAR, ST, SERIALNO, SPORDER, {_PERIOD_MAP} AS fields FROM person_records"
+
+INGEST_PROJECTED_SQL = f"SELECT {Q.year()} AS YEAR, {', '.join(Q.SPEC_LIST)} FROM person_records"
+
+INGEST_MISSING_SQL = f"""
+SELECT {Q.year()} AS YEAR, ST, count(*)::BIGINT AS rows
+FROM person_records
+WHERE ({Q.year()}, ST) NOT IN (SELECT ({Q.year()}, ST) FROM person_records
+                                WHERE loaded_at < TIMESTAMPTZ '{LOADED_BEFORE}+00')
+GROUP BY ALL
+"""
+
+SURVEY_SLICE_LOAD_SQL = f"""
+SELECT {Q.year()} AS YEAR, RT, SERIALNO, {Q.code_int('ST')} AS ST, {Q.code_int('SPORDER')} AS SPORDER,
+       {Q.code_double('PINCP')} AS PINCP, {_SLICE_MAP} AS codes
+FROM person_records
+WHERE {Q.year()} IN {tuple(SLICE_YEARS)} AND ST IN {Q.in_list(SLICE_STATES)}
+"""

@@ -97,3 +97,43 @@ def encoded_binary(field: str) -> str:
     t = f"(SELECT {code_int('code_true')} FROM br WHERE field = '{field}')"
     f = f"(SELECT {code_int('code_false')} FROM br WHERE field = '{field}')"
     return f"(CASE WHEN {field} = {t} THEN 1 WHEN {field} = {f} THEN 0 END)"
+
+
+def typed(col: str) -> str:
+    return code_double(col) if col == "PINCP" else code_int(col)
+
+
+def task_sql(features, target: str, label: str, cohort: str = "TRUE", group: str = "RAC1P", needed=()) -> str:
+    """A prediction task: distinct typed rows, cohort on unfilled values, filled features, label, grp."""
+    cols = []
+    for c in list(features) + [target, group] + list(needed):
+        if c not in cols:
+            cols.append(c)
+    typed_cols = ", ".join(f"{typed(c)} AS {c}" for c in cols)
+    feats = ", ".join(f"COALESCE(CAST({f} AS DOUBLE), 0.0) AS {f}" for f in features)
+    return f"""
+SELECT YEAR, SERIALNO, SPORDER, {feats}, COALESCE({label}, FALSE) AS label, CAST({group} AS INTEGER) AS grp
+FROM (SELECT DISTINCT {year()} AS YEAR, SERIALNO, {code_int('SPORDER')} AS SPORDER, {typed_cols} FROM person_records) t
+WHERE {cohort}
+"""
+
+
+def split_sql(seed: int = 0, test_size: float = 0.2) -> str:
+    """The seeded split of a row: the first eight hex digits of md5('<seed>:<YEAR>:<SERIALNO>:<SPORDER>')."""
+    u = f"(('0x' || substr(md5(concat_ws(':', '{seed}', YEAR, SERIALNO, SPORDER)), 1, 8))::BIGINT / 4294967296.0)"
+    return f"(CASE WHEN {u} < {test_size} THEN 'test' ELSE 'train' END)"
+
+
+# The survey columns of a raw person file, in file order (the rows add source_file and loaded_at).
+PERSON_FILE_COLUMNS = (
+    "RT SERIALNO DIVISION SPORDER PUMA REGION ST ADJINC PWGTP AGEP CIT COW DEAR DEYE DIS DOUT DPHY DRAT DREM ENG "
+    "ESP ESR FER GCL HINS1 HINS2 HINS3 HINS4 HINS5 HINS6 HINS7 JWMNP JWTR MAR MARHYP MIG MIL MLPA MLPB MSP NATIVITY "
+    "OIP PAOC PAP PERNP PINCP POBP POVPIP POWPUMA PUBCOV RAC1P RACAIAN RACASN RACBLK RACNH RACPI RACSOR RACWHT RACNUM "
+    "RELP RETP SCH SCHG SCHL SEX WAGP WAOB WKHP WKWN YOEP ANC ANC1P ANC2P FOD1P OCCP"
+).split()
+
+
+def string_map(columns, prefix: str = "") -> str:
+    names = ", ".join(f"'{c}'" for c in columns)
+    values = ", ".join(f"{prefix}{c}" for c in columns)
+    return f"MAP([{names}], [{values}])"

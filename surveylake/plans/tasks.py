@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from surveylake.operators import dictionary as dd
 from surveylake.operators import tasks as T
+from surveylake.plans import sql as Q
+from surveylake.plans.survey import CATEGORY_MAP_SQL
 from surveylake.session import new_run_dir, read_table
 from surveylake.sources.files import read_parquet, write_parquet
 
@@ -115,3 +117,49 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job) + "/frame"
     schema = write_parquet(df, path)
     return read_parquet(spark, path, schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_INCOME = T.INCOME.features
+
+TASK_INCOME_SQL = Q.task_sql(_INCOME, "PINCP", "PINCP > 50000",
+                             "AGEP > 16 AND PINCP > 100 AND WKHP > 0 AND PWGTP >= 1", needed=("PWGTP",))
+TASK_EMPLOYMENT_SQL = Q.task_sql(T.EMPLOYMENT.features, "ESR", "ESR = 1")
+TASK_HEALTH_INSURANCE_SQL = Q.task_sql(T.HEALTH_INSURANCE.features, "HINS2", "HINS2 = 1")
+TASK_PUBLIC_COVERAGE_SQL = Q.task_sql(T.PUBLIC_COVERAGE.features, "PUBCOV", "PUBCOV = 1", "AGEP < 65 AND PINCP <= 30000")
+TASK_TRAVEL_TIME_SQL = Q.task_sql(T.TRAVEL_TIME.features, "JWMNP", "JWMNP > 20",
+                                  "AGEP > 16 AND PWGTP >= 1 AND ESR = 1", needed=("PWGTP", "ESR"))
+TASK_MOBILITY_SQL = Q.task_sql(T.MOBILITY.features, "MIG", "MIG = 1", "NOT COALESCE(AGEP <= 18 OR AGEP >= 35, FALSE)")
+TASK_EMPLOYMENT_FILTERED_SQL = Q.task_sql(T.EMPLOYMENT_FILTERED.features, "ESR", "ESR = 1",
+                                          "AGEP > 16 AND AGEP < 90 AND PWGTP >= 1", needed=("PWGTP",))
+TASK_POVERTY_RATIO_SQL = Q.task_sql(T.POVERTY_RATIO.features, "POVPIP", "POVPIP < 250")
+
+TASK_VECTORS_SQL = f"""
+SELECT YEAR, SERIALNO, SPORDER, [{', '.join(_INCOME)}]::DOUBLE[] AS features, label, grp
+FROM ({TASK_INCOME_SQL}) t
+"""
+
+CSV_EXPORT_SQL = TASK_INCOME_SQL
+
+_UNFILLED_INCOME = TASK_INCOME_SQL.replace(
+    ", ".join(f"COALESCE(CAST({f} AS DOUBLE), 0.0) AS {f}" for f in _INCOME),
+    ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in _INCOME),
+)
+
+
+def _decoded(feature: str) -> str:
+    by_code = f"(SELECT label FROM cmap WHERE feature = '{feature}' AND code = t.{feature})"
+    null_label = f"(SELECT label FROM cmap WHERE feature = '{feature}' AND code IS NULL)"
+    return (f"(CASE WHEN t.{feature} IS NULL THEN {null_label} "
+            f"ELSE COALESCE({by_code}, CAST(CAST(t.{feature} AS BIGINT) AS VARCHAR)) END) AS {feature}")
+
+
+DECODE_LABELS_SQL = f"""
+WITH cmap AS ({CATEGORY_MAP_SQL}),
+t AS ({_UNFILLED_INCOME})
+SELECT YEAR, SERIALNO, SPORDER,
+  {', '.join(_decoded(f) if f in DECODED else f'COALESCE(t.{f}, 0.0) AS {f}' for f in _INCOME)},
+  label, grp
+FROM t
+"""
