@@ -68,3 +68,48 @@ def taxi_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = new_run_dir(spark, "taxi_stream_ingest")
     Ts.ingest(stream_source(spark, sf_dir, "taxi_trips"), root + "/trips", root + "/_checkpoint")
     return spark.read.parquet(root + "/trips").groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LEVEL = "upper(trim(level))"
+_DELAY = "((epoch_us(received_at) - epoch_us(event_time)) / 1e6)"
+
+LOG_LEVEL_HOURLY_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour, {_LEVEL} AS level, count(*)::BIGINT AS n FROM app_logs GROUP BY 1, 2
+"""
+
+LATE_LOG_REPORT_SQL = f"""
+SELECT service, CAST(event_time AS DATE) AS day, count(*)::BIGINT AS records,
+       count_if({_DELAY} > 3600)::BIGINT AS late, max({_DELAY}) AS max_delay_s
+FROM app_logs GROUP BY 1, 2
+"""
+
+ERROR_RATE_BY_SERVICE_SQL = f"""
+SELECT service, CAST(event_time AS DATE) AS day, count(*)::BIGINT AS records,
+       count_if({_LEVEL} IN ('ERROR', 'FATAL'))::BIGINT AS errors,
+       count_if({_LEVEL} IN ('ERROR', 'FATAL')) / count(*) AS error_rate
+FROM app_logs GROUP BY 1, 2
+"""
+
+TOP_ERROR_FRAMES_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY n DESC, frame) AS INTEGER) AS rank, frame, n
+  FROM (SELECT frame, count(*)::BIGINT AS n
+        FROM (SELECT unnest(call_stack) AS frame FROM app_logs WHERE {_LEVEL} IN ('ERROR', 'FATAL')) f
+        GROUP BY frame) c) r
+WHERE rank <= 20
+"""
+
+PARTITION_BY_TIME_SQL = """
+SELECT date_trunc('hour', event_time) AS hour, level, count(*)::BIGINT AS rows FROM app_logs GROUP BY 1, 2
+"""
+
+LOG_STREAM_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS window_start, service, {_LEVEL} AS level, count(*)::BIGINT AS n
+FROM app_logs WHERE NOT ({_DELAY} > 3600) GROUP BY 1, 2, 3
+"""
+
+LOG_DEDUPE_STREAM_SQL = """
+SELECT service, level, count(*)::BIGINT AS n FROM (SELECT DISTINCT * FROM app_logs) d GROUP BY 1, 2
+"""

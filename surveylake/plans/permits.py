@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.operators import history as Hs
+from surveylake.plans import sql as Q
 from surveylake.session import new_run_dir, read_table, use_utc
 from surveylake.sources.files import read_parquet, write_parquet
 
@@ -120,11 +121,12 @@ def rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
     return committed.select("eventid", "op", *Hs.PERMITS.payload)
 
 
-def first_staged(log: DataFrame) -> str:
-    row = Hs.staged(log).orderBy("committed_at", "snapshot_id").select("wap_id").limit(1).collect()
+def first_staged(log: DataFrame) -> int:
+    """Snapshot id of the earliest staged change set."""
+    row = Hs.staged(log).orderBy("committed_at", "snapshot_id").select("snapshot_id").limit(1).collect()
     if not row:
         raise LookupError("no staged change set")
-    return row[0]["wap_id"]
+    return row[0]["snapshot_id"]
 
 
 def stage_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +141,7 @@ def audit_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     result = Hs.audit(log.frame(), "borough", BOROUGHS).orderBy("committed_at", "snapshot_id").collect()
     for r in result:
         if r["published"]:
-            log.publish(r["wap_id"])
+            log.publish(r["snapshot_id"])
     rows = [(r["wap_id"], r["values_ok"], r["conflicts"], r["published"]) for r in result]
     return spark.createDataFrame(rows, "wap_id string, values_ok boolean, conflicts bigint, published boolean")
 
@@ -167,16 +169,14 @@ def publish_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_all(spark: SparkSession, logs: dict, branch: str, column: str, allowed) -> DataFrame:
     results = []
     for name, log in logs.items():
-        audited = Hs.audit(log.frame(), column, allowed).join(
-            Hs.staged(log.frame()).select("wap_id", "branch"), "wap_id"
-        ).where(F.col("branch") == branch)
+        audited = Hs.audit(log.frame(), column, allowed).where(F.col("branch") == branch)
         for r in audited.orderBy("committed_at", "snapshot_id").collect():
-            results.append((name, r["wap_id"], r["values_ok"], r["conflicts"], r["published"]))
+            results.append((name, r["wap_id"], r["values_ok"], r["conflicts"], r["published"], r["snapshot_id"]))
     all_pass = bool(results) and all(r[4] for r in results)
     if all_pass:
-        for name, wap_id, *_ in results:
-            logs[name].publish(wap_id)
-    rows = [(n, w, v, c, all_pass) for n, w, v, c, _ in results]
+        for name, *_, snapshot_id in results:
+            logs[name].publish(snapshot_id)
+    rows = [(n, w, v, c, all_pass) for n, w, v, c, _, _ in results]
     return spark.createDataFrame(rows, "table string, wap_id string, values_ok boolean, conflicts bigint, published boolean")
 
 
@@ -215,3 +215,152 @@ def permits_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     merge_feed(log, feed)
     merge_feed(log, feed)  # a rerun finds nothing to change
     return Hs.state_at(log.frame())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PAYLOAD = Hs.PERMITS.payload
+_STATE_ORDER = "committed_at DESC, snapshot_id DESC, seq DESC, op DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in _PAYLOAD)
+_ANY_DIFF = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _PAYLOAD)
+
+
+def _state_sql(changes: str) -> str:
+    """State folded from a change query that has a ``seq`` column (0 for main changes)."""
+    return f"""
+SELECT eventid, {', '.join(_PAYLOAD)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY eventid ORDER BY {_STATE_ORDER}) AS rn,
+         bool_or(op = 'insert') OVER (PARTITION BY eventid) AS inserted
+  FROM ({changes}) c) r
+WHERE rn = 1 AND inserted AND op IN ('insert', 'update')
+"""
+
+
+def _main_until(until: str = None) -> str:
+    when = f" AND committed_at <= TIMESTAMPTZ '{until}+00'" if until else ""
+    return f"SELECT *, 0 AS seq FROM (SELECT DISTINCT * FROM permit_changes) d WHERE branch = 'main'{when}"
+
+
+_COMMITS = """
+SELECT snapshot_id, min(committed_at) AS committed_at, min(branch) AS branch, min(wap_id) AS wap_id,
+       max(base_snapshot_id) AS base_snapshot_id, min(operation) AS operation,
+       count_if(op = 'insert')::BIGINT AS inserts, count_if(op = 'update')::BIGINT AS updates,
+       count_if(op = 'delete')::BIGINT AS deletes, count(*)::BIGINT AS rows
+FROM (SELECT DISTINCT * FROM permit_changes) d GROUP BY snapshot_id
+"""
+
+GROUP_COUNT_SQL = "SELECT borough, count(*)::BIGINT AS n FROM film_permits GROUP BY borough"
+
+AUDIT_VALUE_SET_SQL = f"""
+WITH o AS (SELECT DISTINCT borough AS value FROM film_permits),
+e AS (SELECT unnest({list(BOROUGHS)}::VARCHAR[]) AS value)
+SELECT COALESCE(o.value, e.value) AS value,
+       CASE WHEN o.value IS NOT NULL AND e.value IS NOT NULL THEN 'ok'
+            WHEN e.value IS NULL THEN 'unexpected' ELSE 'missing' END AS status
+FROM o FULL JOIN e ON o.value IS NOT DISTINCT FROM e.value
+"""
+
+PERMITS_LOAD_SQL = f"SELECT {', '.join(PERMIT_FIELDS)} FROM film_permits"
+
+_VERSION_FIELDS = [c for c in PERMIT_FIELDS if c != "eventid"]
+RECORD_VERSION_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM film_permits),
+a AS (SELECT * FROM p WHERE startdatetime < '{OLD_BEFORE}'),
+b AS (SELECT * REPLACE (trim(borough) AS borough) FROM p WHERE startdatetime >= '{NEW_FROM}')
+SELECT CASE WHEN a.eventid IS NULL THEN 'insert' WHEN b.eventid IS NULL THEN 'delete' ELSE 'update' END AS op,
+       COALESCE(b.eventid, a.eventid) AS eventid,
+       {', '.join(f'CASE WHEN b.eventid IS NULL THEN a.{c} ELSE b.{c} END AS {c}' for c in _VERSION_FIELDS)}
+FROM a FULL JOIN b ON a.eventid = b.eventid
+WHERE a.eventid IS NULL OR b.eventid IS NULL OR {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in _VERSION_FIELDS)}
+"""
+
+READ_AS_OF_SQL = _state_sql(_main_until(AS_OF))
+
+VERSION_HISTORY_SQL = f"""
+SELECT snapshot_id, committed_at, branch, wap_id, operation,
+       CASE WHEN branch = 'main'
+            THEN lag(snapshot_id) OVER (PARTITION BY branch = 'main' ORDER BY committed_at, snapshot_id)
+            ELSE base_snapshot_id END AS parent_id,
+       inserts, updates, deletes
+FROM ({_COMMITS}) c
+"""
+
+LIST_STAGED_SQL = f"""
+SELECT wap_id, branch, snapshot_id, base_snapshot_id, committed_at, inserts, updates, deletes
+FROM ({_COMMITS}) c WHERE branch <> 'main'
+"""
+
+ROLLBACK_SQL = f"""
+WITH a AS ({_state_sql(_main_until())}), b AS ({_state_sql(_main_until(AS_OF))})
+SELECT COALESCE(b.eventid, a.eventid) AS eventid,
+       CASE WHEN a.eventid IS NULL THEN 'insert' WHEN b.eventid IS NULL THEN 'delete' ELSE 'update' END AS op,
+       {', '.join(f'b.{c}' for c in _PAYLOAD)}
+FROM a FULL JOIN b ON a.eventid = b.eventid
+WHERE a.eventid IS NULL OR b.eventid IS NULL OR {_ANY_DIFF}
+"""
+
+_CHANGE_COLUMNS = ("snapshot_id", "committed_at", "branch", "wap_id", "base_snapshot_id", "operation", "eventid", "op") + _PAYLOAD
+
+STAGE_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM permit_changes),
+s AS (SELECT snapshot_id, base_snapshot_id FROM ({_COMMITS}) c WHERE branch <> 'main'
+      ORDER BY committed_at, snapshot_id LIMIT 1),
+b AS (SELECT DISTINCT committed_at AS bt, snapshot_id AS bs FROM ({_COMMITS}) c
+      WHERE branch = 'main' AND snapshot_id = (SELECT base_snapshot_id FROM s))
+{_state_sql(f'''
+  SELECT d.*, 0 AS seq FROM d, b
+  WHERE d.branch = 'main' AND (d.committed_at < b.bt OR (d.committed_at = b.bt AND d.snapshot_id <= b.bs))
+  UNION ALL
+  SELECT {', '.join('b.bs' if c == 'snapshot_id' else 'b.bt' if c == 'committed_at' else 'd.' + c for c in _CHANGE_COLUMNS)}, 1
+  FROM d, b WHERE d.branch <> 'main' AND d.snapshot_id = (SELECT snapshot_id FROM s)''')}
+"""
+
+AUDIT_PUBLISH_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM permit_changes),
+c AS ({_COMMITS}),
+w AS (SELECT s.snapshot_id AS sid, s.wap_id, s.committed_at AS ct, s.base_snapshot_id AS bs, m.committed_at AS bt
+      FROM c s LEFT JOIN c m ON m.snapshot_id = s.base_snapshot_id AND m.branch = 'main'
+      WHERE s.branch <> 'main'),
+vals AS (SELECT snapshot_id AS sid, bool_and(CASE WHEN op IN ('insert', 'update')
+                                      THEN borough IS NOT NULL AND borough IN {Q.in_list(BOROUGHS)} END) AS ok
+         FROM d WHERE branch <> 'main' GROUP BY snapshot_id),
+touched AS (SELECT DISTINCT w.sid, d.eventid FROM d JOIN c m ON d.snapshot_id = m.snapshot_id AND m.branch = 'main'
+            JOIN w ON (w.bt IS NULL OR m.committed_at > w.bt OR (m.committed_at = w.bt AND m.snapshot_id > w.bs))
+                  AND m.committed_at <= w.ct
+            WHERE d.branch = 'main'),
+own AS (SELECT DISTINCT snapshot_id AS sid, eventid FROM d WHERE branch <> 'main'),
+conf AS (SELECT own.sid, count(*) AS n FROM own JOIN touched ON own.sid = touched.sid AND own.eventid = touched.eventid
+         GROUP BY own.sid)
+SELECT w.wap_id, COALESCE(vals.ok, TRUE) AS values_ok, COALESCE(conf.n, 0)::BIGINT AS conflicts,
+       COALESCE(vals.ok, TRUE) AND COALESCE(conf.n, 0) = 0 AS published
+FROM w LEFT JOIN vals ON vals.sid = w.sid LEFT JOIN conf ON conf.sid = w.sid
+"""
+
+DISCARD_STAGED_SQL = f"""
+SELECT wap_id, rows FROM ({_COMMITS}) c WHERE branch <> 'main' AND branch <> '{SHARED_BRANCH}'
+"""
+
+EXPIRE_HISTORY_SQL = f"""
+WITH c AS ({_COMMITS}),
+rk AS (SELECT *, row_number() OVER (ORDER BY committed_at DESC, snapshot_id DESC) AS rn FROM c WHERE branch = 'main'),
+folded AS (SELECT * FROM rk WHERE committed_at < TIMESTAMPTZ '{EXPIRE_BEFORE}+00' AND rn > {KEEP_LAST}),
+lf AS (SELECT * FROM folded ORDER BY committed_at DESC, snapshot_id DESC LIMIT 1),
+base AS ({_state_sql(f"SELECT *, 0 AS seq FROM (SELECT DISTINCT * FROM permit_changes) d WHERE branch = 'main' AND snapshot_id IN (SELECT snapshot_id FROM folded)")})
+SELECT snapshot_id, branch, committed_at, rows FROM c
+WHERE (branch = 'main' AND snapshot_id NOT IN (SELECT snapshot_id FROM folded))
+   OR (branch <> 'main' AND committed_at >= TIMESTAMPTZ '{EXPIRE_BEFORE}+00')
+UNION ALL
+SELECT lf.snapshot_id, 'main', lf.committed_at, (SELECT count(*) FROM base)::BIGINT FROM lf
+"""
+
+_FEED_TIME = "%Y-%m-%dT%H:%M:%S.%g"
+PERMITS_UPSERT_SQL = f"""
+WITH base AS ({_state_sql(_main_until())}),
+feed AS (SELECT DISTINCT eventid, eventtype, borough, category,
+                strptime(startdatetime, '{_FEED_TIME}') AS startdatetime,
+                strptime(enddatetime, '{_FEED_TIME}') AS enddatetime, parkingheld
+         FROM film_permits)
+SELECT * FROM feed
+UNION ALL
+SELECT eventid, eventtype, borough, category, CAST(startdatetime AS TIMESTAMP), CAST(enddatetime AS TIMESTAMP), parkingheld
+FROM base WHERE eventid NOT IN (SELECT eventid FROM feed)
+"""

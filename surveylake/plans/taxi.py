@@ -227,3 +227,100 @@ def taxi_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.count_if(F.col("total_amount") < 0).alias("refunds"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TRIP_COLUMNS = (
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "RatecodeID",
+    "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee",
+)
+_TRIP_TYPES = {
+    "VendorID": "bigint", "tpep_pickup_datetime": "timestamp", "tpep_dropoff_datetime": "timestamp",
+    "store_and_fwd_flag": "string", "PULocationID": "bigint", "DOLocationID": "bigint", "payment_type": "bigint",
+}
+_ALL = ", ".join(TRIP_COLUMNS)
+_GOOD = (f"{PICKUP} >= TIMESTAMPTZ '{QUARTER_START}+00' AND {PICKUP} < TIMESTAMPTZ '{QUARTER_END}+00' "
+         f"AND NOT ({DROPOFF} < {PICKUP})")
+_EVOLVED = (
+    "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, RatecodeID, store_and_fwd_flag, "
+    "PULocationID, DOLocationID, payment_type, fare_amount AS fare, trip_distance AS distance, "
+    "{ratio} AS fare_per_distance_unit, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, "
+    "total_amount, congestion_surcharge, airport_fee"
+)
+_RATIO = "CAST(fare_amount / NULLIF(trip_distance, 0.0) AS FLOAT)"
+
+
+def _histogram_sql(values: str, column: str, bins: int) -> str:
+    return f"""
+WITH v AS (SELECT {column} AS x FROM ({values}) q WHERE {column} IS NOT NULL),
+mm AS (SELECT min(x) AS mn, max(x) AS mx, count(*) AS n FROM v),
+b AS (SELECT LEAST(CAST(floor((x - mn) / ((mx - mn) / {bins})) AS INTEGER) + 1, {bins}) AS bin, count(*) AS n
+      FROM v, mm WHERE mx > mn GROUP BY 1)
+SELECT g.bin::INTEGER AS bin, mn + (g.bin - 1) * ((mx - mn) / {bins}) AS lo,
+       mn + (g.bin - 1) * ((mx - mn) / {bins}) + ((mx - mn) / {bins}) AS hi, COALESCE(b.n, 0)::BIGINT AS n
+FROM mm, range(1, {bins} + 1) g(bin) LEFT JOIN b ON b.bin = g.bin WHERE mx > mn
+UNION ALL
+SELECT 1, mn, mn, n::BIGINT FROM mm WHERE mx = mn
+"""
+
+
+TRIM_ZSCORE_SQL = f"""
+WITH s AS (SELECT avg(fare_amount) AS m, stddev_pop(fare_amount) AS sd FROM taxi_trips)
+SELECT {_ALL} FROM taxi_trips, s
+WHERE fare_amount IS NOT NULL AND abs(CASE WHEN sd = 0 THEN 0 ELSE (fare_amount - m) / sd END) < 3 AND fare_amount > 0
+"""
+
+TRIM_STDDEV_SQL = """
+SELECT tip_amount FROM taxi_trips, (SELECT stddev_pop(tip_amount) AS sd FROM taxi_trips) s
+WHERE tip_amount > 0 AND tip_amount < 3 * sd
+"""
+
+HISTOGRAM_SQL = _histogram_sql("SELECT * FROM taxi_trips", "tip_amount", 22)
+FARE_HISTOGRAM_TRIMMED_SQL = _histogram_sql(TRIM_ZSCORE_SQL, "fare_amount", 10)
+TIP_HISTOGRAM_TRIMMED_SQL = _histogram_sql(TRIM_STDDEV_SQL, "tip_amount", 50)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{_TRIP_TYPES.get(c, 'double')}' AS data_type, "
+    f"count({c})::BIGINT AS non_null, count(DISTINCT {c})::BIGINT AS n_distinct FROM taxi_trips"
+    for c in TRIP_COLUMNS
+)
+
+TOP_TRIPS_BY_FARE_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, {PICKUP}, VendorID, PULocationID, DOLocationID,
+                                 trip_distance) AS INTEGER) AS rank, {_ALL}
+  FROM taxi_trips WHERE total_amount IS NOT NULL) t
+WHERE rank <= 100
+"""
+
+TAXI_DAILY_SUMMARY_SQL = f"""
+SELECT CAST({PICKUP} AS DATE) AS day, count(*)::BIGINT AS trips, sum(trip_distance) AS distance,
+       avg(fare_amount) AS fare_avg, sum(total_amount) AS revenue, count_if(total_amount < 0)::BIGINT AS refunds
+FROM taxi_trips GROUP BY 1
+"""
+
+TAXI_LOAD_VALIDATED_SQL = f"""
+SELECT CASE WHEN {_GOOD} THEN 'table' ELSE 'quarantine' END AS target, CAST({PICKUP} AS DATE) AS day,
+       count(*)::BIGINT AS rows
+FROM taxi_trips GROUP BY 1, 2
+"""
+
+READ_TIME_RANGE_SQL = f"""
+SELECT {_ALL} FROM taxi_trips
+WHERE {_GOOD} AND {PICKUP} >= TIMESTAMPTZ '{WEEK_START}+00' AND {PICKUP} < TIMESTAMPTZ '{WEEK_END}+00'
+"""
+
+REPARTITION_TABLE_SQL = f"SELECT {_ALL} FROM taxi_trips WHERE {_GOOD}"
+COMPACT_FILES_SQL = REPARTITION_TABLE_SQL
+
+EVOLVE_SCHEMA_SQL = f"SELECT {_EVOLVED.format(ratio='CAST(NULL AS FLOAT)')} FROM taxi_trips"
+UPDATE_ROWS_SQL = f"SELECT {_EVOLVED.format(ratio=_RATIO)} FROM taxi_trips"
+DELETE_ROWS_SQL = f"""
+SELECT * FROM ({UPDATE_ROWS_SQL}) u
+WHERE NOT COALESCE(fare_per_distance_unit > 4.0 OR distance > 2.0, FALSE) AND fare_per_distance_unit IS NOT NULL
+"""
+TAXI_ROLLBACK_SQL = EVOLVE_SCHEMA_SQL
+
+TAXI_STREAM_INGEST_SQL = f"SELECT CAST({PICKUP} AS DATE) AS day, count(*)::BIGINT AS rows FROM taxi_trips GROUP BY 1"
