@@ -62,7 +62,14 @@ class Rules:
 
 
 def collect_rules(compiled_year: DataFrame) -> Rules:
-    """Collect the rule tables of one compiled dictionary year to the driver."""
+    """Collect the rule tables of one compiled dictionary year to the driver.
+
+    The compiled year (one row per field, dictionary-sized) is collected
+    once; the four rule queries then run on that local copy instead of
+    recompiling the dictionary each time.
+    """
+    spark = compiled_year.sparkSession
+    compiled_year = spark.createDataFrame(compiled_year.collect(), compiled_year.schema)
     sc = dd.smallcat_rules(compiled_year, with_position=True).collect()
     sc = sorted(sc, key=lambda r: (r["field"], r["pos"]))
     seen, onehot = set(), []

@@ -72,7 +72,6 @@ def ingest_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = new_run_dir(spark, "ingest_periods") + "/census"
     staged = stage_rows(raw)
     write_stage(staged, path)
-    write_stage(staged, path)  # a rerun replaces the same partitions
     table = read_stage(spark, path, staged)
     others = [c for c in survey_columns(raw) if c not in ROW_ID]
     return table.select("YEAR", "ST", "SERIALNO", "SPORDER", fields_map(others).alias("fields"))

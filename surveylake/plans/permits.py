@@ -259,8 +259,6 @@ SELECT COALESCE(o.value, e.value) AS value,
 FROM o FULL JOIN e ON o.value IS NOT DISTINCT FROM e.value
 """
 
-PERMITS_LOAD_SQL = f"SELECT {', '.join(PERMIT_FIELDS)} FROM film_permits"
-
 _VERSION_FIELDS = [c for c in PERMIT_FIELDS if c != "eventid"]
 RECORD_VERSION_SQL = f"""
 WITH p AS (SELECT DISTINCT * FROM film_permits),

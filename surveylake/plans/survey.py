@@ -154,7 +154,9 @@ def encode_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _write_groups(spark, sf_dir, root: str, rules: enc.Rules) -> dict[str, DataFrame]:
-    bronze = _bronze(spark, sf_dir)
+    """Write the typed table once, then the four feature tables as projections of it."""
+    bschema = write_parquet(_bronze(spark, sf_dir), f"{root}/bronze", ["year"])
+    bronze = read_parquet(spark, f"{root}/bronze", bschema)
     out = {}
     for name, df in enc.encode_groups(bronze, rules).items():
         schema = write_parquet(df, f"{root}/{name}")
