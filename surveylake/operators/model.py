@@ -124,3 +124,31 @@ def opportunity_gap(scored: DataFrame, reference_group: int = 2, group: str = "g
     return per.select(
         group, "positives", "true_positives", "tpr", (F.col("tpr") - ref).alias(f"gap_to_{reference_group}")
     )
+
+
+def balanced_folds(df: DataFrame, path: str, k: int = 5, seed: int = 0, key=KEY) -> DataFrame:
+    """Assign each key to one of k folds so that fold sizes differ by at most one row.
+
+    Keys are ordered by their seeded hash (a distributed range sort); each
+    sorted partition numbers its rows, the per-partition row counts (one row
+    per partition) give each partition's offset, and fold = global rank mod k.
+    The sorted keys are written once to ``path`` so the ranks are computed
+    from stable data.  Returns (key..., fold).
+    """
+    spark = df.sparkSession
+    ordered = (
+        df.select(*key, key_uniform(seed, key).alias("_u"))
+        .orderBy("_u", *key)
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    ordered.write.mode("overwrite").parquet(path)
+    ranked = spark.read.parquet(path)
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = sorted((r[0], r[1]) for r in ranked.groupBy(part).count().collect())
+    offsets, total = [], 0
+    for p, n in counts:
+        offsets += [F.lit(p), F.lit(total)]
+        total += n
+    offset = F.element_at(F.create_map(*offsets), part) if offsets else F.lit(0)
+    rank = offset + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return ranked.select(*key, F.pmod(rank, F.lit(k)).cast("int").alias("fold"))

@@ -9,6 +9,7 @@ from surveylake.operators import model as M
 from surveylake.operators import tasks as T
 from surveylake.plans import sql as Q
 from surveylake.plans.tasks import TASK_INCOME_SQL, _persons, materialize
+from surveylake.session import new_run_dir
 
 FEATURES = T.INCOME.features
 SEED = 0
@@ -68,7 +69,9 @@ def shift_by_period(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """k-fold accuracy: each fold scored by a model fitted (and standardised) on the other folds."""
-    task = materialize(spark, _income(spark, sf_dir).withColumn("fold", M.fold_column(k, SEED)), "cross_validate")
+    base = materialize(spark, _income(spark, sf_dir), "cross_validate")
+    folds = M.balanced_folds(base, new_run_dir(spark, "cross_validate") + "/folds", k, SEED)
+    task = materialize(spark, base.join(folds, list(T.KEY)), "cross_validate")
     rows = []
     for fold in range(k):
         scored = M.fit_and_score(task.where(F.col("fold") != fold), task.where(F.col("fold") == fold), FEATURES)
