@@ -376,3 +376,88 @@ SELECT year, rac1p, count(*)::BIGINT AS rows, count_if({_INSURED})::BIGINT AS in
        count_if({_INSURED}) / count(*) AS p_insured
 FROM b GROUP BY year, rac1p
 """
+
+_SPEC_FIELDS_LOWER = [c.lower() for c in Q.SPEC_LIST]
+
+
+def _field_value(fields=_SPEC_FIELDS_LOWER) -> str:
+    """The bronze value of the field a rule row names."""
+    return "CASE r.field " + " ".join(f"WHEN '{f}' THEN b.{f}" for f in fields) + " END"
+
+
+_FIELD_VALUE = _field_value()
+_KEY = "b.year, b.serialno, b.sporder"
+_RULES_2021 = f"({Q.compiled_sql('year = 2021')})"
+_ONEHOT_RULES = f"""
+SELECT DISTINCT field, c AS code_text,
+       CASE WHEN c = 'null_str' THEN NULL ELSE {Q.code_int('c')} END AS code,
+       CASE WHEN c = 'null_str' THEN field || '_NULL' ELSE field || '_' || c END AS silver_column
+FROM (SELECT field, unnest(codes) AS c FROM {_RULES_2021} x
+      WHERE cardinality = 'small categorical' AND field IN {Q.spec_fields_sql()}) e
+"""
+
+
+def _onehot_value(value: str) -> str:
+    return (
+        f"CASE WHEN r.code_text = 'null_str' THEN CAST(({value}) IS NULL AS INTEGER) "
+        f"WHEN r.code IS NULL THEN 0 ELSE COALESCE(CAST(({value}) = r.code AS INTEGER), 0) END"
+    )
+
+
+_ONEHOT_VALUE = _onehot_value(_FIELD_VALUE)
+_BINARY_VALUE = (
+    f"CASE WHEN ({_FIELD_VALUE}) = {Q.code_int('r.code_true')} THEN 1 "
+    f"WHEN ({_FIELD_VALUE}) = {Q.code_int('r.code_false')} THEN 0 END"
+)
+# The small categorical source fields of the 2021 rules, as the one-hot table's leading columns.
+SMALLCAT_SOURCE = ("division", "drat", "eng", "mar", "mil", "msp", "paoc", "rac1p", "racnum", "region", "sch", "waob")
+
+ENCODE_ONE_HOT_SQL = f"""
+WITH r AS ({_ONEHOT_RULES}),
+b AS ({Q.bronze_sql([f.upper() for f in SMALLCAT_SOURCE])}),
+e AS (SELECT {_KEY}, {', '.join('b.' + f for f in SMALLCAT_SOURCE)}, r.silver_column AS k,
+             {_onehot_value(_field_value(SMALLCAT_SOURCE))} AS v FROM b, r)
+SELECT year, serialno, sporder, {', '.join(SMALLCAT_SOURCE)}, map_from_entries(list({{'k': k, 'v': v}})) AS onehot
+FROM e GROUP BY ALL
+"""
+
+_WIDE_ENTRIES = f"""
+SELECT {_KEY}, 'smallcat' AS grp, r.field AS k, {_FIELD_VALUE} AS v
+FROM b, (SELECT DISTINCT field FROM r1) r
+UNION ALL
+SELECT {_KEY}, 'smallcat', r.silver_column, {_ONEHOT_VALUE} FROM b, r1 r
+UNION ALL
+SELECT {_KEY}, 'largecat', r.field, {_FIELD_VALUE}
+FROM b, (SELECT DISTINCT field FROM {_RULES_2021} x WHERE cardinality = 'large categorical' AND field IN {Q.spec_fields_sql()}) r
+UNION ALL
+SELECT {_KEY}, 'number', r.field, {_FIELD_VALUE}
+FROM b, (SELECT DISTINCT field FROM {_RULES_2021} x WHERE cardinality = 'number' AND field IN {Q.spec_fields_sql()}) r
+UNION ALL
+SELECT {_KEY}, 'binary', r.field, {_BINARY_VALUE} FROM b, br r
+"""
+
+SILVER_WIDE_SQL = f"""
+WITH r1 AS ({_ONEHOT_RULES}),
+br AS ({Q.binary_rules_sql()}),
+b AS ({Q.bronze_sql(Q.SPEC_LIST)}),
+m AS (SELECT year, serialno, sporder, grp, map_from_entries(list({{'k': k, 'v': v}})) AS entries
+      FROM ({_WIDE_ENTRIES}) e GROUP BY ALL)
+SELECT year, serialno, sporder,
+       first(entries) FILTER (WHERE grp = 'smallcat') AS smallcat,
+       first(entries) FILTER (WHERE grp = 'largecat') AS largecat,
+       first(entries) FILTER (WHERE grp = 'number') AS number,
+       first(entries) FILTER (WHERE grp = 'binary') AS binary
+FROM m GROUP BY ALL
+"""
+
+JOIN_ALIGNED_SQL = SILVER_WIDE_SQL
+
+ENCODE_GROUPS_SQL = f"""
+WITH r AS ({_ONEHOT_RULES}),
+c AS (SELECT * FROM {_RULES_2021} x WHERE field IN {Q.spec_fields_sql()}),
+n AS (SELECT count(*)::BIGINT AS rows FROM ({Q.bronze_sql(Q.SPEC_LIST)}) b)
+SELECT 'smallcat' AS "table", rows, (3 + (SELECT count(DISTINCT field) FROM r) + (SELECT count(DISTINCT silver_column) FROM r))::INTEGER AS n_columns FROM n
+UNION ALL SELECT 'largecat', rows, (3 + (SELECT count(DISTINCT field) FROM c WHERE cardinality = 'large categorical'))::INTEGER FROM n
+UNION ALL SELECT 'number', rows, (3 + (SELECT count(DISTINCT field) FROM c WHERE cardinality = 'number'))::INTEGER FROM n
+UNION ALL SELECT 'binary', rows, (3 + (SELECT count(DISTINCT field) FROM c WHERE cardinality = 'binary'))::INTEGER FROM n
+"""

@@ -23,6 +23,10 @@ CASES = {
     "coverage_rate": (survey.coverage_rate, survey.COVERAGE_RATE_SQL),
     "coverage_rate_weighted": (survey.coverage_rate_weighted, survey.COVERAGE_RATE_WEIGHTED_SQL),
     "coverage_rate_by_group": (survey.coverage_rate_by_group, survey.COVERAGE_RATE_BY_GROUP_SQL),
+    "encode_one_hot": (survey.encode_one_hot, survey.ENCODE_ONE_HOT_SQL),
+    "silver_wide": (survey.silver_wide, survey.SILVER_WIDE_SQL),
+    "join_aligned": (survey.join_aligned, survey.JOIN_ALIGNED_SQL),
+    "encode_groups": (survey.encode_groups, survey.ENCODE_GROUPS_SQL),
 }
 
 
