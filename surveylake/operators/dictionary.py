@@ -72,30 +72,40 @@ def classify(category, subtype, n_codes, t: Thresholds = Thresholds()):
 def compile_dictionary(rows: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One row per (year, field, description) with ordered codes and labels, class and bounds.
 
-    Codes and labels are collected as (line_no, code, text) structs and sorted,
-    so the two arrays stay aligned and NULL labels keep their place.  Fields
-    without a NAME row have no description and are left out.
+    A single grouped aggregation per (year, field) gathers the VAL rows as
+    (line_no, code, text, category, subtype) structs, sorted, so codes and
+    labels stay aligned and NULL labels keep their place, and gathers the
+    distinct NAME descriptions alongside.  Fields without a VAL row or
+    without a NAME row are left out; a field with two descriptions gives two
+    rows.
     """
     norm = normalize(rows)
-    vals = (
-        norm.where(F.col("heirarchy") == "VAL")
-        .groupBy("year", "field")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("line_no", "code", "text"))).alias("entries"),
-            F.min_by("category", "line_no").alias("category"),
-            F.min_by("subtype", "line_no").alias("subtype"),
-            F.max(F.when(F.col("code") == NULL_CODE, 1).otherwise(0)).cast("int").alias("has_null"),
-            F.count(F.lit(1)).alias("n_codes_raw"),
+    is_val = F.col("heirarchy") == "VAL"
+    entry = F.struct("line_no", "code", "text", "category", "subtype")
+    grouped = norm.groupBy("year", "field").agg(
+        F.array_sort(F.collect_list(F.when(is_val, entry))).alias("entries"),
+        F.max(F.when(is_val & (F.col("code") == NULL_CODE), 1).otherwise(0)).cast("int").alias("has_null"),
+        F.count_if(is_val).alias("n_codes_raw"),
+        F.collect_set(F.when(F.col("heirarchy") == "NAME", F.col("name_text"))).alias("names"),
+    )
+    first = F.col("entries")[0]
+    return (
+        grouped.where(F.col("n_codes_raw") > 0)
+        .select(
+            "year", "field",
+            first["category"].alias("category"),
+            F.transform("entries", lambda e: e["code"]).alias("codes"),
+            F.transform("entries", lambda e: e["text"]).alias("texts"),
+            "has_null", "n_codes_raw",
+            first["subtype"].alias("subtype"),
+            F.explode("names").alias("name_text"),
         )
-        .withColumn("codes", F.transform("entries", lambda e: e["code"]))
-        .withColumn("texts", F.transform("entries", lambda e: e["text"]))
         .withColumn("n_codes", F.col("n_codes_raw") - F.col("has_null"))
         .withColumn("cardinality", classify(F.col("category"), F.col("subtype"), F.col("n_codes"), thresholds))
         .withColumn("lower_bound", F.trim(F.get(F.col("codes"), F.col("has_null"))).try_cast("int"))
         .withColumn("upper_bound", F.trim(F.get(F.col("codes"), F.size("codes") - 1)).try_cast("int"))
+        .select(*COMPILED_COLUMNS)
     )
-    names = norm.where(F.col("heirarchy") == "NAME").select("year", "field", "name_text").distinct()
-    return vals.join(names, ["year", "field"]).select(*COMPILED_COLUMNS)
 
 
 def spec_only(compiled: DataFrame, fields=SPEC_FIELDS) -> DataFrame:

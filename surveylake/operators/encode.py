@@ -232,9 +232,32 @@ def check_alignment(tables: dict[str, DataFrame], key=BRONZE_KEY) -> int:
     return summary["keys"]
 
 
-def join_aligned(tables: dict[str, DataFrame], key=BRONZE_KEY, how: str = "inner") -> DataFrame:
-    """Join keyed tables in the given order, after checking the join keeps every row."""
-    check_alignment(tables, key)
+def check_alignment_co_partitioned(tables: dict[str, DataFrame], key=BRONZE_KEY) -> int:
+    """The same check for tables bucketed alike on ``key``: per-table key counts and the
+    join's row count all run without a shuffle (and read only the key columns)."""
+    counts = {}
+    for name, t in tables.items():
+        row = t.select(*key).groupBy(*key).count().agg(F.sum("count"), F.max("count")).collect()[0]
+        if (row[1] or 0) > 1:
+            raise AlignmentError(f"a key repeats in {name}")
+        counts[name] = row[0] or 0
+    keys_only = [t.select(*key) for t in tables.values()]
+    joined = reduce(lambda a, b: a.join(b, list(key)), keys_only).count()
+    if any(n != joined for n in counts.values()):
+        raise AlignmentError(f"join keeps {joined} rows of {counts}")
+    return joined
+
+
+def join_aligned(tables: dict[str, DataFrame], key=BRONZE_KEY, how: str = "inner", co_partitioned: bool = False) -> DataFrame:
+    """Join keyed tables in the given order, after checking the join keeps every row.
+
+    ``co_partitioned`` says the tables are bucketed alike on ``key``, so the
+    check and the joins avoid shuffles.
+    """
+    if co_partitioned:
+        check_alignment_co_partitioned(tables, key)
+    else:
+        check_alignment(tables, key)
     return reduce(lambda a, b: a.join(b, list(key), how), tables.values())
 
 

@@ -13,7 +13,7 @@ from surveylake.operators import dictionary as dd
 from surveylake.operators import encode as enc
 from surveylake.plans import sql as Q
 from surveylake.session import new_run_dir, read_table, use_utc
-from surveylake.sources.files import read_parquet, write_parquet
+from surveylake.sources.files import read_parquet, write_bucketed, write_parquet
 from surveylake.spec import BRONZE_KEY
 
 RULES_YEAR = 2021  # the dictionary year the encoding rules come from
@@ -115,7 +115,7 @@ def bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type the person rows by the spec, keep adults and write the table partitioned by year."""
     path = new_run_dir(spark, "bronze_load") + "/census"
     bronze = enc.typed_persons(_persons(spark, sf_dir))
-    schema = write_parquet(bronze, path, ["year"])
+    schema = write_parquet(bronze, path, ["year"], rebalance=False)
     return read_parquet(spark, path, schema)
 
 
@@ -153,14 +153,28 @@ def encode_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wide.select(*BRONZE_KEY, *rules.smallcat_fields, F.create_map(*pairs).alias("onehot"))
 
 
+WORK_DATABASE = "surveylake_work"
+
+
+def feature_buckets(spark: SparkSession) -> int:
+    """Buckets of the written feature tables: as many as the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _write_groups(spark, sf_dir, root: str, rules: enc.Rules) -> dict[str, DataFrame]:
-    """Write the typed table once, then the four feature tables as projections of it."""
-    bschema = write_parquet(_bronze(spark, sf_dir), f"{root}/bronze", ["year"])
+    """Write the typed table once, then the four feature tables as projections of it.
+
+    The feature tables are bucketed and sorted by the person key, so checking
+    and rejoining them needs no shuffle.
+    """
+    bschema = write_parquet(_bronze(spark, sf_dir), f"{root}/bronze", ["year"], rebalance=False)
     bronze = read_parquet(spark, f"{root}/bronze", bschema)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE}")
+    run = root.rstrip("/").rsplit("/", 1)[-1]
     out = {}
     for name, df in enc.encode_groups(bronze, rules).items():
-        schema = write_parquet(df, f"{root}/{name}")
-        out[name] = read_parquet(spark, f"{root}/{name}", schema)
+        table = f"{WORK_DATABASE}.{name}_{run}"
+        out[name] = write_bucketed(df, table, f"{root}/{name}", BRONZE_KEY, feature_buckets(spark))
     return out
 
 
@@ -186,7 +200,7 @@ def join_aligned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reassemble the four written feature tables by key, failing if the join gains or loses rows."""
     rules = rules_for(spark, sf_dir)
     tables = _write_groups(spark, sf_dir, new_run_dir(spark, "join_aligned"), rules)
-    joined = enc.join_aligned(tables)
+    joined = enc.join_aligned(tables, co_partitioned=True)
     return enc.as_group_maps(joined, enc.group_column_names(rules))
 
 

@@ -22,9 +22,20 @@ def write_parquet(
     rebalance: bool = True,
     max_records_per_file: Optional[int] = None,
 ) -> StructType:
-    """Write ``df`` as Parquet at ``path``; returns the schema to read it back with."""
+    """Write ``df`` as Parquet at ``path``; returns the schema to read it back with.
+
+    With ``rebalance=False`` (for data that was just shuffled, e.g. by a
+    de-duplication) rows are only sorted by the partition columns inside each
+    task, so every task writes one file per partition value it holds and no
+    second shuffle is added.
+    """
     parts = list(partition_by)
-    out = df.hint("rebalance", *parts) if (parts and rebalance) else df
+    if parts and rebalance:
+        out = df.hint("rebalance", *parts)
+    elif parts:
+        out = df.sortWithinPartitions(*parts)
+    else:
+        out = df
     writer = out.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -45,3 +56,20 @@ def read_parquet(spark: SparkSession, path: str, schema: Optional[StructType] =
     elif schema is not None:
         df = df.select(*schema.fieldNames())
     return df
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key, buckets: int) -> DataFrame:
+    """Write ``df`` as an external Parquet table bucketed and sorted by ``key``; return the table.
+
+    Tables bucketed the same way on the same key join and group by that key
+    without a shuffle.
+    """
+    key = list(key)
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, *key)
+        .sortBy(*key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)
