@@ -113,3 +113,41 @@ FROM app_logs WHERE NOT ({_DELAY} > 3600) GROUP BY 1, 2, 3
 LOG_DEDUPE_STREAM_SQL = """
 SELECT service, level, count(*)::BIGINT AS n FROM (SELECT DISTINCT * FROM app_logs) d GROUP BY 1, 2
 """
+
+
+BURST_FACTOR = 3.0  # an hour is a burst when its error share exceeds this multiple of the day's
+
+
+def log_error_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours where a service's error share exceeds three times its share for that whole day.
+
+    Hourly and daily counts are two aggregations of the same scan; the join
+    meets them on (service, day), both already reduced to one row per group.
+    """
+    logs = _logs(spark, sf_dir)
+    err = Lg.norm_level().isin(*Lg.ERROR_LEVELS)
+    hourly = logs.groupBy("service", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(err).alias("errors")
+    ).withColumn("day", F.to_date("hour"))
+    daily = logs.groupBy("service", F.to_date("event_time").alias("day")).agg(
+        (F.count_if(err) / F.count(F.lit(1))).alias("day_error_rate")
+    )
+    return (
+        hourly.join(daily, ["service", "day"])
+        .withColumn("error_rate", F.col("errors") / F.col("records"))
+        .where(F.col("error_rate") > F.lit(BURST_FACTOR) * F.col("day_error_rate"))
+        .select("service", "hour", "records", "errors", "error_rate", "day_error_rate")
+    )
+
+
+LOG_ERROR_BURSTS_SQL = f"""
+WITH h AS (SELECT service, date_trunc('hour', event_time) AS hour, count(*)::BIGINT AS records,
+                  count_if({_LEVEL} IN ('ERROR', 'FATAL'))::BIGINT AS errors
+           FROM app_logs GROUP BY 1, 2),
+d AS (SELECT service, CAST(event_time AS DATE) AS day,
+             count_if({_LEVEL} IN ('ERROR', 'FATAL')) / count(*) AS day_error_rate
+      FROM app_logs GROUP BY 1, 2)
+SELECT h.service, h.hour, h.records, h.errors, h.errors / h.records AS error_rate, d.day_error_rate
+FROM h JOIN d ON h.service = d.service AND CAST(h.hour AS DATE) = d.day
+WHERE h.errors / h.records > {BURST_FACTOR} * d.day_error_rate
+"""

@@ -475,3 +475,74 @@ UNION ALL SELECT 'largecat', rows, (3 + (SELECT count(DISTINCT field) FROM c WHE
 UNION ALL SELECT 'number', rows, (3 + (SELECT count(DISTINCT field) FROM c WHERE cardinality = 'number'))::INTEGER FROM n
 UNION ALL SELECT 'binary', rows, (3 + (SELECT count(DISTINCT field) FROM c WHERE cardinality = 'binary'))::INTEGER FROM n
 """
+
+
+# ---------------------------------------------------------------- further survey reports
+
+
+def coverage_rate_by_puma(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Population-weighted insured share of adults per survey year, state and area code.
+
+    Area codes are Zipf-distributed; the aggregation combines map-side first,
+    so a large area never lands whole in one task.
+    """
+    rows = _insured_rows(spark, sf_dir, ("year", "st", "puma", "pwgtp"))
+    w = F.coalesce(F.col("pwgtp"), F.lit(0)).cast("bigint")
+    return (
+        rows.groupBy("year", "st", "puma")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(w).alias("weight"),
+            F.sum(F.when(F.col("insured"), w).otherwise(F.lit(0))).cast("bigint").alias("insured_weight"),
+        )
+        .withColumn("p_insured", F.try_divide(F.col("insured_weight").cast("double"), F.nullif(F.col("weight"), F.lit(0))))
+    )
+
+
+def income_by_education(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weighted mean personal income of adults per survey year and educational attainment,
+    labelled from the same year's dictionary (the last line wins for a repeated code)."""
+    persons = enc.typed_persons(_persons(spark, sf_dir), fields=("schl", "pincp", "pwgtp"))
+    w = F.coalesce(F.col("pwgtp"), F.lit(0)).cast("bigint")
+    income = persons.groupBy("year", "schl").agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.sum(F.when(F.col("pincp").isNotNull(), w)).alias("weight"),
+        F.sum(F.col("pincp").cast("bigint") * w).alias("_total"),
+    )
+    labels = (
+        _dictionary(spark, sf_dir)
+        .where((F.upper("field") == "SCHL") & (F.col("heirarchy") == "VAL"))
+        .select("year", F.trim("code").try_cast("int").alias("schl"), "text", "line_no")
+        .where(F.col("schl").isNotNull())
+        .groupBy("year", "schl")
+        .agg(F.max_by("text", "line_no").alias("label"))
+    )
+    return income.join(labels, ["year", "schl"], "left").select(
+        "year", "schl", "label", "persons", F.coalesce("weight", F.lit(0)).cast("bigint").alias("weight"),
+        F.try_divide(F.col("_total").cast("double"), F.nullif(F.col("weight"), F.lit(0)).cast("double")).alias("mean_income"),
+    )
+
+
+COVERAGE_RATE_BY_PUMA_SQL = f"""
+WITH br AS ({Q.binary_rules_sql()}),
+b AS ({Q.bronze_sql(['ST', 'PUMA', 'PWGTP'] + [h.upper() for h in _HINS])})
+SELECT year, st, puma, count(*)::BIGINT AS rows,
+       sum(COALESCE(pwgtp, 0))::BIGINT AS weight,
+       sum(CASE WHEN {_INSURED} THEN COALESCE(pwgtp, 0) ELSE 0 END)::BIGINT AS insured_weight,
+       sum(CASE WHEN {_INSURED} THEN COALESCE(pwgtp, 0) ELSE 0 END) / NULLIF(sum(COALESCE(pwgtp, 0)), 0) AS p_insured
+FROM b GROUP BY year, st, puma
+"""
+
+INCOME_BY_EDUCATION_SQL = f"""
+WITH b AS ({Q.bronze_sql(['SCHL', 'PINCP', 'PWGTP'])}),
+lab AS (SELECT year, {Q.code_int('code')} AS schl, first(text ORDER BY line_no DESC) AS label
+        FROM dictionary_rows WHERE upper(field) = 'SCHL' AND heirarchy = 'VAL' AND {Q.code_int('code')} IS NOT NULL
+        GROUP BY 1, 2),
+inc AS (SELECT year, schl, count(*)::BIGINT AS persons,
+               sum(CASE WHEN pincp IS NOT NULL THEN COALESCE(pwgtp, 0) END) AS weight,
+               sum(CAST(pincp AS BIGINT) * COALESCE(pwgtp, 0)) AS total
+        FROM b GROUP BY 1, 2)
+SELECT inc.year, inc.schl, lab.label, persons, COALESCE(weight, 0)::BIGINT AS weight,
+       CAST(total AS DOUBLE) / NULLIF(weight, 0) AS mean_income
+FROM inc LEFT JOIN lab ON inc.year = lab.year AND inc.schl = lab.schl
+"""

@@ -324,3 +324,27 @@ WHERE NOT COALESCE(fare_per_distance_unit > 4.0 OR distance > 2.0, FALSE) AND fa
 TAXI_ROLLBACK_SQL = EVOLVE_SCHEMA_SQL
 
 TAXI_STREAM_INGEST_SQL = f"SELECT CAST({PICKUP} AS DATE) AS day, count(*)::BIGINT AS rows FROM taxi_trips GROUP BY 1"
+
+
+def trip_zone_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips, mean fare and revenue per pickup month and (pickup zone, drop-off zone) pair.
+
+    Zones are skewed; map-side partial aggregation keeps the busiest pairs
+    from concentrating raw rows in one task.
+    """
+    return (
+        _trips(spark, sf_dir)
+        .groupBy(F.date_trunc("month", PICKUP).alias("month"), "PULocationID", "DOLocationID")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("fare_amount").alias("fare_avg"),
+            F.sum("total_amount").alias("revenue"),
+        )
+    )
+
+
+TRIP_ZONE_PAIRS_SQL = f"""
+SELECT date_trunc('month', {PICKUP}) AS month, PULocationID, DOLocationID, count(*)::BIGINT AS trips,
+       avg(fare_amount) AS fare_avg, sum(total_amount) AS revenue
+FROM taxi_trips GROUP BY 1, 2, 3
+"""
