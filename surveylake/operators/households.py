@@ -55,6 +55,18 @@ def enrich(persons: DataFrame, households: DataFrame, household_columns=HOUSEHOL
     )
 
 
+def distinct_person_count(persons: DataFrame) -> int:
+    """Number of distinct person rows, counted on (YEAR, SERIALNO, SPORDER, row hash).
+
+    This shuffles four narrow columns instead of the whole row; two
+    different rows with the same key would need equal 64-bit hashes of all
+    their cells to be counted once.
+    """
+    rows = with_year(persons)
+    digest = F.xxhash64(*[F.col(c) for c in rows.columns])
+    return rows.select("YEAR", "SERIALNO", "SPORDER", digest.alias("_h")).distinct().count()
+
+
 def renter_keys(households: DataFrame, tenure: str = "3") -> DataFrame:
     """Distinct household keys whose tenure code (trimmed) is ``tenure``."""
     return with_year(households).where(F.trim("TEN") == tenure).select(*HOUSEHOLD_KEY).distinct()

@@ -30,7 +30,7 @@ def household_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     enriched.write.mode("overwrite").partitionBy("status").parquet(path)
     table = read_parquet(spark, path, enriched.schema)
     by_status = {r["status"]: r["n"] for r in table.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    expected = H.with_year(persons).distinct().count()
+    expected = H.distinct_person_count(persons)
     if sum(by_status.values()) != expected:
         raise RowCountError(f"enrich kept {sum(by_status.values())} of {expected} persons")
     good = table.where(F.col("status") == H.OK)
