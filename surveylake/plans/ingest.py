@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from surveylake.functions.codes import code_double, code_int, survey_year
 from surveylake.plans import sql as Q
 from surveylake.session import new_run_dir, read_table
+from surveylake.sources.survey_files import typed_columns
 from surveylake.sources.files import read_parquet
 from surveylake.spec import FILE_COLUMNS, SPEC_COLUMNS
 
@@ -146,16 +147,7 @@ def load_slices(raw: DataFrame, years, states) -> DataFrame:
     missing = [f"year {y}" for y in years if y not in have_years] + [f"state {s}" for s in states if s not in have_states]
     if missing:
         raise MissingSliceError("no rows for " + ", ".join(missing))
-    strings = {"RT", "SERIALNO"}
-    typed = []
-    for c in survey_columns(raw):
-        if c in strings:
-            typed.append(F.col(c))
-        elif c == "PINCP":
-            typed.append(code_double(c).alias(c))
-        else:
-            typed.append(code_int(c).alias(c))
-    return rows.select(survey_year().alias("YEAR"), *typed)
+    return rows.select(survey_year().alias("YEAR"), *typed_columns(survey_columns(raw)))
 
 
 def survey_slice_load(spark: SparkSession, sf_dir: str) -> DataFrame:

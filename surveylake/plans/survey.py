@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from surveylake.operators import dictionary as dd
 from surveylake.operators import encode as enc
 from surveylake.plans import sql as Q
-from surveylake.session import new_run_dir, read_table, use_utc
+from surveylake.session import new_run_dir, read_table, use_utc, workspace
 from surveylake.sources.files import read_parquet, write_bucketed, write_parquet
 from surveylake.spec import BRONZE_KEY
 
@@ -169,7 +169,7 @@ def _write_groups(spark, sf_dir, root: str, rules: enc.Rules) -> dict[str, DataF
     """
     bschema = write_parquet(_bronze(spark, sf_dir), f"{root}/bronze", ["year"], rebalance=False)
     bronze = read_parquet(spark, f"{root}/bronze", bschema)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{workspace(spark)}/{WORK_DATABASE}.db'")
     run = root.rstrip("/").rsplit("/", 1)[-1]
     out = {}
     for name, df in enc.encode_groups(bronze, rules).items():

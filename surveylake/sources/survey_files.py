@@ -108,3 +108,29 @@ def read_dictionary_csv(spark: SparkSession, path: str, year: int) -> DataFrame:
         F.row_number().over(Window.orderBy("_id")).cast("bigint").alias("line_no"),
         "heirarchy", "field", "category", "subtype", "name_text", "code", "text",
     )
+
+
+# Survey columns that stay text (identifiers, alphanumeric codes) and that are read as doubles.
+TEXT_COLUMNS = ("RT", "SOCP", "SERIALNO", "NAICSP")
+DOUBLE_COLUMNS = ("PINCP",)
+
+
+def typed_columns(columns, text=TEXT_COLUMNS, doubles=DOUBLE_COLUMNS) -> list:
+    """Typed expressions for survey columns: identifiers stay text, income reads as double, every
+    other column as an integer code.  Cells are trimmed first, so a single-space cell is blank (NULL)."""
+    from surveylake.functions.codes import code_double, code_int
+
+    out = []
+    for c in columns:
+        if c in text:
+            out.append(F.col(f"`{c}`"))
+        elif c in doubles:
+            out.append(code_double(c).alias(c))
+        else:
+            out.append(code_int(c).alias(c))
+    return out
+
+
+def type_survey_columns(df: DataFrame, keep=("YEAR", "source_file", "loaded_at")) -> DataFrame:
+    """Type a string survey frame column by column, in place; ``keep`` columns pass through."""
+    return df.select(*[F.col(f"`{c}`") if c in keep else typed_columns([c])[0] for c in df.columns])
