@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.functions.codes import code_int
 from surveylake.operators import households as H
 from surveylake.plans import sql as Q
 from surveylake.plans.ingest import fields_map
@@ -101,3 +102,65 @@ j AS (SELECT COALESCE(f.YEAR, s.YEAR) AS YEAR, COALESCE(f.SERIALNO, s.SERIALNO)
 SELECT YEAR, SERIALNO, stated, found FROM j
 WHERE n_rows IS NULL OR f_found IS NULL OR stated IS DISTINCT FROM found
 """
+
+
+INCOME_BINS = 10
+
+
+def household_income_distribution(spark: SparkSession, sf_dir: str, bins: int = INCOME_BINS) -> DataFrame:
+    """Equal-width histogram of household income per survey year and state.
+
+    Housing units only (group quarters carry no household income) and
+    readable income cells only.  When a household key has several rows (a
+    corrected file), the row loaded last wins.  Bin edges come from each
+    group's own minimum and maximum: one small statistics row per group, so
+    the per-row bin is a lookup in a table bounded by the number of groups.
+    Empty bins appear with n = 0; a group whose values are all equal has one
+    bin with lo = hi.
+    """
+    hh = H.with_year(read_table(spark, sf_dir, "household_records"))
+    rows = (
+        hh.where(F.trim("TYPEHUGQ") == "1")
+        .select("YEAR", "ST", "SERIALNO", "loaded_at", code_int("HINCP").alias("income"))
+        .groupBy("YEAR", "ST", "SERIALNO")
+        .agg(F.max_by("income", F.struct("loaded_at", "income")).alias("income"))
+        .where(F.col("income").isNotNull())
+    )
+    stats = rows.groupBy("YEAR", "ST").agg(F.min("income").alias("mn"), F.max("income").alias("mx"))
+    width = (F.col("mx") - F.col("mn")).cast("double") / F.lit(bins)
+    bucket = F.when(F.col("mx") == F.col("mn"), F.lit(1)).otherwise(
+        F.least(F.floor((F.col("income") - F.col("mn")) / width).cast("int") + 1, F.lit(bins))
+    )
+    counts = rows.join(F.broadcast(stats), ["YEAR", "ST"]).groupBy("YEAR", "ST", bucket.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    all_bins = stats.select(
+        "YEAR", "ST", "mn", "mx",
+        F.explode(F.when(F.col("mx") == F.col("mn"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))).alias("bin"),
+    )
+    lo = F.col("mn").cast("double") + (F.col("bin") - 1) * width
+    hi = F.when(F.col("mx") == F.col("mn"), F.col("mn").cast("double")).otherwise(lo + width)
+    return all_bins.join(counts, ["YEAR", "ST", "bin"], "left").select(
+        "YEAR", "ST", F.col("bin").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+    )
+
+
+HOUSEHOLD_INCOME_DISTRIBUTION_SQL = f"""
+WITH h AS (SELECT {Q.year()} AS YEAR, ST, SERIALNO, loaded_at, {Q.code_int('HINCP')} AS income
+           FROM household_records WHERE trim(TYPEHUGQ) = '1'),
+r AS (SELECT YEAR, ST, SERIALNO, first(income ORDER BY loaded_at DESC, income DESC NULLS LAST) AS income
+      FROM h GROUP BY ALL),
+v AS (SELECT * FROM r WHERE income IS NOT NULL),
+s AS (SELECT YEAR, ST, min(income) AS mn, max(income) AS mx FROM v GROUP BY ALL),
+c AS (SELECT v.YEAR, v.ST,
+             CASE WHEN mx = mn THEN 1 ELSE LEAST(CAST(floor((income - mn) / ((mx - mn)::DOUBLE / {INCOME_BINS})) AS INTEGER) + 1, {INCOME_BINS}) END AS bin,
+             count(*)::BIGINT AS n
+      FROM v JOIN s ON v.YEAR = s.YEAR AND v.ST = s.ST GROUP BY ALL),
+b AS (SELECT YEAR, ST, mn, mx, unnest(CASE WHEN mx = mn THEN [1] ELSE range(1, {INCOME_BINS} + 1) END) AS bin FROM s)
+SELECT b.YEAR, b.ST, CAST(b.bin AS INTEGER) AS bin,
+       mn::DOUBLE + (b.bin - 1) * ((mx - mn)::DOUBLE / {INCOME_BINS}) AS lo,
+       CASE WHEN mx = mn THEN mn::DOUBLE ELSE mn::DOUBLE + (b.bin - 1) * ((mx - mn)::DOUBLE / {INCOME_BINS}) + ((mx - mn)::DOUBLE / {INCOME_BINS}) END AS hi,
+       COALESCE(c.n, 0)::BIGINT AS n
+FROM b LEFT JOIN c ON b.YEAR = c.YEAR AND b.ST = c.ST AND b.bin = c.bin
+"""

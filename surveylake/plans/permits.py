@@ -362,3 +362,24 @@ UNION ALL
 SELECT eventid, eventtype, borough, category, CAST(startdatetime AS TIMESTAMP), CAST(enddatetime AS TIMESTAMP), parkingheld
 FROM base WHERE eventid NOT IN (SELECT eventid FROM feed)
 """
+
+
+def permit_activity_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Permits starting per borough and UTC day, from the published permit table as of AS_OF.
+
+    Borough spellings are normalised (trimmed, capitalised per word) so that
+    'manhattan' and 'Manhattan ' count together; a missing borough stays NULL.
+    """
+    state = Hs.state_at(_log(spark, sf_dir), AS_OF)
+    return state.groupBy(F.initcap(F.trim("borough")).alias("borough"), F.to_date("startdatetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("permits")
+    )
+
+
+PERMIT_ACTIVITY_BY_DAY_SQL = f"""
+SELECT CASE WHEN borough IS NULL THEN NULL
+            ELSE array_to_string(list_transform(string_split(lower(trim(borough)), ' '),
+                                 lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ') END AS borough,
+       CAST(startdatetime AS DATE) AS day, count(*)::BIGINT AS permits
+FROM ({READ_AS_OF_SQL}) s GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from surveylake.plans import logs, survey, taxi
+from surveylake.plans import households, logs, permits, survey, taxi
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from tests.test_reference_sql import connection
@@ -12,6 +12,9 @@ CASES = {
     "income_by_education": (survey.income_by_education, survey.INCOME_BY_EDUCATION_SQL),
     "trip_zone_pairs": (taxi.trip_zone_pairs, taxi.TRIP_ZONE_PAIRS_SQL),
     "log_error_bursts": (logs.log_error_bursts, logs.LOG_ERROR_BURSTS_SQL),
+    "household_income_distribution": (households.household_income_distribution,
+                                      households.HOUSEHOLD_INCOME_DISTRIBUTION_SQL),
+    "permit_activity_by_day": (permits.permit_activity_by_day, permits.PERMIT_ACTIVITY_BY_DAY_SQL),
 }
 
 
