@@ -65,30 +65,45 @@ def collect_rules(compiled_year: DataFrame) -> Rules:
     """Collect the rule tables of one compiled dictionary year to the driver.
 
     The compiled year (one row per field, dictionary-sized) is collected
-    once; the four rule queries then run on that local copy instead of
-    recompiling the dictionary each time.
+    once; the four rule queries then run on that local copy as one union, so
+    the rules cost one small job.
     """
     spark = compiled_year.sparkSession
-    compiled_year = spark.createDataFrame(compiled_year.collect(), compiled_year.schema)
-    sc = dd.smallcat_rules(compiled_year, with_position=True).collect()
-    sc = sorted(sc, key=lambda r: (r["field"], r["pos"]))
+    local = spark.createDataFrame(compiled_year.collect(), compiled_year.schema)
+    none = F.lit(None).cast("string")
+
+    def shape(df, kind, silver=none, code_text=none, code=F.lit(None).cast("int"), pos=F.lit(None).cast("int"),
+              code_true=none, code_false=none):
+        return df.select(
+            F.lit(kind).alias("kind"), "field", silver.alias("silver_column"), code_text.alias("code_text"),
+            code.alias("code"), pos.alias("pos"), code_true.alias("code_true"), code_false.alias("code_false"),
+        )
+
+    sc = dd.smallcat_rules(local, with_position=True)
+    bn = dd.binary_rules(local)
+    rows = (
+        shape(sc, "smallcat", F.col("silver_column"), F.col("code_text"), F.col("code"), F.col("pos"))
+        .unionByName(shape(bn, "binary", code_true=F.col("code_true"), code_false=F.col("code_false")))
+        .unionByName(shape(dd.largecat_rules(local), "largecat"))
+        .unionByName(shape(dd.number_rules(local), "number"))
+        .collect()
+    )
+    by_kind = {}
+    for r in rows:
+        by_kind.setdefault(r["kind"], []).append(r)
     seen, onehot = set(), []
-    for r in sc:
+    for r in sorted(by_kind.get("smallcat", []), key=lambda r: (r["field"], r["pos"])):
         if r["silver_column"] is None or r["silver_column"] in seen:
             continue
         seen.add(r["silver_column"])
         onehot.append((r["silver_column"], r["field"], r["code_text"], r["code"]))
-    binary = sorted(
-        {(r["field"], r["code_true"], r["code_false"]) for r in dd.binary_rules(compiled_year).collect()}
-    )
-    large = sorted({r["field"] for r in dd.largecat_rules(compiled_year).select("field").collect()})
-    number = sorted({r["field"] for r in dd.number_rules(compiled_year).select("field").collect()})
+    binary = sorted({(r["field"], r["code_true"], r["code_false"]) for r in by_kind.get("binary", [])})
     return Rules(
         onehot=tuple(onehot),
         binary=tuple(binary),
         smallcat_fields=tuple(sorted({o[1] for o in onehot})),
-        largecat_fields=tuple(large),
-        number_fields=tuple(number),
+        largecat_fields=tuple(sorted({r["field"] for r in by_kind.get("largecat", [])})),
+        number_fields=tuple(sorted({r["field"] for r in by_kind.get("number", [])})),
     )
 
 
