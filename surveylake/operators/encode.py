@@ -25,14 +25,18 @@ GROUPS = ("smallcat", "largecat", "number", "binary")
 def typed_persons(persons: DataFrame, fields=None, adults_only: bool = True, min_age: int = 18) -> DataFrame:
     """Person rows typed by the column spec, exact repeats removed.
 
+    Works on raw rows (the year comes from ``source_file``) and on a stage
+    table (which carries ``YEAR``).
+
     ``fields`` narrows the projection to the spec fields a caller needs; the
     key (year, serialno, sporder) is always kept, so removing repeats of the
     narrow rows equals removing repeats of whole rows (rows sharing a key are
     copies).  Adults are rows whose age reads as at least ``min_age``.
     """
     spec = SPEC if fields is None else tuple(s for s in SPEC if s.name in set(fields) | ({"agep"} if adults_only else set()))
+    year = F.col("YEAR").cast("int") if "YEAR" in persons.columns else survey_year()
     typed = persons.select(
-        survey_year().alias("year"),
+        year.alias("year"),
         F.col("SERIALNO").alias("serialno"),
         code_int("SPORDER").alias("sporder"),
         *spec_select(spec),

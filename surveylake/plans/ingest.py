@@ -185,3 +185,18 @@ SELECT {Q.year()} AS YEAR, RT, SERIALNO, {Q.code_int('ST')} AS ST, {Q.code_int('
 FROM person_records
 WHERE {Q.year()} IN {tuple(SLICE_YEARS)} AND ST IN {Q.in_list(SLICE_STATES)}
 """
+
+
+def ingest_files(spark: SparkSession, root: str, years, stage_path: str, states=None, horizon: str = "1-Year",
+                 columns=None) -> DataFrame:
+    """Stage person files straight from storage: resolve their paths, read them with headers checked
+    by name (years unioned by name), keep ``columns`` (default: all), and write the stage table
+    partitioned by (YEAR, ST), replacing the partitions it writes."""
+    from surveylake.sources.survey_files import read_survey_files, survey_paths
+
+    raw = read_survey_files(spark, survey_paths(root, years, horizon, "person", states))
+    cols = columns if columns is not None else [c for c in raw.columns if c != "YEAR"]
+    present = set(raw.columns)
+    staged = raw.select("YEAR", *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in cols])
+    write_stage(staged, stage_path)
+    return read_stage(spark, stage_path, staged)

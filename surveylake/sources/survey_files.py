@@ -2,10 +2,10 @@
 
 Files are named ``<root>/<year>/<horizon>/psam_<p|h><fips>.csv`` from 2017 and
 ``ss<yy><p|h><state>.csv`` before.  A multi-file CSV read binds columns by
-position, so files are read per year with the first file's header as an
-all-string schema and ``enforceSchema=False``: Spark then checks every file's
-header against it by name and fails on a swapped or missing column instead of
-silently shifting values.  Years are then unioned by column name.
+position, so files are grouped by their own header and each group is read
+with that header as an all-string schema and ``enforceSchema=False`` (Spark
+checks every file's header by name); groups and years are then unioned by
+column name, so a swapped or missing column never shifts values.
 """
 
 from __future__ import annotations
@@ -66,23 +66,28 @@ def survey_paths(
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of one headered CSV file (Spark reads only its first line)."""
     return spark.read.option("header", True).csv(path).columns
 
 
+def _read_group(spark: SparkSession, names: list[str], paths: list[str]) -> DataFrame:
+    schema = ", ".join(f"`{n}` string" for n in names)
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(paths)
+
+
 def read_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read headered CSV files that share one header; every column is a string.
+    """Read headered CSV files with every column a string, columns resolved by name in every file.
 
-    The first file's header becomes the schema and every other file's header
-    is checked against it by name.
+    Files are grouped by their own header; each group is read with that
+    header as its schema (Spark checks every file of the group against it by
+    name) and the groups are unioned by column name, absent columns NULL.
+    Only the first line of each file is read to find its header.
     """
-    names = _header(spark, paths[0])
-    schema = ", ".join(f"`{n}` string" for n in names)
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .csv(paths)
-    )
+    groups: dict[tuple, list[str]] = {}
+    for p in paths:
+        groups.setdefault(tuple(_header(spark, p)), []).append(p)
+    frames = [_read_group(spark, list(names), group) for names, group in groups.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def read_survey_files(spark: SparkSession, paths_by_year: dict[int, list[str]], year_column: str = "YEAR") -> DataFrame:

@@ -29,11 +29,19 @@ def test_survey_paths():
         sfiles.survey_paths("/d", [2021], states=["ZZ"])
 
 
-def test_swapped_header_fails(spark, tmp_path):
+def test_swapped_header_resolved_by_name(spark, tmp_path):
+    a = write(tmp_path / "a.csv", "RT,SERIALNO,AGEP\nP,1,30\n")
+    b = write(tmp_path / "b.csv", "RT,AGEP,SERIALNO\nP,40,2\n")
+    c = write(tmp_path / "c.csv", "RT,SERIALNO\nP,3\n")
+    rows = sorted((r["SERIALNO"], r["AGEP"]) for r in sfiles.read_csv_strings(spark, [a, b, c]).collect())
+    assert rows == [("1", "30"), ("2", "40"), ("3", None)]
+
+
+def test_header_mismatch_inside_a_group_fails(spark, tmp_path):
     a = write(tmp_path / "a.csv", "RT,SERIALNO,AGEP\nP,1,30\n")
     b = write(tmp_path / "b.csv", "RT,AGEP,SERIALNO\nP,40,2\n")
     with pytest.raises(Exception):
-        sfiles.read_csv_strings(spark, [a, b]).collect()
+        sfiles._read_group(spark, ["RT", "SERIALNO", "AGEP"], [a, b]).collect()
 
 
 def test_years_union_by_name(spark, tmp_path):
@@ -74,3 +82,18 @@ def test_zip_members(spark, tmp_path):
     with pytest.raises(MissingMemberError):
         zip_csv_scan(spark, [a, c], "data.csv")
     assert zip_csv_scan(spark, [a, c], "data.csv", on_missing="skip").count() == 2
+
+
+def test_files_to_stage_to_typed(spark, tmp_path):
+    from surveylake.operators.encode import typed_persons
+    from surveylake.plans import ingest
+
+    header = "RT,SERIALNO,SPORDER,ST,AGEP,PWGTP,HINS1\n"
+    write(tmp_path / "raw" / "2019" / "1-Year" / "psam_p06.csv", header + "P,2019A,1,06,30,10,1\nP,2019A,2,06,12,10,2\n")
+    write(tmp_path / "raw" / "2019" / "1-Year" / "psam_p33.csv", "RT,SERIALNO,AGEP,SPORDER,ST,PWGTP,HINS1\nP,2019B,44,1,33,5,2\n")
+    stage = ingest.ingest_files(spark, str(tmp_path / "raw"), [2019], str(tmp_path / "stage"), states=["CA", "NH"])
+    assert stage.count() == 3
+    assert {r["ST"] for r in stage.collect()} == {"06", "33"}
+    adults = typed_persons(stage, fields=("st", "hins1"))
+    got = sorted((r["serialno"], r["sporder"], r["st"], r["hins1"]) for r in adults.collect())
+    assert got == [("2019A", 1, 6, 1), ("2019B", 1, 33, 2)]
