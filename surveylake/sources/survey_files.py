@@ -75,6 +75,28 @@ def _read_group(spark: SparkSession, names: list[str], paths: list[str]) -> Data
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(paths)
 
 
+def _first_lines(batches):
+    import pandas as pd
+    from pyarrow import fs
+
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path.replace("file:", ""))
+            with filesystem.open_input_stream(inner) as f:
+                head = f.read(1 << 20).split(b"\n", 1)[0]
+            out.append((path, head.decode("utf-8").rstrip("\r")))
+        yield pd.DataFrame(out, columns=["path", "header"])
+
+
+def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """First-line headers of many CSV files, read in parallel by the executors (one row per file)."""
+    frame = spark.createDataFrame([(p,) for p in paths], "path string")
+    frame = frame.repartition(max(1, min(len(paths), int(spark.sparkContext.defaultParallelism))))
+    rows = frame.mapInPandas(_first_lines, "path string, header string").collect()
+    return {r["path"]: [c.strip().strip('"') for c in r["header"].split(",")] for r in rows}
+
+
 def read_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read headered CSV files with every column a string, columns resolved by name in every file.
 
@@ -83,9 +105,13 @@ def read_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
     name) and the groups are unioned by column name, absent columns NULL.
     Only the first line of each file is read to find its header.
     """
+    try:
+        headers = file_headers(spark, list(paths))
+    except Exception:  # a file system the executors cannot open with pyarrow: let Spark read each header
+        headers = {p: _header(spark, p) for p in paths}
     groups: dict[tuple, list[str]] = {}
     for p in paths:
-        groups.setdefault(tuple(_header(spark, p)), []).append(p)
+        groups.setdefault(tuple(headers[p]), []).append(p)
     frames = [_read_group(spark, list(names), group) for names, group in groups.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
