@@ -39,11 +39,3 @@ def utc_day(ts) -> Column:
 def utc_hour(ts) -> Column:
     """A timestamp truncated to its hour."""
     return F.date_trunc("hour", _col(ts))
-
-
-def string_map(names, prefix_cols=None) -> Column:
-    """A map from column name to that column's value, in the given name order."""
-    pairs = []
-    for n in names:
-        pairs += [F.lit(n), F.col(n)]
-    return F.create_map(*pairs)

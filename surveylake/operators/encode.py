@@ -278,9 +278,3 @@ def join_aligned(tables: dict[str, DataFrame], key=BRONZE_KEY, how: str = "inner
     else:
         check_alignment(tables, key)
     return reduce(lambda a, b: a.join(b, list(key), how), tables.values())
-
-
-def insured(flags=("hins1", "hins2", "hins3", "hins4", "hins5", "hins6", "hins7")) -> Column:
-    """Insured when the encoded flags sum above 0; any NULL flag makes it false."""
-    total = reduce(lambda a, b: a + b, [F.col(f) for f in flags])
-    return F.coalesce(total > 0, F.lit(False))

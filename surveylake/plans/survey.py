@@ -6,13 +6,15 @@ Inputs: ``person_records`` (raw person rows, all strings) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.operators import dictionary as dd
 from surveylake.operators import encode as enc
 from surveylake.plans import sql as Q
-from surveylake.session import new_run_dir, read_table, use_utc, workspace
+from surveylake.session import new_run_dir, read_table, workspace
 from surveylake.sources.files import read_parquet, write_bucketed, write_parquet
 from surveylake.spec import BRONZE_KEY
 
@@ -210,17 +212,17 @@ _HINS = ("hins1", "hins2", "hins3", "hins4", "hins5", "hins6", "hins7")
 
 
 def _insured_rows(spark, sf_dir, extra=()) -> DataFrame:
+    """Typed adult rows (only the insurance flags and ``extra`` columns) with an ``insured`` flag."""
     rules = rules_for(spark, sf_dir)
     wanted = set(_HINS) | set(extra)
     bronze = _bronze(spark, sf_dir, sorted(wanted))
     flags = dict(enc.binary_columns(rules))
-    return bronze.select(*extra, enc_insured(flags).alias("insured"))
-
+    return bronze.select(*extra, insured(flags).alias("insured"))
 
-def enc_insured(flags) -> "F.Column":
-    from functools import reduce
 
-    total = reduce(lambda a, b: a + b, [flags[h] for h in _HINS])
+def insured(encoded: dict) -> Column:
+    """Insured when the seven encoded insurance flags sum above 0; a NULL flag makes it false."""
+    total = reduce(lambda a, b: a + b, [encoded[h] for h in _HINS])
     return F.coalesce(total > 0, F.lit(False))
 
 

@@ -15,7 +15,6 @@ from typing import Iterator, Optional
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHUNK_ROWS = 100_000
 

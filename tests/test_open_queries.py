@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveylake.operators import history as Hs
-from surveylake.operators import tasks as T
 from surveylake.plans import ingest, permits, survey, tasks
 from surveylake.session import read_table
 from tests.test_history import SCHEMA, change

@@ -3,7 +3,6 @@
 All files here are written by the tests; their rows are made up.
 """
 
-import io
 import zipfile
 
 import pytest

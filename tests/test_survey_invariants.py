@@ -1,7 +1,6 @@
 """Invariants of the feature tables and the approximate survey aggregates at sf0.01."""
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from surveylake.operators import encode as enc

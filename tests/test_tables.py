@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveylake.operators import layout as L
-from surveylake.operators.versions import ColumnMap, VersionedTable
+from surveylake.operators.versions import VersionedTable
 from surveylake.plans import ingest, taxi
 from surveylake.session import read_table
 
