@@ -96,3 +96,15 @@ def test_files_to_stage_to_typed(spark, tmp_path):
     adults = typed_persons(stage, fields=("st", "hins1"))
     got = sorted((r["serialno"], r["sporder"], r["st"], r["hins1"]) for r in adults.collect())
     assert got == [("2019A", 1, 6, 1), ("2019B", 1, 33, 2)]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from surveylake.__main__ import main, resolve
+
+    assert resolve("plans.taxi:taxi_daily_summary").__name__ == "taxi_daily_summary"
+    out = str(tmp_path / "daily")
+    assert main(["plans.taxi:taxi_daily_summary", sf001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        main(["plans.taxi:taxi_daily_summary", sf001, out])  # refuses to replace without --overwrite
+    assert main(["plans.taxi:taxi_daily_summary", sf001, out, "--overwrite"]) == 0
