@@ -548,3 +548,28 @@ SELECT inc.year, inc.schl, lab.label, persons, COALESCE(weight, 0)::BIGINT AS we
        CAST(total AS DOUBLE) / NULLIF(weight, 0) AS mean_income
 FROM inc LEFT JOIN lab ON inc.year = lab.year AND inc.schl = lab.schl
 """
+
+
+def income_median_by_education(spark: SparkSession, sf_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median personal income of adults per survey year and educational attainment,
+    labelled from the same year's dictionary.
+
+    ``percentile_approx`` keeps a bounded summary per group (rank error at
+    most n / ``accuracy``), merged across tasks, so a large group never has
+    to be sorted in one task.
+    """
+    persons = enc.typed_persons(_persons(spark, sf_dir), fields=("schl", "pincp"))
+    medians = (
+        persons.where(F.col("pincp").isNotNull())
+        .groupBy("year", "schl")
+        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("pincp", 0.5, accuracy).cast("double").alias("median_income"))
+    )
+    labels = (
+        _dictionary(spark, sf_dir)
+        .where((F.upper("field") == "SCHL") & (F.col("heirarchy") == "VAL"))
+        .select("year", F.trim("code").try_cast("int").alias("schl"), "text", "line_no")
+        .where(F.col("schl").isNotNull())
+        .groupBy("year", "schl")
+        .agg(F.max_by("text", "line_no").alias("label"))
+    )
+    return medians.join(labels, ["year", "schl"], "left").select("year", "schl", "label", "n", "median_income")

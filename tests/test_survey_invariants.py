@@ -90,3 +90,26 @@ def test_enrich_quarantine_partition(spark, sf001):
     distinct = persons.distinct().count()
     assert good + quarantined.count() == distinct
     assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {"no_household", "ambiguous_household"}
+
+
+def test_income_median_by_education_rank_error(spark, sf001):
+    got = {(r["year"], r["schl"]): r for r in survey.income_median_by_education(spark, sf001).collect()}
+    con = duckdb.connect()
+    rows = con.execute(
+        f"SELECT DISTINCT TRY_CAST(substr(source_file,1,4) AS INTEGER) y, SERIALNO, SPORDER, "
+        f"CASE WHEN regexp_full_match(trim(SCHL), '[+-]?[0-9]+') THEN TRY_CAST(trim(SCHL) AS INTEGER) END s, "
+        f"CASE WHEN regexp_full_match(trim(PINCP), '[+-]?[0-9]+') THEN TRY_CAST(trim(PINCP) AS INTEGER) END v, "
+        f"CASE WHEN regexp_full_match(trim(AGEP), '[+-]?[0-9]+') THEN TRY_CAST(trim(AGEP) AS INTEGER) END a "
+        f"FROM '{sf001}/person_records.parquet'").fetchall()
+    groups = {}
+    for y, _, _, s, v, a in rows:
+        if a is not None and a >= 18 and v is not None:
+            groups.setdefault((y, s), []).append(v)
+    assert set(groups) == set(got)
+    for key, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert got[key]["n"] == n
+        ranks = [i + 1 for i, v in enumerate(vals) if v == got[key]["median_income"]]
+        assert ranks and min(abs(r - 0.5 * n) for r in ranks) <= max(1, 0.01 * n) + 1
+    assert any(r["label"] for r in got.values())
