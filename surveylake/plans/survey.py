@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.functions.codes import code_int, survey_year
 from surveylake.operators import dictionary as dd
 from surveylake.operators import encode as enc
 from surveylake.plans import sql as Q
@@ -573,3 +574,41 @@ def income_median_by_education(spark: SparkSession, sf_dir: str, accuracy: int =
         .agg(F.max_by("text", "line_no").alias("label"))
     )
     return medians.join(labels, ["year", "schl"], "left").select("year", "schl", "label", "n", "median_income")
+
+
+POVERTY_LINE = 100  # income-to-poverty ratio, in percent, below which a person counts as poor
+
+
+def poverty_rate_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Population-weighted share of persons (all ages) below the poverty line per survey year and
+    state, among persons whose income-to-poverty ratio is known; repeated rows count once."""
+    rows = (
+        _persons(spark, sf_dir)
+        .select(
+            survey_year().alias("year"), "SERIALNO", code_int("SPORDER").alias("sporder"),
+            code_int("ST").alias("st"), code_int("POVPIP").alias("povpip"), code_int("PWGTP").alias("pwgtp"),
+        )
+        .distinct()
+        .where(F.col("povpip").isNotNull())
+    )
+    w = F.coalesce(F.col("pwgtp"), F.lit(0)).cast("bigint")
+    return (
+        rows.groupBy("year", "st")
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.sum(w).alias("weight"),
+            F.sum(F.when(F.col("povpip") < POVERTY_LINE, w).otherwise(F.lit(0))).cast("bigint").alias("poor_weight"),
+        )
+        .withColumn("poverty_rate", F.try_divide(F.col("poor_weight").cast("double"), F.nullif(F.col("weight"), F.lit(0))))
+    )
+
+
+POVERTY_RATE_WEIGHTED_SQL = f"""
+WITH p AS (SELECT DISTINCT {Q.year()} AS year, SERIALNO, {Q.code_int('SPORDER')} AS sporder, {Q.code_int('ST')} AS st,
+                  {Q.code_int('POVPIP')} AS povpip, {Q.code_int('PWGTP')} AS pwgtp
+           FROM person_records)
+SELECT year, st, count(*)::BIGINT AS persons, sum(COALESCE(pwgtp, 0))::BIGINT AS weight,
+       sum(CASE WHEN povpip < {POVERTY_LINE} THEN COALESCE(pwgtp, 0) ELSE 0 END)::BIGINT AS poor_weight,
+       sum(CASE WHEN povpip < {POVERTY_LINE} THEN COALESCE(pwgtp, 0) ELSE 0 END) / NULLIF(sum(COALESCE(pwgtp, 0)), 0) AS poverty_rate
+FROM p WHERE povpip IS NOT NULL GROUP BY year, st
+"""

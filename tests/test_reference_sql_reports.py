@@ -15,6 +15,7 @@ CASES = {
     "household_income_distribution": (households.household_income_distribution,
                                       households.HOUSEHOLD_INCOME_DISTRIBUTION_SQL),
     "permit_activity_by_day": (permits.permit_activity_by_day, permits.PERMIT_ACTIVITY_BY_DAY_SQL),
+    "poverty_rate_weighted": (survey.poverty_rate_weighted, survey.POVERTY_RATE_WEIGHTED_SQL),
 }
 
 
