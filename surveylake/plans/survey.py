@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveylake.functions.codes import code_int, survey_year
@@ -612,3 +612,49 @@ SELECT year, st, count(*)::BIGINT AS persons, sum(COALESCE(pwgtp, 0))::BIGINT AS
        sum(CASE WHEN povpip < {POVERTY_LINE} THEN COALESCE(pwgtp, 0) ELSE 0 END) / NULLIF(sum(COALESCE(pwgtp, 0)), 0) AS poverty_rate
 FROM p WHERE povpip IS NOT NULL GROUP BY year, st
 """
+
+
+def commute_mode_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weighted share of commuters per means of transportation to work, per survey year and state,
+    labelled from the same year's dictionary.  Commuters are persons with a transportation code;
+    the share is of the weighted commuters of that year and state."""
+    rows = (
+        _persons(spark, sf_dir)
+        .select(
+            survey_year().alias("year"), "SERIALNO", code_int("SPORDER").alias("sporder"), code_int("ST").alias("st"),
+            code_int("JWTR").alias("jwtr"), code_int("PWGTP").alias("pwgtp"),
+        )
+        .distinct()
+        .where(F.col("jwtr").isNotNull())
+    )
+    w = F.coalesce(F.col("pwgtp"), F.lit(0)).cast("bigint")
+    per_mode = rows.groupBy("year", "st", "jwtr").agg(F.count(F.lit(1)).alias("commuters"), F.sum(w).alias("weight"))
+    total = F.sum("weight").over(Window.partitionBy("year", "st"))
+    labels = (
+        _dictionary(spark, sf_dir)
+        .where((F.upper("field") == "JWTR") & (F.col("heirarchy") == "VAL"))
+        .select("year", F.trim("code").try_cast("int").alias("jwtr"), "text", "line_no")
+        .where(F.col("jwtr").isNotNull())
+        .groupBy("year", "jwtr")
+        .agg(F.max_by("text", "line_no").alias("label"))
+    )
+    return (
+        per_mode.withColumn("share", F.try_divide(F.col("weight").cast("double"), F.nullif(total, F.lit(0)).cast("double")))
+        .join(labels, ["year", "jwtr"], "left")
+        .select("year", "st", "jwtr", "label", "commuters", "weight", "share")
+    )
+
+
+COMMUTE_MODE_SHARE_SQL = f"""
+WITH p AS (SELECT DISTINCT {Q.year()} AS year, SERIALNO, {Q.code_int('SPORDER')} AS sporder, {Q.code_int('ST')} AS st,
+                  {Q.code_int('JWTR')} AS jwtr, {Q.code_int('PWGTP')} AS pwgtp
+           FROM person_records),
+m AS (SELECT year, st, jwtr, count(*)::BIGINT AS commuters, sum(COALESCE(pwgtp, 0))::BIGINT AS weight
+      FROM p WHERE jwtr IS NOT NULL GROUP BY year, st, jwtr),
+lab AS (SELECT year, {Q.code_int('code')} AS jwtr, first(text ORDER BY line_no DESC) AS label
+        FROM dictionary_rows WHERE upper(field) = 'JWTR' AND heirarchy = 'VAL' AND {Q.code_int('code')} IS NOT NULL
+        GROUP BY 1, 2)
+SELECT m.year, m.st, m.jwtr, lab.label, commuters, weight,
+       weight / NULLIF(sum(weight) OVER (PARTITION BY m.year, m.st), 0) AS share
+FROM m LEFT JOIN lab ON m.year = lab.year AND m.jwtr = lab.jwtr
+"""

@@ -348,3 +348,22 @@ SELECT date_trunc('month', {PICKUP}) AS month, PULocationID, DOLocationID, count
        avg(fare_amount) AS fare_avg, sum(total_amount) AS revenue
 FROM taxi_trips GROUP BY 1, 2, 3
 """
+
+
+def zone_hourly_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour of the week (0 = Monday 00:00 UTC) over all trips,
+    with the number of distinct days that hour occurred in the data for that zone."""
+    pickup = F.col(PICKUP)
+    hour_of_week = (F.weekday(pickup) * 24 + F.hour(pickup)).cast("int")
+    return (
+        _trips(spark, sf_dir)
+        .groupBy("PULocationID", hour_of_week.alias("hour_of_week"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_distinct(F.to_date(pickup)).alias("days"))
+    )
+
+
+ZONE_HOURLY_DEMAND_SQL = f"""
+SELECT PULocationID, CAST(((isodow({PICKUP}) - 1) * 24 + hour({PICKUP})) AS INTEGER) AS hour_of_week,
+       count(*)::BIGINT AS trips, count(DISTINCT CAST({PICKUP} AS DATE))::BIGINT AS days
+FROM taxi_trips GROUP BY 1, 2
+"""

@@ -16,6 +16,8 @@ CASES = {
                                       households.HOUSEHOLD_INCOME_DISTRIBUTION_SQL),
     "permit_activity_by_day": (permits.permit_activity_by_day, permits.PERMIT_ACTIVITY_BY_DAY_SQL),
     "poverty_rate_weighted": (survey.poverty_rate_weighted, survey.POVERTY_RATE_WEIGHTED_SQL),
+    "commute_mode_share": (survey.commute_mode_share, survey.COMMUTE_MODE_SHARE_SQL),
+    "zone_hourly_demand": (taxi.zone_hourly_demand, taxi.ZONE_HOURLY_DEMAND_SQL),
 }
 
 
