@@ -6,12 +6,19 @@ to a whole table and returns a narrow result per document or vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm import line_runs, mixing, sharding, winnowing
+from surveylake.llm import language_id, line_runs, mixing, sharding, toxicity, winnowing
 from surveylake.session import read_table
 
+TOXIC_FROM = 0.7
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, by its id alone; a null id is not."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark, how many words of them, and from how many items."""
@@ -53,3 +60,21 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
         F.col("n_dropped").cast("bigint").alias("n_dropped"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from two thirds of them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels")
+    models = toxicity.fit(documents.where(~held_out()), labels.where(~held_out()))
+    scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.score(F.col("text"), models).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    prototypes = language_id.fit_prototypes(documents.where(~held_out()))
+    return documents.select(
+        "doc_id", held_out().alias("held_out"), language_id.identify(F.col("text"), prototypes).alias("found")
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
