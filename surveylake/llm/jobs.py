@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm import language_id, line_runs, mixing, sharding, toxicity, winnowing
+from surveylake.llm import collision_join, language_id, line_runs, mixing, sharding, token_counts, toxicity, winnowing
 from surveylake.session import read_table
 
 TOXIC_FROM = 0.7
@@ -78,3 +78,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select(
         "doc_id", held_out().alias("held_out"), language_id.identify(F.col("text"), prototypes).alias("found")
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the piece vocabulary of ``TOKENIZER_DIR``, and characters per token."""
+    documents = read_table(spark, tables_dir, "documents")
+    counted = documents.select(
+        "doc_id",
+        F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"),
+        token_counts.count_tokens(F.col("text"), token_counts.read_vocabulary()).alias("n_tokens"),
+    )
+    return counted.withColumn("chars_per_token", F.try_divide("n_chars", "n_tokens"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more to others: links, component, and the one vector kept of each."""
+    linked = collision_join.link_vectors(read_table(spark, tables_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
