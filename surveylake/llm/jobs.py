@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm import collision_join, language_id, line_runs, mixing, sharding, token_counts, toxicity, winnowing
+from surveylake.llm import collision_join, dart_minhash, language_id, line_runs, mixing, sharding, token_counts, toxicity, winnowing
 from surveylake.session import read_table
 
 TOXIC_FROM = 0.7
@@ -95,3 +95,9 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more to others: links, component, and the one vector kept of each."""
     linked = collision_join.link_vectors(read_table(spark, tables_dir, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, and whether it is the one to keep."""
+    classes = dart_minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
