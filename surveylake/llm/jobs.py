@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm import collision_join, dart_minhash, language_id, line_runs, mixing, sharding, token_counts, toxicity, winnowing
+from surveylake.llm import collision_join, dart_minhash, language_id, line_runs, mixing, repeated_spans, sharding, token_counts, toxicity, winnowing
 from surveylake.session import read_table
 
 TOXIC_FROM = 0.7
@@ -101,3 +101,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to, and whether it is the one to keep."""
     classes = dart_minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return classes.select("doc_id", "class_id", "kept")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that repeat an earlier passage of 100 bytes or more, and a digest of the others."""
+    cleaned = repeated_spans.drop_repeated_spans(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
