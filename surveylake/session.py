@@ -8,7 +8,6 @@ folder, as tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,11 +49,8 @@ def workspace(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; nothing else writes there."""
-    path = f"{workspace(spark)}/runs/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of ``job``; nothing else writes there, and Spark creates it on writing."""
+    return f"{workspace(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
 def table_path(sf_dir: str, name: str) -> str:
