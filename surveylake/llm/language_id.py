@@ -108,7 +108,8 @@ def fit_prototypes(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE)
             units = _unit(vectors.of(batch["text"].tolist()))
             for lang, rows in batch.groupby("lang").indices.items():
                 sums[lang] = sums.get(lang, 0) + units[rows].sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"lang": list(sums), "total": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "total": list(sums.values())})
 
     parts = drawn.select("lang", "text").mapInPandas(partial_sums, "lang string, total array<double>")
     totals = (
