@@ -28,11 +28,12 @@ from surveylake.llm.dart_minhash import mixed
 from surveylake.llm.tables import stored
 
 SPAN = 100
-GRAM = 24
+GRAM = 32
 SHALLOW = 16
 SORTED_TOGETHER = 2_000
 SUFFIXES_AT_ONCE = 200_000
 PLACE_BITS = 30
+BROADCAST_DOCUMENTS = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -105,14 +106,21 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, span
 
 def _find_anchors(texts: pd.Series) -> pd.DataFrame:
     found = [anchors(_text_bytes(text)) for text in texts]
-    return pd.DataFrame({name: [x[i] for x in found] for i, name in enumerate(("hash", "place", "first", "last"))})
+    return pd.DataFrame({"hash": [x[0] for x in found], "first": [x[2] for x in found]})
 
 
-def _cut_contexts(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
+def _cut_contexts(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    """What the strings under the wanted anchors (known by their first start) cover."""
     cut = []
-    for text, starts, ends in zip(texts, first, last):
-        data = _text_bytes(text).tobytes()
-        cut.append([data[a : b + SPAN] for a, b in zip(starts, ends)])
+    for text, firsts in zip(texts, wanted):
+        data = _text_bytes(text)
+        found = anchors(data)
+        hashes, place, first, last = (values[np.isin(found[2], firsts)] for values in found)
+        data = data.tobytes()
+        cut.append([
+            {"hash": h, "place": p, "first": a, "context": data[a : b + SPAN]}
+            for h, p, a, b in zip(hashes.tolist(), place.tolist(), first.tolist(), last.tolist())
+        ])
     return pd.Series(cut)
 
 
@@ -130,8 +138,13 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     group = anchor[row] * SPAN + (place - first)[row] - step
     same = equal_suffixes(data, starts, group)
     order = np.lexsort((first[row] + step, rows["text_hash"].to_numpy()[row], rows["doc_id"].to_numpy()[row], same))
+    leads = np.append(True, same[order[1:]] != same[order[:-1]])
+    earliest = np.empty(len(order), np.int64)
+    earliest[order] = order[np.flatnonzero(leads)[np.cumsum(leads) - 1]]
+    # A row that repeats id and text has its strings at the same place, which is not a later one.
     later = np.zeros(len(order), bool)
-    later[order[1:]] = same[order[1:]] == same[order[:-1]]
+    for values in (first[row] + step, rows["text_hash"].to_numpy()[row], rows["doc_id"].to_numpy()[row]):
+        later |= values != values[earliest]
     begins = np.flatnonzero(later & ~(np.append(False, later[:-1]) & np.append(False, row[1:] == row[:-1])))
     ends = np.flatnonzero(later & ~(np.append(later[1:], False) & np.append(row[1:] == row[:-1], False)))
     return pd.DataFrame({
@@ -190,38 +203,46 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     key = ["doc_id", "text_hash"]
 
     # Of equal texts only the first can hold anything new.
-    texts = keyed.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
-    find = F.pandas_udf(_find_anchors, "hash array<bigint>, place array<int>, first array<int>, last array<int>")
-    found = stored(keyed.select(*key, find("text").alias("a")).select(*key, F.arrays_zip("a.hash", "a.place", "a.first", "a.last").alias("a")), "anchors")
-    filed = found.join(texts, key, "left_semi").dropDuplicates(key).select(*key, F.explode("a").alias("a"))
-    filed = filed.select(*key, F.col("a.hash").alias("hash"), F.col("a.place").alias("place"), F.col("a.first").alias("first"), F.col("a.last").alias("last"))
+    first = keyed.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id <> last_id")
+    copies = stored(keyed.select(*key).join(first, "text_hash").where("doc_id <> first_id").select(*key).distinct(), "copied_texts")
+    originals = keyed.join(_small(copies), key, "left_anti")
+    find = F.pandas_udf(_find_anchors, "hash array<bigint>, first array<int>")
+    found = stored(originals.select("doc_id", find("text").alias("a")).select("doc_id", F.arrays_zip("a.hash", "a.first").alias("a")), "anchors")
+    filed = found.select("doc_id", F.explode("a").alias("a")).select("doc_id", F.col("a.hash").alias("hash"), F.col("a.first").alias("first"))
     shared = stored(filed.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1"), "shared_anchors")
-    wanted = filed.join(shared, "hash").groupBy(*key).agg(F.collect_list(F.struct("hash", "place", "first", "last", "places")).alias("a"))
-    cut = F.pandas_udf(_cut_contexts, "array<binary>")("text", F.col("a.first"), F.col("a.last"))
+    wanted = filed.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_set("first").alias("wanted"))
+    cut = F.pandas_udf(_cut_contexts, "array<struct<hash:bigint,place:int,first:int,context:binary>>")
+    crowded = _small(shared.where(F.col("places") > SORTED_TOGETHER).select("hash", F.lit(True).alias("crowded")))
     contexts = stored(
-        keyed.dropDuplicates(key).join(wanted, key).select(*key, F.explode(F.arrays_zip(F.col("a"), cut.alias("context"))).alias("c"))
-        .select(*key, "c.a.*", "c.context"),
+        originals.join(wanted, "doc_id").select(*key, F.explode(cut("text", "wanted")).alias("c")).select(*key, "c.*").join(crowded, "hash", "left"),
         "shared_contexts",
     )
     sorted_repeats = (
-        contexts.where(F.col("places") <= SORTED_TOGETHER)
+        contexts.where("crowded IS NULL")
         .repartition("hash").sortWithinPartitions("hash")
         .select(*key, "hash", "place", "first", "context")
         .mapInPandas(_sort_anchors, "doc_id bigint, text_hash bigint, start int, stop int")
     )
-    repeats = sorted_repeats.union(_repeats_by_digest(contexts.where(F.col("places") > SORTED_TOGETHER)))
+    repeats = sorted_repeats.union(_repeats_by_digest(contexts.where("crowded")))
     spans = repeats.groupBy(*key).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    first_of = texts.withColumnRenamed("doc_id", "first_id")
-    known = keyed.select(*key).distinct().join(first_of, "text_hash").join(spans, key, "left")
-    known = known.select(*key, (F.col("doc_id") != F.col("first_id")).alias("copy"), "spans").where("copy OR spans IS NOT NULL")
+    known = stored(copies.withColumn("copy", F.lit(True)).join(spans, key, "full"), "repeats")
+    touched = _small(known.select(*key))
     keep = F.pandas_udf(_keep_rest, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    # Texts without repeats need not move.
+    whole = keyed.join(touched, key, "left_anti").withColumns({"copy": F.lit(False), "spans": F.lit(None).cast(known.schema["spans"].dataType)})
+    cut_up = keyed.join(touched, key, "left_semi").join(known, key).select(*keyed.columns, F.coalesce("copy", F.lit(False)).alias("copy"), "spans")
     return (
-        keyed.join(known, key, "left")
-        .select("id", keep("text", F.coalesce("copy", F.lit(False)), "spans").alias("r"))
+        whole.unionByName(cut_up)
+        .select("id", keep("text", "copy", "spans").alias("r"))
         .select(F.col("id").alias("doc_id"), "r.*")
     )
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast if the stored table has few enough rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_DOCUMENTS else table
+
+
 def _repeats_by_digest(contexts: DataFrame) -> DataFrame:
     """The same for anchors of many places: strings are exploded and the first of each digest stays."""
     strings = contexts.select(
