@@ -31,7 +31,7 @@ SPAN = 100
 GRAM = 32
 SHALLOW = 16
 SORTED_TOGETHER = 2_000
-SUFFIXES_AT_ONCE = 200_000
+SUFFIXES_AT_ONCE = 60_000
 PLACE_BITS = 30
 BROADCAST_DOCUMENTS = 1_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -109,7 +109,7 @@ def _find_anchors(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"hash": [x[0] for x in found], "first": [x[2] for x in found]})
 
 
-def _cut_contexts(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+def _cut_contexts(texts: pd.Series, wanted: pd.Series) -> pd.DataFrame:
     """What the strings under the wanted anchors (known by their first start) cover."""
     cut = []
     for text, firsts in zip(texts, wanted):
@@ -117,11 +117,8 @@ def _cut_contexts(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         found = anchors(data)
         hashes, place, first, last = (values[np.isin(found[2], firsts)] for values in found)
         data = data.tobytes()
-        cut.append([
-            {"hash": h, "place": p, "first": a, "context": data[a : b + SPAN]}
-            for h, p, a, b in zip(hashes.tolist(), place.tolist(), first.tolist(), last.tolist())
-        ])
-    return pd.Series(cut)
+        cut.append((hashes, place.astype(np.int32), first.astype(np.int32), [data[a : b + SPAN] for a, b in zip(first, last)]))
+    return pd.DataFrame(cut, columns=["hash", "place", "first", "context"])
 
 
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
@@ -211,10 +208,13 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     filed = found.select("doc_id", F.explode("a").alias("a")).select("doc_id", F.col("a.hash").alias("hash"), F.col("a.first").alias("first"))
     shared = stored(filed.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1"), "shared_anchors")
     wanted = filed.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_set("first").alias("wanted"))
-    cut = F.pandas_udf(_cut_contexts, "array<struct<hash:bigint,place:int,first:int,context:binary>>")
+    cut = F.pandas_udf(_cut_contexts, "hash array<bigint>, place array<int>, first array<int>, context array<binary>")
     crowded = _small(shared.where(F.col("places") > SORTED_TOGETHER).select("hash", F.lit(True).alias("crowded")))
     contexts = stored(
-        originals.join(wanted, "doc_id").select(*key, F.explode(cut("text", "wanted")).alias("c")).select(*key, "c.*").join(crowded, "hash", "left"),
+        originals.join(wanted, "doc_id")
+        .select(*key, cut("text", "wanted").alias("c"))
+        .select(*key, F.inline(F.arrays_zip("c.hash", "c.place", "c.first", "c.context")))
+        .join(crowded, "hash", "left"),
         "shared_contexts",
     )
     sorted_repeats = (
