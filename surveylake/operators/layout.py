@@ -44,10 +44,11 @@ def read_hour_table(spark: SparkSession, path: str, data_schema: StructType) ->
 def time_range(df: DataFrame, ts: str, start: str, end: str, bucket: str = "day") -> DataFrame:
     """Rows with ``start <= ts < end``, plus the matching predicate on the bucket partition column."""
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    last = hi - F.expr("INTERVAL '0.000001' SECOND")
     if bucket == "day":
-        part = (F.col("day") >= F.to_date(lo)) & (F.col("day") <= F.to_date(hi))
+        part = (F.col("day") >= F.to_date(lo)) & (F.col("day") <= F.to_date(last))
     else:
-        part = (F.col("hour") >= F.date_trunc("hour", lo)) & (F.col("hour") <= F.date_trunc("hour", hi))
+        part = (F.col("hour") >= F.date_trunc("hour", lo)) & (F.col("hour") <= F.date_trunc("hour", last))
     return df.where(part & (F.col(ts) >= lo) & (F.col(ts) < hi))
 
 

@@ -56,6 +56,9 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
         )
     w = (mx - mn) / bins
     bucket = F.least(F.floor((x - F.lit(mn)) / F.lit(w)).cast("int") + 1, F.lit(bins))
+    # Rounding can put a value on an edge into the wrong bin; the published edges decide.
+    edge = lambda below: F.lit(mn) + below * F.lit(w)
+    bucket = F.when((bucket > 1) & (x < edge(bucket - 1)), bucket - 1).when((bucket < bins) & (x >= edge(bucket)), bucket + 1).otherwise(bucket)
     counts = df.where(x.isNotNull()).groupBy(bucket.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     lo = F.lit(mn) + (F.col("bin") - 1) * F.lit(w)

@@ -70,7 +70,7 @@ def fields_map(names) -> "F.Column":
 def ingest_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage every raw person row tagged with its survey year; a second run leaves the same table."""
     raw = _persons(spark, sf_dir)
-    path = new_run_dir(spark, "ingest_periods") + "/census"
+    path = new_run_dir(spark, "ingest_periods") + "/persons"
     staged = stage_rows(raw)
     write_stage(staged, path)
     table = read_stage(spark, path, staged)
@@ -81,7 +81,7 @@ def ingest_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_projected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage only the 49 spec columns, picked by name."""
     staged = stage_rows(_persons(spark, sf_dir), list(SPEC_COLUMNS))
-    path = new_run_dir(spark, "ingest_projected") + "/census"
+    path = new_run_dir(spark, "ingest_projected") + "/persons"
     write_stage(staged, path)
     return read_stage(spark, path, staged).select("YEAR", *SPEC_COLUMNS)
 
@@ -112,7 +112,7 @@ def append_missing(source: DataFrame, stage_path: str, stage: DataFrame, request
 def ingest_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load only the (year, state) files not yet staged and report the rows appended per file."""
     raw = _persons(spark, sf_dir)
-    path = new_run_dir(spark, "ingest_missing") + "/census"
+    path = new_run_dir(spark, "ingest_missing") + "/persons"
     already = raw.where(F.col("loaded_at") < F.lit(LOADED_BEFORE).cast("timestamp"))
     staged_before = stage_rows(already)
     write_stage(staged_before, path)

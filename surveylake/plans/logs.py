@@ -44,10 +44,13 @@ def partition_by_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_source(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """One input table read as a stream (file source; schema from the table itself)."""
+    """One input table, a file or a folder of part files, read as a stream with the table's own schema."""
     path = table_path(sf_dir, name)
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(sf_dir)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(sf_dir)
 
 
 def log_stream_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def left_join_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type the person rows by the spec, keep adults and write the table partitioned by year."""
-    path = new_run_dir(spark, "bronze_load") + "/census"
+    path = new_run_dir(spark, "bronze_load") + "/persons"
     bronze = enc.typed_persons(_persons(spark, sf_dir))
     schema = write_parquet(bronze, path, ["year"], rebalance=False)
     return read_parquet(spark, path, schema)
@@ -194,7 +194,7 @@ def encode_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the full feature table as one projection of the typed rows; return it as group maps."""
     rules = rules_for(spark, sf_dir)
-    path = new_run_dir(spark, "silver_wide") + "/census"
+    path = new_run_dir(spark, "silver_wide") + "/persons"
     schema = write_parquet(enc.silver_wide(_bronze(spark, sf_dir), rules), path)
     return enc.as_group_maps(read_parquet(spark, path, schema), enc.group_column_names(rules))
 

@@ -256,11 +256,10 @@ def _histogram_sql(values: str, column: str, bins: int) -> str:
     return f"""
 WITH v AS (SELECT {column} AS x FROM ({values}) q WHERE {column} IS NOT NULL),
 mm AS (SELECT min(x) AS mn, max(x) AS mx, count(*) AS n FROM v),
-b AS (SELECT LEAST(CAST(floor((x - mn) / ((mx - mn) / {bins})) AS INTEGER) + 1, {bins}) AS bin, count(*) AS n
-      FROM v, mm WHERE mx > mn GROUP BY 1)
-SELECT g.bin::INTEGER AS bin, mn + (g.bin - 1) * ((mx - mn) / {bins}) AS lo,
-       mn + (g.bin - 1) * ((mx - mn) / {bins}) + ((mx - mn) / {bins}) AS hi, COALESCE(b.n, 0)::BIGINT AS n
-FROM mm, range(1, {bins} + 1) g(bin) LEFT JOIN b ON b.bin = g.bin WHERE mx > mn
+e AS (SELECT g.bin::INTEGER AS bin, mn + (g.bin - 1) * ((mx - mn) / {bins}) AS lo, (mx - mn) / {bins} AS w,
+             CASE WHEN g.bin < {bins} THEN mn + g.bin * ((mx - mn) / {bins}) ELSE 'inf'::DOUBLE END AS next_lo
+      FROM mm, range(1, {bins} + 1) g(bin) WHERE mx > mn)
+SELECT bin, lo, lo + w AS hi, count(x)::BIGINT AS n FROM e LEFT JOIN v ON x >= lo AND x < next_lo GROUP BY ALL
 UNION ALL
 SELECT 1, mn, mn, n::BIGINT FROM mm WHERE mx = mn
 """

@@ -62,11 +62,12 @@ def write_bucketed(df: DataFrame, table: str, path: str, key, buckets: int) -> D
     """Write ``df`` as an external Parquet table bucketed and sorted by ``key``; return the table.
 
     Tables bucketed the same way on the same key join and group by that key
-    without a shuffle.
+    without a shuffle.  Rows are grouped by bucket first, so each bucket is one file.
     """
     key = list(key)
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, *key)
+        .write.mode("overwrite")
         .bucketBy(buckets, *key)
         .sortBy(*key)
         .option("path", path)

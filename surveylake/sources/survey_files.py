@@ -10,6 +10,7 @@ column name, so a swapped or missing column never shifts values.
 
 from __future__ import annotations
 
+import io
 from functools import reduce
 from typing import Iterable, Optional
 
@@ -84,7 +85,7 @@ def _first_lines(batches):
         for path in pdf["path"]:
             filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path.replace("file:", ""))
             with filesystem.open_input_stream(inner) as f:
-                head = f.read(1 << 20).split(b"\n", 1)[0]
+                head = io.BufferedReader(f).readline().rstrip(b"\n")
             out.append((path, head.decode("utf-8").rstrip("\r")))
         yield pd.DataFrame(out, columns=["path", "header"])
 

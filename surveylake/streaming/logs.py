@@ -1,19 +1,20 @@
 """Streaming log jobs.
 
-``hourly_counts`` keeps per-(hour, service, level) counts of on-time records
-in a watermarked window aggregation (state is evicted once the watermark has
-passed a window) and writes each micro-batch's updated counts to a store
-keyed by batch id, replacing that batch's partition on replay.  Late
-records go to a side output through a file sink.  Both queries keep their
-own checkpoint, so a restart resumes without losing or double counting.
-
-``dedupe`` drops exact client retries with a watermarked ``dropDuplicates``
-(state stays bounded by the watermark delay) and appends to a file sink,
-whose commit log makes every record visible exactly once.
+``hourly_counts`` stores each micro-batch's own (hour, service, level) counts
+under its batch id and adds them up when reading, so records may come in any
+order and a replayed batch replaces what it wrote before.  Late records go to
+a side output through a file sink.
+
+``dedupe`` keeps the records of a batch that no earlier batch stored for the
+same event days.  It needs no watermark, so no record is dropped for coming
+late, and a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,31 +27,29 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def hourly_counts(stream: DataFrame, store: str, late_out: str, checkpoints: str, lateness: str = "1 hour",
-                  limit_seconds: float = 3600.0) -> None:
+def _save_batch(batch: DataFrame, batch_id: int, store: str, partitions: tuple = ("batch_id",)) -> None:
+    """Write a micro-batch under its id, in place of what an interrupted run of it left."""
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(store)
+    )
+
+
+def hourly_counts(stream: DataFrame, store: str, late_out: str, checkpoints: str, limit_seconds: float = 3600.0) -> None:
     """Run the counts and the late-record side output until the available input is processed."""
     rows = stream.withColumn("level", norm_level())
     late = rows.where(is_late(limit_seconds))
     on_time = rows.where(~is_late(limit_seconds))
-    counts = (
-        on_time.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "service", "level")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), "service", "level", "n")
-    )
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(store)
-        )
+        counts = batch.groupBy(F.window("event_time", "1 hour").alias("w"), "service", "level").agg(F.count(F.lit(1)).alias("n"))
+        _save_batch(counts.select(F.col("w.start").alias("window_start"), "service", "level", "n"), batch_id, store)
 
     q_counts = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(save)
+        on_time.writeStream.foreachBatch(save)
         .option("checkpointLocation", f"{checkpoints}/counts")
         .trigger(availableNow=True)
         .start()
@@ -67,20 +66,23 @@ def hourly_counts(stream: DataFrame, store: str, late_out: str, checkpoints: str
 
 
 def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Final counts: per key, the value written by the latest batch that updated it."""
+    """Counts per key over all batches."""
     schema = "window_start timestamp, service string, level string, n bigint, batch_id bigint"
     stored = spark.read.schema(schema).parquet(store)
-    return stored.groupBy("window_start", "service", "level").agg(F.max_by("n", "batch_id").alias("n"))
+    return stored.groupBy("window_start", "service", "level").agg(F.sum("n").alias("n"))
 
 
-def dedupe(stream: DataFrame, out: str, checkpoint: str, delay: str = "4 days") -> None:
-    """Append each distinct record once; ``delay`` must cover how late a record can arrive."""
-    distinct = stream.withWatermark("event_time", delay).dropDuplicates(stream.columns)
-    q = (
-        distinct.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+def dedupe(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Store each distinct record once under ``out``, whatever the order in which records come."""
+    columns, schema = stream.columns, stream.schema.add("event_day", "date").add("batch_id", "long")
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().withColumn("event_day", F.to_date("event_time")).withColumn("digest", F.xxhash64(*columns))
+        if batch_id:
+            stored = batch.sparkSession.read.schema(schema).parquet(out).where(F.col("batch_id") < batch_id)
+            stored = stored.withColumn("digest", F.xxhash64(*columns)).alias("stored")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in ("event_day", *columns)]
+            new = new.alias("new").join(stored, reduce(and_, same, F.col("new.digest") == F.col("stored.digest")), "left_anti")
+        _save_batch(new.drop("digest"), batch_id, out, ("event_day", "batch_id"))
+
+    _run(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from surveylake.operators import logs as Lg
+from surveylake.plans.logs import log_dedupe_stream
 from surveylake.session import read_table
 from surveylake.streaming import logs as Ls
 from surveylake.streaming import taxi as Ts
@@ -62,3 +63,20 @@ def test_log_counts_across_restarts(spark, sf001, tmp_path):
                       .agg(F.count(F.lit(1))).collect()))
     assert got == want
     assert spark.read.parquet(late).count() == logs.where(Lg.is_late()).count()
+
+
+def test_logs_in_mixed_order_lose_nothing(spark, sf001, tmp_path):
+    logs = read_table(spark, sf001, "app_logs")
+    src, out, store, late, cp = (str(tmp_path / p) for p in ("in", "distinct", "store", "late", "cp"))
+    _write_parts(logs.coalesce(1), src, 5)
+    for _ in range(2):
+        Ls.dedupe(_stream(spark, src, logs.schema), out, cp + "/distinct")
+        Ls.hourly_counts(_stream(spark, src, logs.schema), store, late, cp)
+    assert spark.read.parquet(out).count() == logs.distinct().count()
+    assert Ls.read_counts(spark, store).agg(F.sum("n")).first()[0] == logs.where(~Lg.is_late()).count()
+
+
+def test_stream_source_reads_a_folder_of_part_files(spark, sf001, tmp_path):
+    logs = read_table(spark, sf001, "app_logs")
+    logs.repartition(3).write.parquet(str(tmp_path / "app_logs.parquet"))
+    assert sorted(map(tuple, log_dedupe_stream(spark, str(tmp_path)).collect())) == counts(logs.distinct(), "service", "level")
