@@ -32,6 +32,8 @@ GRAM = 32
 SHALLOW = 16
 SORTED_TOGETHER = 2_000
 SUFFIXES_AT_ONCE = 60_000
+STRINGS_AT_ONCE = 1 << 18
+TEXTS_AT_ONCE = 500
 PLACE_BITS = 30
 BROADCAST_DOCUMENTS = 1_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -43,9 +45,21 @@ def _text_bytes(text: str | None) -> np.ndarray:
 
 def anchors(data: np.ndarray, span: int = SPAN, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """The anchors of a text: hash, place, and first and last start of the strings filed under each."""
-    if len(data) < span:
+    strings = len(data) - span + 1
+    if strings < 1:
         none = np.zeros(0, np.int64)
         return none, none, none, none
+    parts = []
+    for at in range(0, strings, STRINGS_AT_ONCE):
+        hashes, place, first = _anchors_of_part(data[at : at + STRINGS_AT_ONCE + span - 1], span, gram)
+        parts.append((hashes, place + at, first + at))
+    hashes, place, first = map(np.concatenate, zip(*parts))
+    new = np.append(True, place[1:] != place[:-1])
+    first = first[new]
+    return hashes[new], place[new], first, np.append(first[1:], strings) - 1
+
+
+def _anchors_of_part(data: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, ...]:
     hashes, have = data.astype(np.uint64) + np.uint64(1), 1
     single = hashes
     for bit in bin(gram)[3:]:
@@ -61,7 +75,7 @@ def anchors(data: np.ndarray, span: int = SPAN, gram: int = GRAM) -> tuple[np.nd
         least, have = np.minimum(least[:-step], least[step:]), have + step
     place = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return hashes[place[first]].view(np.int64), place[first], first, np.append(first[1:], len(place)) - 1
+    return hashes[place[first]].view(np.int64), place[first], first
 
 
 def _split(group: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +123,14 @@ def _find_anchors(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"hash": [x[0] for x in found], "first": [x[2] for x in found]})
 
 
-def _cut_contexts(texts: pd.Series, wanted: pd.Series) -> pd.DataFrame:
+def _cut_contexts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """The contexts of a few texts at a time, since they are several times as long as the texts."""
+    for texts, wanted in batches:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            yield _contexts(texts[at : at + TEXTS_AT_ONCE], wanted[at : at + TEXTS_AT_ONCE])
+
+
+def _contexts(texts: pd.Series, wanted: pd.Series) -> pd.DataFrame:
     """What the strings under the wanted anchors (known by their first start) cover."""
     cut = []
     for text, firsts in zip(texts, wanted):
