@@ -241,13 +241,17 @@ def category_map(rows: DataFrame, year: int, features) -> DataFrame:
 def code_domain_audit(persons: DataFrame, rows: DataFrame, columns=SPEC_COLUMNS) -> DataFrame:
     """Observed person codes that the same year's dictionary does not list, per categorical field.
 
-    Person cells are first counted per (year, field, trimmed cell), which
-    shrinks the data to the code domain before any join; the dictionary side
-    is small.
+    Only fields that some year's dictionary calls categorical are read.  Their
+    cells are first counted per (year, field, trimmed cell), which shrinks the
+    data to the code domain before any join; the dictionary side is small.
     """
     from surveylake.functions.codes import survey_year
 
-    present = [c for c in columns if c in persons.columns]
+    fields = rows.where(F.col("category") == "C").select(F.upper("field")).distinct().collect()
+    categorical = {row[0] for row in fields}
+    present = [c for c in columns if c in persons.columns and c in categorical]
+    if not present:
+        return persons.sparkSession.createDataFrame([], "YEAR int, field string, code string, rows bigint")
     cells = (
         persons.select(survey_year().alias("YEAR"), *present)
         .unpivot("YEAR", present, "field", "cell")

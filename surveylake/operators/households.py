@@ -40,7 +40,8 @@ def enrich(persons: DataFrame, households: DataFrame, household_columns=HOUSEHOL
     person_cols = set(persons.columns)
     extra = [c for c in household_columns if c not in person_cols]
     hh = unique_households(households, extra)
-    people = with_year(persons).distinct()
+    # Dealt by household, people are made distinct and joined without moving again.
+    people = with_year(persons).repartition(*HOUSEHOLD_KEY).distinct()
     joined = people.join(hh, list(HOUSEHOLD_KEY), "left")
     status = (
         F.when(F.col("_n_rows").isNull(), F.lit(NO_HOUSEHOLD))

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 
-# Largest per-partition plan (one row per partition value) that compaction broadcasts.
-BROADCAST_PARTITIONS = 200_000
-
-
 def with_schema(schema: StructType, extra: list[StructField]) -> StructType:
     return StructType(list(schema.fields) + extra)
 
@@ -90,7 +86,7 @@ def compact(df: DataFrame, path: str, partition_col: str, target_bytes: int = 50
     Each partition gets ceil(bytes / target) output files; rows are spread
     over them by a hash of the row, and the shuffle puts each (partition,
     file) group in its own task.  The plan for the file counts is one row per
-    partition, so it is broadcast.
+    partition, and Spark knows its size.
     """
     spark = df.sparkSession
     sizes = (
@@ -102,8 +98,6 @@ def compact(df: DataFrame, path: str, partition_col: str, target_bytes: int = 50
     plan = sizes.collect()  # one row per partition value
     total = max(1, sum(r["_files"] for r in plan))
     counts = spark.createDataFrame(plan, sizes.schema)
-    if len(plan) <= BROADCAST_PARTITIONS:
-        counts = F.broadcast(counts)
     data_cols = [c for c in df.columns]
     spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data_cols]), F.col("_files"))
     out = (

@@ -10,6 +10,8 @@ is not penalised).
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -145,10 +147,7 @@ def balanced_folds(df: DataFrame, path: str, k: int = 5, seed: int = 0, key=KEY)
     ranked = spark.read.parquet(path)
     part = F.shiftright(F.col("_mid"), 33)
     counts = sorted((r[0], r[1]) for r in ranked.groupBy(part).count().collect())
-    offsets, total = [], 0
-    for p, n in counts:
-        offsets += [F.lit(p), F.lit(total)]
-        total += n
-    offset = F.element_at(F.create_map(*offsets), part) if offsets else F.lit(0)
-    rank = offset + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return ranked.select(*key, F.pmod(rank, F.lit(k)).cast("int").alias("fold"))
+    before = accumulate((n for _, n in counts), initial=0)
+    offsets = spark.createDataFrame([(p, offset) for (p, _), offset in zip(counts, before)], "_part bigint, _offset bigint")
+    rank = F.col("_offset") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return ranked.withColumn("_part", part).join(offsets, "_part").select(*key, F.pmod(rank, F.lit(k)).cast("int").alias("fold"))

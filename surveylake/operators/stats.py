@@ -7,6 +7,8 @@ so no join or cross product touches the data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,15 +72,16 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: Spark type name, non-NULL count and exact distinct count (NaN counts once)."""
-    spark = df.sparkSession
-    aggs = []
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(F.col(f"`{c}`")).alias(f"nn{i}"), F.count_distinct(F.col(f"`{c}`")).alias(f"nd{i}")]
-    row = df.agg(*aggs).collect()[0]
-    rows = [
-        (f.name, f.dataType.simpleString(), row[f"nn{i}"], row[f"nd{i}"]) for i, f in enumerate(df.schema.fields)
+    # Each column is scanned and counted per value by itself, so rows are never copied per column.
+    profiles = [
+        df.select(F.col(f"`{f.name}`").alias("value"))
+        .groupBy("value")
+        .agg(F.count("value").alias("n"))
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("non_null"), F.count("value").alias("n_distinct"))
+        .select(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), "non_null", "n_distinct")
+        for f in df.schema.fields
     ]
-    return spark.createDataFrame(rows, "column_name string, data_type string, non_null bigint, n_distinct bigint")
+    return reduce(DataFrame.union, profiles)
 
 
 def top_k(df: DataFrame, order, k: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ TEST_SIZE = 0.2
 REFERENCE_GROUP = 2
 TRAIN_STATE = "06"
 
+log = logging.getLogger(__name__)
+
 
 def _income(spark, sf_dir, carry=()) -> DataFrame:
     return T.build_task(_persons(spark, sf_dir), T.INCOME, carry=carry)
@@ -34,10 +38,12 @@ def standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit on the training rows, score the test rows; prints nothing, returns the scored rows."""
+    """Fit on the training rows and score the test rows; logs the test accuracy, returns the scored rows."""
     task = materialize(spark, _income(spark, sf_dir).withColumn("split", M.split_column(SEED, TEST_SIZE)), "fit_predict")
     scored = M.fit_and_score(task.where(F.col("split") == "train"), task.where(F.col("split") == "test"), FEATURES)
-    return scored.select(*T.KEY, "label", "grp", "prediction", "probability")
+    scored = materialize(spark, scored.select(*T.KEY, "label", "grp", "prediction", "probability"), "fit_predict")
+    log.info("test accuracy: %s", test_accuracy(scored))
+    return scored
 
 
 def test_accuracy(scored: DataFrame) -> float:

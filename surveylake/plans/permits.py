@@ -81,17 +81,27 @@ def audit_passes(result: DataFrame) -> bool:
 # ---------------------------------------------------------------- snapshots and versions
 
 
+def append_version(changes: DataFrame, path: str, after: int) -> DataFrame:
+    """Append ``changes`` to the history at ``path`` as the version that follows ``after``; returns that version."""
+    versions = changes.select(F.lit(after + 1).alias("_version"), F.current_timestamp().alias("_committed_at"), "*")
+    versions.write.mode("append").parquet(path)
+    return changes.sparkSession.read.schema(versions.schema).parquet(path).where(F.col("_version") == after + 1)
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).agg(F.max("_version")).first()[0] or 0
+
+
 def record_version(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare an old and a new snapshot of the permits by key and append the differences as a version."""
+    """Compare an old and a new snapshot of the permits by key and append the differences to the
+    history that the old snapshot began."""
     permits = _permits(spark, sf_dir).distinct()
     old = permits.where(F.col("startdatetime") < OLD_BEFORE)
     new = permits.where(F.col("startdatetime") >= NEW_FROM).withColumn("borough", F.trim("borough"))
     spec = Hs.LogSpec(key="eventid", payload=tuple(c for c in PERMIT_FIELDS if c != "eventid"))
-    changes = Hs.diff(old, new, spec)
-    root = new_run_dir(spark, "record_version")
-    versions = changes.select(F.lit(1).alias("_version"), F.current_timestamp().alias("_committed_at"), "*")
-    versions.write.mode("append").parquet(f"{root}/versions")
-    written = spark.read.parquet(f"{root}/versions").where(F.col("_version") == 1)
+    path = new_run_dir(spark, "record_version") + "/versions"
+    append_version(old.select(F.lit("insert").alias("op"), spec.key, *spec.payload), path, after=0)
+    written = append_version(Hs.diff(old, new, spec), path, latest_version(spark, path))
     return written.select("op", *PERMIT_FIELDS)
 
 
@@ -130,18 +140,20 @@ def first_staged(log: DataFrame) -> int:
 
 
 def stage_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The permit table as the earliest staged change set would leave it; main is untouched."""
-    log = _log(spark, sf_dir)
-    return Hs.staged_view(log, first_staged(log))
+    """Stage the changes of the earliest pending set anew, on its base and under its id, and
+    return the permit table as they would leave it; main is untouched."""
+    log = Hs.ChangeLog(spark, _log(spark, sf_dir), new_run_dir(spark, "stage_changes"))
+    pending = Hs.clean(log.frame()).where((F.col("snapshot_id") == first_staged(log.frame())) & (F.col("branch") != Hs.MAIN))
+    first = pending.agg(F.min("branch").alias("branch"), F.min("wap_id").alias("wap_id"), F.max("base_snapshot_id").alias("base")).first()
+    staged = log.commit(pending, branch=first["branch"], wap_id=first["wap_id"], base_snapshot_id=first["base"])
+    return Hs.staged_view(log.frame(), staged)
 
 
 def audit_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit every staged change set; publish those that pass as new main commits."""
     log = Hs.ChangeLog(spark, _log(spark, sf_dir), new_run_dir(spark, "audit_publish"))
     result = Hs.audit(log.frame(), "borough", BOROUGHS).orderBy("committed_at", "snapshot_id").collect()
-    for r in result:
-        if r["published"]:
-            log.publish(r["snapshot_id"])
+    log.publish(*[r["snapshot_id"] for r in result if r["published"]])
     rows = [(r["wap_id"], r["values_ok"], r["conflicts"], r["published"]) for r in result]
     return spark.createDataFrame(rows, "wap_id string, values_ok boolean, conflicts bigint, published boolean")
 
@@ -174,8 +186,8 @@ def publish_all(spark: SparkSession, logs: dict, branch: str, column: str, allow
             results.append((name, r["wap_id"], r["values_ok"], r["conflicts"], r["published"], r["snapshot_id"]))
     all_pass = bool(results) and all(r[4] for r in results)
     if all_pass:
-        for name, *_, snapshot_id in results:
-            logs[name].publish(snapshot_id)
+        for name, log in logs.items():
+            log.publish(*[r[-1] for r in results if r[0] == name])
     rows = [(n, w, v, c, all_pass) for n, w, v, c, _, _ in results]
     return spark.createDataFrame(rows, "table string, wap_id string, values_ok boolean, conflicts bigint, published boolean")
 
@@ -201,12 +213,12 @@ def feed_rows(permits: DataFrame) -> DataFrame:
 def merge_feed(log: Hs.ChangeLog, feed: DataFrame) -> int:
     """Upsert the feed into the published table: new keys are inserted, changed keys updated,
     nothing deleted.  Only real differences are committed, so a second merge adds nothing."""
-    base = Hs.state_at(log.frame())
-    merged = base.join(feed.select("eventid"), "eventid", "left_anti").unionByName(feed)
-    changes = Hs.diff(base, merged, Hs.PERMITS).where(F.col("op") != "delete")
-    if changes.limit(1).count() == 0:
-        return 0
-    return log.commit(changes, operation="overwrite")
+    payload = F.struct(*Hs.PERMITS.payload)
+    known = Hs.state_at(log.frame()).select("eventid", payload.alias("known"))
+    op = F.when(F.col("known").isNull(), "insert").otherwise("update")
+    changes = feed.join(known, "eventid", "left").where(~payload.eqNullSafe(F.col("known"))).withColumn("op", op)
+    snapshot_id = log.commit(changes, operation="overwrite")
+    return 0 if log.frame().where(F.col("snapshot_id") == snapshot_id).isEmpty() else snapshot_id
 
 
 def permits_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
