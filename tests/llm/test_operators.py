@@ -102,6 +102,16 @@ def test_repeated_spans_match_a_search_for_every_string(spark, documents, nothin
     assert repeated_spans.drop_repeated_spans(nothing).count() == 0
 
 
+def test_anchors_do_not_depend_on_how_a_text_is_parted(monkeypatch):
+    for text in (prose("long", 400), "a" * 700, "ab" * 50, "short"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        whole = repeated_spans.anchors(data)
+        for strings in (1, 7, 100):
+            monkeypatch.setattr(repeated_spans, "STRINGS_AT_ONCE", strings)
+            assert all(map(np.array_equal, repeated_spans.anchors(data), whole))
+        monkeypatch.undo()
+
+
 def test_common_lines_go_from_every_document(documents, nothing):
     key = lambda line: line.strip(" \t\n\x0b\f\r").translate(LOWER)
     distinct = {r[:2] for r in rows()}
