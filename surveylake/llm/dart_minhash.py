@@ -10,13 +10,14 @@ shingles once, whatever the length of the signature.
 
 Documents that agree in all coordinates of a band meet in a bucket.  Texts with the same
 shingles are joined beforehand, and a bucket returns the links that connect its documents,
-not all pairs.  Links are then confirmed on the shingles themselves.
+not all pairs.  Links are then confirmed on the shingles themselves.  Where a bucket's
+documents are still apart after that, all pairs between them are compared on their shingles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -142,7 +143,39 @@ def _tree(nodes: np.ndarray, sketches: np.ndarray, least: float) -> list[tuple[i
     return tree
 
 
-def _bucket_links(least: float):
+def _missing(
+    nodes: np.ndarray, sketches: np.ndarray, keys: np.ndarray, components: np.ndarray, bands: np.ndarray, sets: np.ndarray, least: float, similarity: float
+) -> list[tuple[int, int]]:
+    """Links that connect a bucket's components wherever two of their documents are similar.
+
+    Pairs are looked at if their signatures agree in ``least`` of their coordinates, each in the first bucket it shares.
+    """
+    group = np.unique(components, return_inverse=True)[1]
+    bands, sets = np.stack(bands), [s.view(np.uint64) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    band = int((bands[0] == keys[0]).argmax())
+    links, done = [], np.zeros(len(nodes), bool)
+    # Every pair of different components has a document outside the largest one.
+    for at in np.flatnonzero(group != np.bincount(group).argmax()):
+        done[at] = True
+        near = np.flatnonzero((group != group[at]) & ~done)
+        near = near[(sketches[near] == sketches[at]).mean(axis=1) >= least]
+        near = near[~(bands[near, :band] == bands[at, :band]).any(axis=1)]
+        if not len(near):
+            continue
+        others = np.concatenate([sets[i] for i in near])
+        place = np.minimum(np.searchsorted(sets[at], others), sizes[at] - 1)
+        both = np.add.reduceat((sets[at][place] == others).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        near = near[both / (sizes[at] + sizes[near] - both) >= similarity]
+        groups, first = np.unique(group[near], return_index=True)
+        links += [(int(nodes[at]), int(nodes[near[i]])) for i in first]
+        group[np.isin(group, groups)] = group[at]
+    return links
+
+
+def _bucket_links(search: Callable[..., list[tuple[int, int]]], *columns: str):
+    """Applies ``search`` to the nodes, the sketches and the further ``columns`` of each bucket."""
+
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
@@ -159,12 +192,17 @@ def _bucket_links(least: float):
         keys, nodes = rows["key"].to_numpy(), rows["node"].to_numpy()
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
         cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        found = [pair for a, b in zip(cuts, np.append(cuts[1:], len(keys))) for pair in _tree(nodes[a:b], sketches[a:b], least)]
+        given = [nodes, sketches, *(rows[column].to_numpy() for column in columns)]
+        found = [pair for a, b in zip(cuts, np.append(cuts[1:], len(keys))) for pair in search(*(values[a:b] for values in given))]
         yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return link
 
 
+def _shingle_sets(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda hashes: shingles(hashes).view(np.int64))
+
+
 def _similarity(one: pd.Series, other: pd.Series) -> pd.Series:
     def of(x: np.ndarray, y: np.ndarray) -> float:
         x, y = shingles(x), shingles(y)
@@ -198,9 +236,14 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         .agg(F.min(order).alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "distinct_sketches",
     )
-    links = stored(_candidate_links(nodes, similarity - ESTIMATE_MARGIN), "candidate_links")
-    confirmed = _confirmed(links, nodes, documents, similarity)
-    classes = nodes.select("node", "first").join(connected_components(confirmed), "node", "left")
+    least = similarity - ESTIMATE_MARGIN
+    members = stored(_bucket_members(nodes), "bucket_members")
+    links = stored(_candidate_links(members, nodes, least), "candidate_links")
+    components = connected_components(_confirmed(links, nodes, documents, similarity))
+    missing = stored(_missing_links(members, components, nodes, documents, least, similarity), "missing_links")
+    if not missing.isEmpty():
+        components = connected_components(components.toDF("a", "b").union(missing))
+    classes = nodes.select("node", "first").join(components, "node", "left")
     classes = classes.withColumn("component", F.coalesce("component", "node"))
     first = classes.groupBy("component").agg(F.min("first").alias("kept"))
     of_node = classes.join(first, "component").select(F.col("node").alias("digest"), "kept")
@@ -216,28 +259,52 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
-def _candidate_links(nodes: DataFrame, least: float) -> DataFrame:
-    """``a`` and ``b``: links between documents of a bucket whose signatures agree in ``least`` of their coordinates."""
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """``key`` and ``node`` of the buckets with more than one document."""
     keys = nodes.select("node", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
+    return keys.join(shared, "key").select("key", "node")
+
+
+def _candidate_links(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """``a`` and ``b``: links between documents of a bucket whose signatures agree in ``least`` of their coordinates."""
+    return _found(members.join(nodes.select("node", "sketch"), "node"), lambda *bucket: _tree(*bucket, least))
+
+
+def _missing_links(members: DataFrame, components: DataFrame, nodes: DataFrame, documents: DataFrame, least: float, similarity: float) -> DataFrame:
+    """``a`` and ``b``: links between similar documents of a bucket that are in different components."""
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = stored(placed.join(apart.select("key"), "key").select("key", "node", "component"), "members_apart")
+    texts = _texts(placed.select("node").distinct(), nodes, documents)
+    sets = stored(texts.select("node", F.pandas_udf(_shingle_sets, "array<bigint>")(_word_hashes(F.col("text"))).alias("shingles")), "shingles_apart")
+    rows = placed.join(nodes.select("node", "sketch", "bands"), "node").join(sets, "node")
+    return _found(rows, lambda *bucket: _missing(*bucket, least, similarity), "key", "component", "bands", "shingles")
+
+
+def _found(members: DataFrame, search: Callable[..., list[tuple[int, int]]], *columns: str) -> DataFrame:
+    """The distinct links that ``search`` finds in the buckets."""
     return (
-        keys.join(shared, "key")
-        .join(nodes.select("node", "sketch"), "node")
-        .repartition("key")
+        members.repartition("key")
         .sortWithinPartitions("key", "node")
-        .select("key", "node", "sketch")
-        .mapInPandas(_bucket_links(least), "a bigint, b bigint")
+        .select("node", "sketch", *{"key": None, **dict.fromkeys(columns)})
+        .mapInPandas(_bucket_links(search, *columns), "a bigint, b bigint")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
 
 
+def _texts(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the ``wanted`` nodes."""
+    wanted = nodes.join(wanted, "node").select("node", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    return documents.join(wanted, same).select("node", "text").dropDuplicates(["node"])
+
+
 def _confirmed(links: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Links whose texts are as similar as asked for."""
     linked = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    wanted = nodes.join(linked, "node").select("node", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    texts = stored(documents.join(wanted, same).select("node", "text").dropDuplicates(["node"]), "linked_texts")
+    texts = stored(_texts(linked, nodes, documents), "linked_texts")
     similar = F.pandas_udf(_similarity, "double")(_word_hashes(F.col("text_a")), _word_hashes(F.col("text_b")))
     return (
         links.join(texts.toDF("a", "text_a"), "a")

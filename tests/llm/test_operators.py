@@ -179,6 +179,20 @@ def test_near_duplicates_match_exact_similarities(documents, nothing):
     assert dart_minhash.near_duplicates(nothing).count() == 0
 
 
+def test_copies_that_only_their_original_links_are_one_class(spark):
+    # Made-up texts: every copy has other words replaced, so it is like the original (0.85) but less like other copies (0.72).
+    original = [f"w{i}" for i in range(320)]
+    texts = [original]
+    for copy in range(400):
+        places = random.Random(copy).sample(range(5, 315, 6), 5)
+        texts.append([f"c{copy}x{i}" if i in places else word for i, word in enumerate(original)])
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = dart_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(found) == len(rows)
+    # A copy that shares no band with any text it is like has no bucket to be found in.
+    assert sum(r["class_id"] == 0 for r in found) >= 0.99 * len(rows)
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = np.arange(60, dtype=np.uint64) * np.uint64(7919) + np.uint64(1)
     one, other = np.random.default_rng(0).uniform(0.2, 4, (2, 60))
