@@ -50,9 +50,17 @@ def keep_one_of_each_class(spark: SparkSession, documents: DataFrame, tables_dir
 
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = winnowing.find_passages(documents, read_table(spark, tables_dir, "benchmark"))
-    return _without(documents, found.where("n_hit > 0"))
+    """Drop documents that hold a passage of the benchmark.
+
+    Items too short for a full window, such as one-word answers, also stand in clean texts:
+    they count only where they make up most of the text.
+    """
+    items = read_table(spark, tables_dir, "benchmark")
+    short = F.size(winnowing.words(F.col("text"))) < winnowing.WINDOW
+    rejected = winnowing.find_passages(documents, items.where(~short)).where("n_hit > 0")
+    if not items.where(short).isEmpty():
+        rejected = rejected.union(winnowing.find_passages(documents, items.where(short)).where("2 * n_hit > n_words"))
+    return _without(documents, rejected)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

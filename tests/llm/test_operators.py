@@ -269,3 +269,11 @@ def test_stages_keep_columns_and_clean_documents(spark, documents, tmp_path):
     clean = stages.drop_benchmark_passages(spark, one, str(tmp_path))
     assert {r["doc_id"] for r in one.collect()} - {r["doc_id"] for r in clean.collect()} == {10, 11, 12}
     assert stages.mix_sources(spark, clean, str(tmp_path)).columns == documents.columns
+
+
+def test_short_benchmark_items_drop_only_texts_they_make_up(spark, tmp_path):
+    items = [(1, "Paris"), (2, prose("shared", 40))]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [(1, "They met in Paris last summer."), (2, "Paris!"), (3, "See: " + prose("shared", 40)), (4, None)]
+    clean = stages.drop_benchmark_passages(spark, spark.createDataFrame(texts, "doc_id bigint, text string"), str(tmp_path))
+    assert {r["doc_id"] for r in clean.collect()} == {1, 4}
