@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm import collision_join, dart_minhash, language_id, line_runs, mixing, repeated_spans, sharding, token_counts, toxicity, winnowing
+from surveylake.llm import (
+    collision_join,
+    collocations,
+    dart_minhash,
+    language_id,
+    license_scan,
+    license_templates,
+    line_runs,
+    mixing,
+    periodic_runs,
+    repeated_spans,
+    sharding,
+    token_counts,
+    toxicity,
+    winnowing,
+)
 from surveylake.session import read_table
 
 TOXIC_FROM = 0.7
@@ -107,3 +122,46 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Bytes of every document that repeat an earlier passage of 100 bytes or more, and a digest of the others."""
     cleaned = repeated_spans.drop_repeated_spans(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes, and where it names the common ones."""
+    found = license_scan.find_wordings(read_table(spark, tables_dir, "documents"), license_templates.PHRASES, license_templates.TEMPLATES)
+    named = F.filter("spans", lambda s: s.phrase)
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s.label))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("bigint").alias("n_base"),
+        F.array_min(F.transform(named, lambda s: s.start)).cast("bigint").alias("first_word"),
+        F.array_max(F.transform(named, lambda s: s.start)).cast("bigint").alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s.share)), F.lit(0.0)).alias("score"),
+    )
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most, among those of 100 or more occurrences."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_words(documents: DataFrame) -> DataFrame:
+    """Stretches of periodic words per document, the one of most periods, and digests of all of them and of what stays."""
+    found = periodic_runs.collapse_runs(documents)
+    # Quotients of whole numbers of this size are equal as doubles only if they are equal.
+    best = F.array_max(F.transform("runs", lambda r: F.struct((r.length / r.period).alias("exponent"), -r.start, -r.period, r.length.alias("length"))))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("best.col2")).cast("bigint").alias("start"),
+        F.col("best.length").cast("bigint").alias("length"),
+        (-F.col("best.col3")).cast("bigint").alias("period"),
+        F.expr("1000L * best.length DIV -best.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
