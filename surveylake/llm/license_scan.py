@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,21 +41,29 @@ def template_words(text: str | bytes | None) -> list[bytes]:
 
 
 def _rolling(lengths: list[int]):
-    @F.pandas_udf("array<bigint>")
-    def hashes(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("struct<words:int, runs:array<bigint>>")
+    def hashes(texts: pa.Array) -> pa.Array:
         """The runs of all ``lengths`` from every word on, one length after the other; a run past the end is 0."""
-        found = []
-        for part in portions(texts.to_frame("text")):
+        counts, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for part in portions(pd.DataFrame({"text": texts.to_pylist()})):
             words = find_words(list(part["text"]), LETTERS_AND_DIGITS)
-            runs = np.zeros((len(lengths), len(words.text)), np.int64)
-            for row, length in zip(runs, lengths):
+            count = np.bincount(words.text, minlength=len(part))
+            runs = np.zeros(len(lengths) * len(words.text), np.int64)
+            # The part of a text begins where those of the texts before it end.
+            before = (np.cumsum(count) - count)[words.text]
+            place = before * (len(lengths) - 1) + np.arange(len(words.text))
+            for row, length in enumerate(lengths):
                 first, hashed = run_hashes(words, length)
-                row[first] = hashed.view(np.int64)
-            bounds = np.searchsorted(words.text, np.arange(1, len(part)))
-            found += [rows.ravel() for rows in np.split(runs, bounds, axis=1)]
-        return pd.Series(found, index=texts.index)
+                runs[place[first] + row * count[words.text[first]]] = hashed.view(np.int64)
+            counts.append(count)
+            values.append(runs)
+        counts = np.concatenate(counts)
+        ends = np.append(0, np.cumsum(counts * len(lengths))).astype(np.int32)
+        runs = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values)))
+        return pa.StructArray.from_arrays([pa.array(counts.astype(np.int32)), runs], ["words", "runs"])
 
-    return hashes
+    # Otherwise filters on the runs are pushed below the function, which then runs twice.
+    return hashes.asNondeterministic()
 
 
 def _drop_worse(spans: list[tuple]) -> list[tuple]:
@@ -110,17 +119,17 @@ def find_wordings(documents: DataFrame, phrases: Sequence[tuple[str, str]], temp
         first, hashed = run_hashes(found, size[number])
         need = max(1, int(np.ceil(VOTES * len(first))))
         runs += [
-            (int(h), number, int(at), lengths.index(size[number]), size[number], 0 if phrase else DRIFT, need)
+            (int(h), number, int(at), size[number], 0 if phrase else DRIFT, need)
             for at, h in zip(first, hashed.view(np.int64))
         ]
     spark = documents.sparkSession
     # As many rows as the templates have words.
-    index = spark.createDataFrame(runs, "hash bigint, template int, at int, row int, length int, drift int, need int")
+    index = spark.createDataFrame(runs, "hash bigint, template int, at int, length int, drift int, need int")
 
     keyed = documents.select("doc_id", F.col("text").cast("binary").alias("text"), row_key("doc_id", "text").alias("key"))
-    rolled = keyed.select("key", _rolling(lengths)("text").alias("runs"))
-    places = rolled.select("key", (F.size("runs") / len(lengths)).cast("int").alias("n"), F.posexplode("runs").alias("place", "hash"))
-    hits = places.join(F.broadcast(index), "hash").where("place DIV n = row").withColumn("place", F.expr("CAST(place % n AS INT)"))
+    rolled = keyed.select("key", _rolling(lengths)("text").alias("r")).select("key", F.col("r.words").alias("n"), F.col("r.runs").alias("runs"))
+    places = rolled.select("key", "n", F.posexplode("runs").alias("place", "hash"))
+    hits = places.join(F.broadcast(index), "hash").withColumn("place", F.expr("CAST(place % n AS INT)"))
     diagonals = hits.groupBy("key", "template", "drift", "need", (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.count("*").alias("votes"), F.min("place").alias("start"), F.max(F.col("place") + F.col("length")).alias("stop")
     )
