@@ -18,7 +18,7 @@ from surveylake.llm.dart_minhash import mixed
 LETTER_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 NUMBERS_AT_ONCE = 1 << 20
-BYTES_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 22
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
