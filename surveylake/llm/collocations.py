@@ -87,11 +87,11 @@ def _count_runs(count: int, filter_bits: np.ndarray | None):
 
 
 def _checks(words: Words, first: np.ndarray, count: int) -> np.ndarray:
-    """A second hash of the runs from ``first`` on, for runs that share a fingerprint by chance."""
+    """A second, short hash of the runs from ``first`` on, which tells apart runs that share a fingerprint by chance."""
     check = np.zeros(len(first), np.uint64)
     for step in range(count):
         check = mixed(check + words.hash[first + step])
-    return check.view(np.int64)
+    return (check >> np.uint64(48)).astype(np.uint16).view(np.int16)
 
 
 def _filter_of(frequent: DataFrame) -> np.ndarray:
@@ -153,7 +153,7 @@ def find_collocations(documents: DataFrame, frequent_from: int = FREQUENT_FROM,
     ).where("text IS NOT NULL")
     levels, known = [], None
     for count in range(1, longest + 1):
-        runs = texts.mapInPandas(_count_runs(count, known), "size int, print bigint, check bigint, lang string, times bigint, document bigint")
+        runs = texts.mapInPandas(_count_runs(count, known), "size int, print bigint, check smallint, lang string, times bigint, document bigint")
         counted = runs.groupBy("size", "print", "check", "lang").agg(F.sum("times").alias("a"), F.min("document").alias("document"))
         levels.append(stored(counted.where(F.col("a") >= frequent_from), "frequent_phrases"))
         if count < longest:
