@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.operators import history as Hs
+from surveylake.operators import sessions
 from surveylake.plans import sql as Q
 from surveylake.session import new_run_dir, read_table, use_utc
 from surveylake.sources.files import read_parquet, write_parquet
@@ -17,6 +18,8 @@ AS_OF = "2023-09-30 00:00:00"  # point in time read back and rolled back to
 EXPIRE_BEFORE = "2023-09-01 00:00:00"
 KEEP_LAST = 5
 SHARED_BRANCH = "staging"
+STALE_DAYS = 7
+OUTER_BOROUGHS = ("Queens", "Brooklyn", "Bronx", "Staten Island")
 OLD_BEFORE = "2023-07-01"  # permits starting before this are in the old snapshot
 NEW_FROM = "2023-04-01"  # permits starting from this are in the new snapshot
 FEED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
@@ -229,6 +232,41 @@ def permits_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Hs.state_at(log.frame())
 
 
+def permit_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every published version of every permit, with the period in which it was valid."""
+    return Hs.timeline(_log(spark, sf_dir))
+
+
+def stale_staged_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Change sets that have waited for more than a week, and whether they could be published."""
+    return Hs.stale(_log(spark, sf_dir), "borough", BOROUGHS, STALE_DAYS)
+
+
+def write_audit_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two sessions delete permits; only the one that leaves exactly the outer boroughs is published.
+
+    Returns rows per session and borough: before it, in its staged version, and published after it.
+    """
+    table = sessions.SessionTable(spark, new_run_dir(spark, "write_audit_publish"), _permits(spark, sf_dir))
+    deletes = {
+        "drop_manhattan": F.col("borough") == "Manhattan",
+        "drop_unexpected": ~F.coalesce(F.col("borough").isin(*OUTER_BOROUGHS), F.lit(False)),
+    }
+    counts = []
+    for session, rows_to_delete in deletes.items():
+        before, staged, passed = sessions.delete_audit_publish(
+            table, session, rows_to_delete, lambda rows: audit_passes(value_set_audit(rows, "borough", OUTER_BOROUGHS))
+        )
+        versions = {"before": before, "staged": staged, "after": table.published()}
+        rows = [table.read(version).select("borough", F.lit(name).alias("version")) for name, version in versions.items()]
+        counts.append(
+            rows[0].union(rows[1]).union(rows[2]).groupBy("borough")
+            .agg(*[F.count_if(F.col("version") == name).alias(name) for name in versions])
+            .select(F.lit(session).alias("session"), "*", F.lit(passed).alias("passed"))
+        )
+    return counts[0].union(counts[1])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PAYLOAD = Hs.PERMITS.payload
@@ -395,3 +433,48 @@ SELECT CASE WHEN borough IS NULL THEN NULL
        CAST(startdatetime AS DATE) AS day, count(*)::BIGINT AS permits
 FROM ({READ_AS_OF_SQL}) s GROUP BY 1, 2
 """
+
+PERMIT_TIMELINE_SQL = f"""
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY eventid, committed_at, snapshot_id
+                               ORDER BY op = 'delete' DESC, {', '.join(f'{c} DESC NULLS LAST' for c in _PAYLOAD)}) AS rn,
+         bool_or(op = 'insert') OVER (PARTITION BY eventid ORDER BY committed_at, snapshot_id) AS known
+  FROM permit_changes WHERE branch = 'main'),
+t AS (SELECT *, lead(committed_at) OVER (PARTITION BY eventid ORDER BY committed_at, snapshot_id) AS valid_to FROM c WHERE rn = 1)
+SELECT eventid, snapshot_id, committed_at AS valid_from, valid_to, {', '.join(_PAYLOAD)} FROM t WHERE known AND op <> 'delete'
+"""
+
+STALE_STAGED_SETS_SQL = f"""
+WITH s AS (SELECT snapshot_id, max(committed_at) AS ts, max(wap_id) AS wap_id, max(base_snapshot_id) AS base FROM permit_changes GROUP BY 1),
+c AS (SELECT p.snapshot_id, branch, eventid, op, borough, ts, s.wap_id, base FROM permit_changes p JOIN s USING (snapshot_id)),
+sets AS (
+  SELECT snapshot_id, branch, any_value(ts) AS ts, any_value(wap_id) AS wap_id, any_value(base) AS base,
+         COALESCE(bool_and(COALESCE(borough IN {Q.in_list(BOROUGHS)}, FALSE)) FILTER (op <> 'delete'), TRUE) AS values_ok
+  FROM c WHERE branch <> 'main' GROUP BY ALL),
+main AS (SELECT DISTINCT snapshot_id, ts, eventid FROM c WHERE branch = 'main'),
+hit AS (
+  SELECT DISTINCT t.snapshot_id, t.branch, o.eventid
+  FROM sets t JOIN c o ON o.snapshot_id = t.snapshot_id AND o.branch = t.branch JOIN main m ON m.eventid = o.eventid AND m.ts <= t.ts
+  LEFT JOIN (SELECT DISTINCT snapshot_id, ts FROM main) b ON b.snapshot_id = t.base
+  WHERE b.ts IS NULL OR (m.ts, m.snapshot_id) > (b.ts, b.snapshot_id)),
+n AS (SELECT snapshot_id, branch, count(*) AS conflicts FROM hit GROUP BY ALL),
+w AS (SELECT max(ts) AS now FROM s)
+SELECT snapshot_id, wap_id, branch, ts AS committed_at, ((epoch_us(now) - epoch_us(ts)) // 86400000000)::INTEGER AS age_days,
+       values_ok, COALESCE(conflicts, 0)::BIGINT AS conflicts, values_ok AND COALESCE(conflicts, 0) = 0 AS passed
+FROM sets LEFT JOIN n USING (snapshot_id, branch), w WHERE epoch_us(now) - epoch_us(ts) > {STALE_DAYS} * 86400000000
+"""
+
+# Deleting one borough leaves the names in other spellings, so what each session does follows from the names present.
+WRITE_AUDIT_PUBLISH_SQL = f"""
+WITH p AS (SELECT borough, count(*) AS n, COALESCE(borough IN {Q.in_list(OUTER_BOROUGHS)}, FALSE) AS outer_one FROM film_permits GROUP BY 1),
+a AS (
+  SELECT COALESCE(bool_and(outer_one) FILTER (borough IS DISTINCT FROM 'Manhattan'), FALSE) AND count_if(outer_one) = 4 AS first_passes,
+         count_if(outer_one) = 4 AS second_passes FROM p),
+one AS (SELECT borough, n AS before, CASE WHEN borough = 'Manhattan' THEN 0 ELSE n END AS staged, outer_one FROM p),
+two AS (SELECT borough, CASE WHEN first_passes THEN staged ELSE before END AS before, outer_one FROM one, a)
+SELECT 'drop_manhattan' AS session, borough, before::BIGINT AS before, staged::BIGINT AS staged,
+       (CASE WHEN first_passes THEN staged ELSE before END)::BIGINT AS after, first_passes AS passed FROM one, a
+UNION ALL
+SELECT 'drop_unexpected', borough, before::BIGINT, (CASE WHEN outer_one THEN before ELSE 0 END)::BIGINT,
+       (CASE WHEN outer_one OR NOT second_passes THEN before ELSE 0 END)::BIGINT, second_passes FROM two, a WHERE before > 0
+"""

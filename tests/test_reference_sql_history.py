@@ -26,6 +26,9 @@ CASES = {
     "audit_publish": (permits.audit_publish, permits.AUDIT_PUBLISH_SQL),
     "discard_staged": (permits.discard_staged, permits.DISCARD_STAGED_SQL),
     "expire_history": (permits.expire_history, permits.EXPIRE_HISTORY_SQL),
+    "permit_timeline": (permits.permit_timeline, permits.PERMIT_TIMELINE_SQL),
+    "stale_staged_sets": (permits.stale_staged_sets, permits.STALE_STAGED_SETS_SQL),
+    "write_audit_publish": (permits.write_audit_publish, permits.WRITE_AUDIT_PUBLISH_SQL),
     "permits_upsert": (permits.permits_upsert, permits.PERMITS_UPSERT_SQL),
 }
 
