@@ -21,6 +21,11 @@ def code_int(c) -> Column:
     return F.trim(_col(c)).try_cast("int")
 
 
+def code_bigint(c) -> Column:
+    """As ``code_int``, for amounts that may pass 32 bits."""
+    return F.trim(_col(c)).try_cast("bigint")
+
+
 def code_double(c) -> Column:
     """Numeric value of a cell read as a double, NULL when blank or unreadable."""
     return F.trim(_col(c)).try_cast("double")

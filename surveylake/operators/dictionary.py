@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveylake.functions.codes import code_bigint, survey_year
 from surveylake.spec import SPEC_COLUMNS, SPEC_FIELDS
 
 NULL_CODE = "null_str"
@@ -245,8 +246,6 @@ def code_domain_audit(persons: DataFrame, rows: DataFrame, columns=SPEC_COLUMNS)
     cells are first counted per (year, field, trimmed cell), which shrinks the
     data to the code domain before any join; the dictionary side is small.
     """
-    from surveylake.functions.codes import survey_year
-
     fields = rows.where(F.col("category") == "C").select(F.upper("field")).distinct().collect()
     categorical = {row[0] for row in fields}
     present = [c for c in columns if c in persons.columns and c in categorical]
@@ -274,3 +273,54 @@ def code_domain_audit(persons: DataFrame, rows: DataFrame, columns=SPEC_COLUMNS)
     observed = cells.join(cat_fields, ["YEAR", "field"]).withColumn("code_int", F.col("code").try_cast("int"))
     unknown = observed.join(known, ["YEAR", "field", "code_int"], "left_anti")
     return unknown.select("YEAR", "field", "code", F.col("rows").cast("bigint"))
+
+
+def number_ranges(rows: DataFrame) -> DataFrame:
+    """Allowed numbers per year and upper-case numeric field, as sorted intervals that neither overlap nor touch.
+
+    Every ``VAL`` row allows what lies between its two ends; a row allows nothing if an end is not an integer
+    or the ends are in the wrong order.
+    """
+    low, high = code_bigint("name_text"), code_bigint("code")
+    ends = rows.where((F.col("heirarchy") == "VAL") & (F.col("category") == "N")).select(
+        F.col("year").alias("YEAR"), F.upper("field").alias("field"), low.alias("low"), high.alias("high")
+    ).where("low <= high")
+    in_order = Window.partitionBy("YEAR", "field").orderBy("low", "high")
+    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    islands = ends.withColumn("_apart", F.coalesce(F.col("low") - 1 > reached, F.lit(True)).cast("int"))
+    islands = islands.withColumn("_island", F.sum("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = islands.groupBy("YEAR", "field", "_island").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return merged.groupBy("YEAR", "field").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
+
+
+def number_range_audit(records: DataFrame, rows: DataFrame, source: str) -> DataFrame:
+    """Numbers in ``records`` outside the ranges of the same year's dictionary, per year and field.
+
+    All fields are checked in one aggregation over the records, with the ranges (as many as the dictionary
+    has lines) as literals.  Cells that are not integers, and fields without any range in a year, are left out.
+    """
+    columns = {c.upper(): c for c in records.columns}
+    ranges: dict[str, dict[int, list]] = {}
+    for row in number_ranges(rows).collect():
+        if row["field"] in columns:
+            ranges.setdefault(row["field"], {})[row["YEAR"]] = row["ranges"]
+    schema = "source string, YEAR int, field string, checked bigint, outside bigint, lowest bigint, highest bigint"
+    if not ranges:
+        return records.sparkSession.createDataFrame([], schema)
+    year, counted = F.col("YEAR"), []
+    for field, by_year in sorted(ranges.items()):
+        value, allowed = F.col(field), F.lit(False)
+        for one, intervals in by_year.items():
+            within = F.lit(False)
+            for interval in intervals:
+                within = within | value.between(interval["low"], interval["high"])
+            allowed = F.when(year == one, within).otherwise(allowed)
+        audited = year.isin(*by_year) & value.isNotNull()
+        outside = F.when(audited & ~allowed, value)
+        counted.append(F.struct(
+            F.lit(field).alias("field"), F.count_if(audited).alias("checked"), F.count(outside).alias("outside"),
+            F.min(outside).alias("lowest"), F.max(outside).alias("highest"),
+        ))
+    values = records.select(survey_year().alias("YEAR"), *[code_bigint(columns[field]).alias(field) for field in sorted(ranges)])
+    found = values.groupBy("YEAR").agg(F.array(*counted).alias("fields")).select("YEAR", F.inline("fields"))
+    return found.where("outside > 0").select(F.lit(source).alias("source"), "YEAR", "field", "checked", "outside", "lowest", "highest")

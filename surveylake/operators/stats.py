@@ -70,6 +70,31 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     )
 
 
+def exact_median(df: DataFrame, groups: list, value: str, width: float) -> DataFrame:
+    """Rows and exact median of ``value`` per group; NULL values are left out.
+
+    Equal values are counted first.  The counts of bins of ``width`` then tell in which one or two bins the
+    middle ranks lie, and only the values of these are put in order, so that no task sorts a whole group.
+    """
+    values = df.where(F.col(value).isNotNull()).withColumn("_bin", F.floor(F.col(value) / width))
+    counted = values.groupBy(*groups, "_bin", F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    same = lambda c: F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    group = Window.partitionBy(*groups)
+    bins = values.groupBy(*groups, "_bin").agg(F.count(F.lit(1)).alias("_in_bin")).select(
+        "*", F.sum("_in_bin").over(group).alias("rows"),
+        (F.sum("_in_bin").over(group.orderBy("_bin")) - F.col("_in_bin")).alias("_before"),
+    )
+    # Ranks from 0; an odd number of rows has the same one twice.
+    lower, upper = F.expr("(rows - 1) DIV 2"), F.expr("rows DIV 2")
+    middle = bins.where((F.col("_before") <= upper) & (F.col("_before") + F.col("_in_bin") > lower))
+    joined = counted.alias("a").join(middle.alias("b"), reduce(lambda x, y: x & y, [same(c) for c in [*groups, "_bin"]]))
+    joined = joined.select(*[F.col(f"a.{c}") for c in [*groups, "_bin", "_value", "_n"]], "rows", "_before")
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*groups, "_bin").orderBy("_value"))
+    ranked = joined.withColumn("_upto", upto)
+    at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_value")))
+    return ranked.groupBy(*groups, "rows").agg(((at(lower) + at(upper)) / 2).alias("median"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: Spark type name, non-NULL count and exact distinct count (NaN counts once)."""
     # Each column is scanned and counted per value by itself, so rows are never copied per column.

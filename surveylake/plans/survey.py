@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveylake.functions.codes import code_int, survey_year
+from surveylake.functions.codes import code_bigint, code_int, survey_year
 from surveylake.operators import dictionary as dd
 from surveylake.operators import encode as enc
 from surveylake.plans import sql as Q
@@ -107,6 +107,26 @@ def audit_code_domain(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dd.code_domain_audit(_persons(spark, sf_dir), _dictionary(spark, sf_dir))
 
 
+def audit_number_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Person and household numbers that the dictionary of their year does not allow."""
+    dictionary = _dictionary(spark, sf_dir)
+    persons = dd.number_range_audit(_persons(spark, sf_dir), dictionary, "person")
+    return persons.union(dd.number_range_audit(read_table(spark, sf_dir, "household_records"), dictionary, "household"))
+
+
+INCOME_AMOUNTS = ("OIP", "PAP", "RETP", "WAGP", "PERNP", "PINCP")
+
+
+def adjust_income(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every person's income amounts in the dollars of the survey year's end, by the factor that the survey publishes."""
+    factor = code_bigint("ADJINC") / 1_000_000  # six implied decimals
+    amounts = [code_bigint(c).alias(c) for c in INCOME_AMOUNTS]
+    rows = _persons(spark, sf_dir).select(
+        survey_year().alias("YEAR"), "SERIALNO", code_int("SPORDER").alias("SPORDER"), factor.alias("adjinc"), *amounts
+    ).distinct()
+    return rows.select("YEAR", "SERIALNO", "SPORDER", "adjinc", *[(F.col(c) * F.col("adjinc")).alias(c) for c in INCOME_AMOUNTS])
+
+
 def left_join_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dd.names_left_join(_dictionary(spark, sf_dir))
 
@@ -658,3 +678,31 @@ SELECT m.year, m.st, m.jwtr, lab.label, commuters, weight,
        weight / NULLIF(sum(weight) OVER (PARTITION BY m.year, m.st), 0) AS share
 FROM m LEFT JOIN lab ON m.year = lab.year AND m.jwtr = lab.jwtr
 """
+
+
+def _bigint(cell: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({cell}), '[+-]?[0-9]+') THEN TRY_CAST(trim({cell}) AS BIGINT) END)"
+
+
+ADJUST_INCOME_SQL = f"""
+SELECT DISTINCT {Q.year()} AS YEAR, SERIALNO, {Q.code_int('SPORDER')} AS SPORDER, {_bigint('ADJINC')} / 1e6 AS adjinc,
+       {', '.join(f"{_bigint(c)} * ({_bigint('ADJINC')} / 1e6) AS {c}" for c in INCOME_AMOUNTS)}
+FROM person_records
+"""
+
+AUDIT_NUMBER_RANGE_SQL = f"""
+WITH r AS (SELECT year AS YEAR, upper(field) AS field, {_bigint('name_text')} AS low, {_bigint('code')} AS high
+           FROM dictionary_rows WHERE heirarchy = 'VAL' AND category = 'N'),
+f AS (SELECT DISTINCT YEAR, field FROM r WHERE low <= high),
+v AS (
+  SELECT 'person' AS source, {Q.year()} AS YEAR, upper(name) AS field, cell
+  FROM (UNPIVOT (SELECT * EXCLUDE (loaded_at) FROM person_records) ON COLUMNS(* EXCLUDE (source_file)) INTO NAME name VALUE cell)
+  UNION ALL
+  SELECT 'household', {Q.year()}, upper(name), cell
+  FROM (UNPIVOT (SELECT * EXCLUDE (loaded_at) FROM household_records) ON COLUMNS(* EXCLUDE (source_file)) INTO NAME name VALUE cell)),
+c AS (SELECT source, YEAR, field, {_bigint('cell')} AS x, count(*) AS n FROM v JOIN f USING (YEAR, field) WHERE {_bigint('cell')} IS NOT NULL GROUP BY ALL),
+o AS (SELECT c.*, EXISTS (SELECT 1 FROM r WHERE r.YEAR = c.YEAR AND r.field = c.field AND c.x BETWEEN r.low AND r.high) AS allowed FROM c)
+SELECT source, YEAR, field, sum(n)::BIGINT AS checked, (sum(n) FILTER (NOT allowed))::BIGINT AS outside,
+       min(x) FILTER (NOT allowed) AS lowest, max(x) FILTER (NOT allowed) AS highest
+FROM o GROUP BY ALL HAVING count_if(NOT allowed) > 0
+"""

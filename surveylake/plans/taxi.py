@@ -119,6 +119,22 @@ def partition_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return L.partition_summary(read_trip_table(spark, table, schema), "day").select("day", "rows", "files", "bytes")
 
 
+RATE_BIN = 1 / 64  # dollars per mile
+
+
+def fare_per_mile_by_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact median fare per mile of every pickup zone and month, without refunds and trips of no distance."""
+    finite = lambda c: ~F.isnan(c) & (F.abs(c) != float("inf"))
+    trips = _trips(spark, sf_dir).where(
+        finite("total_amount") & finite("trip_distance") & finite("fare_amount") & (F.col("total_amount") >= 0) & (F.col("trip_distance") > 0)
+    )
+    rates = trips.select(
+        F.trunc(PICKUP, "month").alias("month"), "PULocationID", (F.col("fare_amount") / F.col("trip_distance")).alias("rate")
+    )
+    medians = S.exact_median(rates, ["month", "PULocationID"], "rate", RATE_BIN)
+    return medians.select("month", "PULocationID", F.col("rows").alias("trips"), F.col("median").alias("fare_per_mile"))
+
+
 # ---------------------------------------------------------------- versions
 
 
@@ -366,3 +382,11 @@ SELECT PULocationID, CAST(((isodow({PICKUP}) - 1) * 24 + hour({PICKUP})) AS INTE
        count(*)::BIGINT AS trips, count(DISTINCT CAST({PICKUP} AS DATE))::BIGINT AS days
 FROM taxi_trips GROUP BY 1, 2
 """
+
+FARE_PER_MILE_BY_ZONE_SQL = f"""
+SELECT CAST(date_trunc('month', {PICKUP}) AS DATE) AS month, PULocationID, count(*)::BIGINT AS trips,
+       median(fare_amount / trip_distance) AS fare_per_mile
+FROM taxi_trips
+WHERE isfinite(total_amount) AND isfinite(trip_distance) AND isfinite(fare_amount) AND total_amount >= 0 AND trip_distance > 0
+GROUP BY ALL
+"""

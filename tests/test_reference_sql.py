@@ -17,6 +17,8 @@ CASES = {
     "dict_sentinel_audit": (survey.dict_sentinel_audit, survey.DICT_SENTINEL_AUDIT_SQL),
     "category_map": (survey.category_map, survey.CATEGORY_MAP_SQL),
     "audit_code_domain": (survey.audit_code_domain, survey.AUDIT_CODE_DOMAIN_SQL),
+    "audit_number_range": (survey.audit_number_range, survey.AUDIT_NUMBER_RANGE_SQL),
+    "adjust_income": (survey.adjust_income, survey.ADJUST_INCOME_SQL),
     "left_join_names": (survey.left_join_names, survey.LEFT_JOIN_NAMES_SQL),
     "encode_binary": (survey.encode_binary, survey.ENCODE_BINARY_SQL),
     "bronze_load": (survey.bronze_load, survey.BRONZE_LOAD_SQL),

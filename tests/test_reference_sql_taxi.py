@@ -14,6 +14,7 @@ CASES = {
     "fare_histogram_trimmed": (taxi.fare_histogram_trimmed, taxi.FARE_HISTOGRAM_TRIMMED_SQL),
     "tip_histogram_trimmed": (taxi.tip_histogram_trimmed, taxi.TIP_HISTOGRAM_TRIMMED_SQL),
     "column_profile": (taxi.column_profile, taxi.COLUMN_PROFILE_SQL),
+    "fare_per_mile_by_zone": (taxi.fare_per_mile_by_zone, taxi.FARE_PER_MILE_BY_ZONE_SQL),
     "top_trips_by_fare": (taxi.top_trips_by_fare, taxi.TOP_TRIPS_BY_FARE_SQL),
     "taxi_daily_summary": (taxi.taxi_daily_summary, taxi.TAXI_DAILY_SUMMARY_SQL),
     "taxi_load_validated": (taxi.taxi_load_validated, taxi.TAXI_LOAD_VALIDATED_SQL),
