@@ -75,7 +75,11 @@ def typed_rows(persons: DataFrame, columns, carry=()) -> DataFrame:
 
 def build_task(persons: DataFrame, task: Task, carry=(), fill: bool = True) -> DataFrame:
     """The task as one frame: key, features (doubles), label, grp, then any carried raw columns."""
-    rows = typed_rows(persons, task.columns(), carry)
+    return task_from_rows(typed_rows(persons, task.columns(), carry), task, carry, fill)
+
+
+def task_from_rows(rows: DataFrame, task: Task, carry=(), fill: bool = True) -> DataFrame:
+    """``build_task`` over rows typed beforehand, which may hold more columns, so that several tasks share one read."""
     if task.preprocess is not None:
         rows = task.preprocess(rows)
     if task.cohort is not None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ TEST_SIZE = 0.2
 REFERENCE_GROUP = 2
 TRAIN_STATE = "06"
 
-log = logging.getLogger(__name__)
-
-
 def _income(spark, sf_dir, carry=()) -> DataFrame:
     return T.build_task(_persons(spark, sf_dir), T.INCOME, carry=carry)
 
@@ -38,11 +33,11 @@ def standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit on the training rows and score the test rows; logs the test accuracy, returns the scored rows."""
+    """Fit on the training rows and score the test rows; prints the test accuracy, returns the scored rows."""
     task = materialize(spark, _income(spark, sf_dir).withColumn("split", M.split_column(SEED, TEST_SIZE)), "fit_predict")
     scored = M.fit_and_score(task.where(F.col("split") == "train"), task.where(F.col("split") == "test"), FEATURES)
     scored = materialize(spark, scored.select(*T.KEY, "label", "grp", "prediction", "probability"), "fit_predict")
-    log.info("test accuracy: %s", test_accuracy(scored))
+    print(f"test accuracy of the income model: {test_accuracy(scored)}")
     return scored
 
 
@@ -86,6 +81,28 @@ def cross_validate(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     return spark.createDataFrame(rows, "fold int, rows bigint, accuracy double")
 
 
+def evaluate_tasks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same model trained and tested on every preset task: test accuracy, and how much more often it
+    recognises a true label in group 1 than in group 2.
+
+    The person rows are typed and freed of repeats once, for all tasks.
+    """
+    columns = dict.fromkeys(c for task in T.PRESETS.values() for c in task.columns())
+    persons = materialize(spark, T.typed_rows(_persons(spark, sf_dir), columns), "evaluate_tasks")
+    results = []
+    for name, task in T.PRESETS.items():
+        rows = T.task_from_rows(persons, task).withColumn("split", M.split_column(SEED, TEST_SIZE))
+        sizes = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("split") == "train").alias("train")).first()
+        measured = (None, None)
+        if 0 < sizes["train"] < sizes["rows"]:
+            scored = M.fit_and_score(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), task.features)
+            recognised = lambda grp: F.avg(F.when(F.col("label") & (F.col("grp") == grp), F.col("prediction").cast("double")))
+            correct = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+            measured = scored.agg(correct.alias("accuracy"), (recognised(1) - recognised(REFERENCE_GROUP)).alias("gap")).first()
+        results.append((f"task_{name}", sizes["rows"], sizes["rows"] - sizes["train"], *measured))
+    return spark.createDataFrame(results, "task string, rows bigint, test_rows bigint, accuracy double, gap double")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TRAIN_TEST_SPLIT_SQL = f"""

@@ -106,3 +106,17 @@ def test_shift_jobs_cover_other_groups(spark, sf001, income):
     first = income.YEAR.min()
     assert {r["YEAR"] for r in period} == set(income.YEAR.unique()) - {first}
     assert sum(r["rows"] for r in period) == (income.YEAR > first).sum()
+
+
+def test_every_task_is_as_accurate_as_its_exact_optimum(spark, sf001):
+    found = {r["task"]: r for r in evaluate.evaluate_tasks(spark, sf001).collect()}
+    assert set(found) == {f"task_{name}" for name in T.PRESETS}
+    for name, task in T.PRESETS.items():
+        rows = T.build_task(spark.read.parquet(f"{sf001}/person_records.parquet"), task).withColumn("split", M.split_column(0, 0.2)).toPandas()
+        train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+        exact = exact_predictions(train, test, task.features)
+        row = found[f"task_{name}"]
+        assert (row["rows"], row["test_rows"]) == (len(rows), len(test))
+        assert abs((exact == test["label"]).mean() - row["accuracy"]) <= 0.01
+        shares = [exact[(test.label & (test.grp == grp)).to_numpy()].mean() for grp in (1, 2)]
+        assert abs(shares[0] - shares[1] - row["gap"]) <= 0.05
