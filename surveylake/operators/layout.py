@@ -80,33 +80,57 @@ def file_sizes(df: DataFrame, partition_cols=()) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def compact(df: DataFrame, path: str, partition_col: str, target_bytes: int = 50 * 1024 * 1024) -> None:
-    """Rewrite a partitioned table toward ``target_bytes`` per file.
+def fitting_groups(sizes: dict[str, int], target_bytes: int) -> list[list[str]]:
+    """Files that fit together into ``target_bytes``: each goes, largest first, to the first group with room.
 
-    Each partition gets ceil(bytes / target) output files; rows are spread
-    over them by a hash of the row, and the shuffle puts each (partition,
-    file) group in its own task.  The plan for the file counts is one row per
-    partition, and Spark knows its size.
+    Files that stay alone are left out.  No two groups or lone files would fit together.
     """
-    spark = df.sparkSession
-    sizes = (
-        file_sizes(df, [partition_col])
-        .groupBy(partition_col)
-        .agg(F.sum("file_size").alias("bytes"))
-        .select(partition_col, F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("_files"))
-    )
-    plan = sizes.collect()  # one row per partition value
-    total = max(1, sum(r["_files"] for r in plan))
-    counts = spark.createDataFrame(plan, sizes.schema)
-    data_cols = [c for c in df.columns]
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data_cols]), F.col("_files"))
-    out = (
-        df.join(counts, partition_col)
-        .withColumn("_b", spread)
-        .repartition(total, partition_col, "_b")
-        .select(*data_cols)
-    )
-    out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    groups: list[tuple[int, list[str]]] = []
+    for path, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        at = next((i for i, (held, _) in enumerate(groups) if held + size <= target_bytes), None)
+        if at is None:
+            groups.append((size, [path]))
+        else:
+            groups[at] = (groups[at][0] + size, [*groups[at][1], path])
+    return [paths for _, paths in groups if len(paths) > 1]
+
+
+def data_files(spark: SparkSession, root: str, schema: StructType) -> list[str]:
+    """Paths of the data files that hold rows, as the file metadata of a read spells them."""
+    found = spark.read.schema(schema).parquet(root).select(F.col("_metadata.file_path").alias("path")).distinct()
+    return [row["path"] for row in found.collect()]
+
+
+def read_files(spark: SparkSession, root: str, files: list[str], schema: StructType) -> DataFrame:
+    """The given data files of the partitioned table at ``root``, with its partition columns."""
+    return spark.read.schema(schema).option("basePath", root).parquet(*files) if files else spark.createDataFrame([], schema)
+
+
+def combine_small(spark: SparkSession, root: str, files: list[str], schema: StructType, by: str, target_bytes: int) -> tuple[list[str], list[str]]:
+    """Combine the files of a partitioned table that fit together into ``target_bytes``; others stay as they are.
+
+    ``files`` are the table's present data files and ``by`` its partition column.  New files are
+    written beside the old ones.  Returns the files that now make up the table and those that
+    are no longer part of it; these are left to the caller, since readers may still use them.
+    Only the files' names and sizes pass through the driver, as they do for every read.
+    """
+    live, replaced = list(files), []
+    while True:
+        sizes: dict = {}
+        for row in file_sizes(read_files(spark, root, live, schema), [by]).collect():
+            sizes.setdefault(row[by], {})[row["file_path"]] = row["file_size"]
+        groups = [group for of_one in sizes.values() for group in fitting_groups(of_one, target_bytes)]
+        if not groups:
+            return live, replaced
+        small = [path for group in groups for path in group]
+        place = spark.createDataFrame([(path, n) for n, group in enumerate(groups) for path in group], "_path string, _group int")
+        rows = read_files(spark, root, small, schema).select("*", F.col("_metadata.file_path").alias("_path")).join(F.broadcast(place), "_path")
+        known = set(data_files(spark, root, schema))
+        rows.repartitionById(len(groups), F.col("_group")).drop("_path", "_group").write.mode("append").partitionBy(by).parquet(root)
+        written = [path for path in data_files(spark, root, schema) if path not in known]
+        live = [path for path in live if path not in set(small)] + written
+        replaced += small
+        # Combined files can come out smaller than their parts, so what fits together is looked up again.
 
 
 def file_column_stats(df: DataFrame, data_cols) -> DataFrame:

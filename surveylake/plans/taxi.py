@@ -3,7 +3,7 @@ schema evolution with versions, and outlier trimming."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -16,6 +16,7 @@ PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 QUARTER_START, QUARTER_END = "2023-01-01 00:00:00", "2023-04-01 00:00:00"  # the quarter the trip files hold
 WEEK_START, WEEK_END = "2023-02-01 00:00:00", "2023-02-08 00:00:00"
 HOURLY_FROM = "2023-02-15"  # days from this date on are rewritten in the hourly layout
+APPENDED_FROM = "2023-03-01"  # days from this date on arrive as small files
 TARGET_FILE_BYTES = 50 * 1024 * 1024
 SMALL_FILE_WRITERS = 8  # writers that each leave one small file per day in the uncompacted table
 
@@ -96,17 +97,48 @@ def repartition_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return L.read_both_layouts(spark, table, root + "/hourly", schema)
 
 
+def _day_schema(schema: StructType) -> StructType:
+    return L.with_schema(schema, [StructField("day", DateType())])
+
+
 def compact_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rewrite a table of many small files toward 50 MiB files per day partition."""
-    schema, table, root = _trip_table(spark, sf_dir, "compact_files", small_files=True)
-    daily = read_trip_table(spark, table, schema)
-    out = root + "/compacted"
-    L.compact(daily, out, "day", TARGET_FILE_BYTES)
-    return read_trip_table(spark, out, schema).select(*schema.fieldNames())
+    """Combine a trip table's many small files toward 50 MiB files per day; files that are large enough stay."""
+    schema, table, _ = _trip_table(spark, sf_dir, "compact_files", small_files=True)
+    files = L.data_files(spark, table, _day_schema(schema))
+    live, _ = L.combine_small(spark, table, files, _day_schema(schema), "day", TARGET_FILE_BYTES)
+    return L.read_files(spark, table, live, _day_schema(schema)).select(*schema.fieldNames())
+
 
+def append_in_turn(trips: DataFrame, root: str, batches: int = 2) -> None:
+    """Append trips to the day-partitioned table at ``root`` as they would arrive: a part of every day at a time."""
+    turn = F.pmod(F.row_number().over(Window.partitionBy("day").orderBy(PICKUP)), F.lit(batches))
+    numbered = trips.withColumn("_batch", turn)
+    for batch in range(batches):
+        L.write_partitioned(numbered.where(F.col("_batch") == batch).drop("_batch"), root, ["day"], mode="append")
 
-def file_count(spark: SparkSession, path: str, schema: StructType) -> int:
-    return L.file_sizes(read_trip_table(spark, path, schema)).count()
+
+def compact_appended(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append a month of trips as small files to a table of well-sized ones, and compact twice.
+
+    Returns for each run and day its rows and data files, and how many files the run replaced.
+    """
+    trips = _trips(spark, sf_dir)
+    schema, root = _day_schema(trips.schema), new_run_dir(spark, "compact_appended") + "/trips"
+    good = classify_trips(trips).where(F.col("_target") == "table").drop("_target", "reason")
+    L.write_partitioned(good.where(F.col("day") < F.lit(APPENDED_FROM).cast("date")), root, ["day"])
+    _, small = L.combine_small(spark, root, L.data_files(spark, root, schema), schema, "day", TARGET_FILE_BYTES)
+    append_in_turn(good.where(F.col("day") >= F.lit(APPENDED_FROM).cast("date")), root)
+    live = [path for path in L.data_files(spark, root, schema) if path not in set(small)]
+    runs = []
+    for run in (1, 2):
+        before = L.file_sizes(L.read_files(spark, root, live, schema), ["day"]).select("day", "file_path").collect()
+        live, replaced = L.combine_small(spark, root, live, schema, "day", TARGET_FILE_BYTES)
+        gone = set(replaced)
+        files = spark.createDataFrame([(row["day"], row["file_path"] in gone) for row in before], "day date, gone boolean")
+        files = files.groupBy("day").agg(F.count(F.lit(1)).alias("files_before"), F.count_if("gone").alias("rewritten"))
+        days = L.partition_summary(L.read_files(spark, root, live, schema), "day").join(files, "day")
+        runs.append(days.select(F.lit(run).alias("run"), "day", "rows", "files_before", F.col("files").alias("files_after"), "rewritten"))
+    return runs[0].union(runs[1])
 
 
 def file_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

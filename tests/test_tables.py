@@ -23,17 +23,43 @@ def test_time_range_read_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(day" in plan and "2023-02-01" in plan
 
 
-def test_compaction_keeps_rows_and_reduces_files(spark, trips, tmp_path):
-    root = str(tmp_path / "t")
-    table, _ = taxi.load_validated(spark, trips, root, small_files=True)
-    before = taxi.read_trip_table(spark, table, trips.schema)
-    L.compact(before, str(tmp_path / "c"), "day", 50 * 1024 * 1024)
-    after = taxi.read_trip_table(spark, str(tmp_path / "c"), trips.schema)
-    n_before = L.file_sizes(before).count()
-    sizes = L.file_sizes(after).collect()
-    assert len(sizes) < n_before
-    assert all(r["rows"] > 0 for r in sizes)
+def test_compaction_keeps_rows_and_leaves_large_files(spark, trips, tmp_path):
+    table, _ = taxi.load_validated(spark, trips, str(tmp_path / "t"), small_files=True)
+    schema = taxi._day_schema(trips.schema)
+    files = L.data_files(spark, table, schema)
+    before = L.read_files(spark, table, files, schema)
+    sizes = {r["file_path"]: r["file_size"] for r in L.file_sizes(before).collect()}
+    assert set(sizes) == set(files)
+    target = sorted(sizes.values())[len(sizes) * 3 // 4] * 2
+    live, replaced = L.combine_small(spark, table, files, schema, "day", target)
+    after = L.read_files(spark, table, live, schema)
     assert multiset(after) == multiset(before)
+    assert len(live) < len(files) and set(files) - set(live) == set(replaced) & set(files)
+    assert all(r["rows"] > 0 for r in L.file_sizes(after).collect())
+    again, nothing = L.combine_small(spark, table, live, schema, "day", target)
+    assert again == live and nothing == []
+
+
+def test_files_are_grouped_so_that_no_two_groups_fit_together():
+    sizes = {"a": 60, "b": 50, "c": 40, "d": 30, "e": 20, "f": 120}
+    groups = L.fitting_groups(sizes, 100)
+    assert sorted(map(sorted, groups)) == [["a", "c"], ["b", "d", "e"]]
+    assert L.fitting_groups({"a": 60, "b": 50}, 100) == [] == L.fitting_groups({}, 100)
+
+
+def test_compacting_appended_trips_twice(spark, sf001, trips):
+    rows = taxi.compact_appended(spark, sf001).collect()
+    first, second = ({r["day"]: r for r in rows if r["run"] == run} for run in (1, 2))
+    good = taxi.classify_trips(trips).where("_target = 'table'").groupBy("day").count()
+    expected = {r["day"]: r["count"] for r in good.collect()}
+    for run in (first, second):
+        assert {day: r["rows"] for day, r in run.items()} == expected
+    for day, r in first.items():
+        if str(day) < taxi.APPENDED_FROM:
+            assert r["rewritten"] == 0 and r["files_before"] == r["files_after"]
+        else:
+            assert r["files_before"] >= min(2, r["rows"]) and (r["files_after"] < r["files_before"] or r["rows"] == 1)
+    assert all(r["rewritten"] == 0 for r in second.values())
 
 
 def test_file_and_partition_stats_add_up(spark, sf001, trips):
