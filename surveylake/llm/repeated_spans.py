@@ -11,8 +11,9 @@ ways (deep-shallow sorting): multikey quicksort splits them by eight bytes at a
 to a shallow depth, and the groups that still agree go into blind tries, which branch where
 a suffix first differs from the group's first one.
 
-An anchor of more than ``SORTED_TOGETHER`` places, as in a notice that every other document
-carries, is not sorted in one task: its strings are compared by digest in a plain aggregation.
+An anchor of more than ``SORTED_TOGETHER`` strings, as in a notice that every other document
+carries, is sorted in blocks of about that many.  Strings that are the earliest of their block
+are then compared by digest between blocks, of which each holds a string at most once.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from surveylake.llm.tables import stored
 SPAN = 100
 GRAM = 32
 SHALLOW = 16
-SORTED_TOGETHER = 2_000
+SORTED_TOGETHER = 100_000
+STRINGS_OF_CONTEXT = 50_000
 SUFFIXES_AT_ONCE = 60_000
 STRINGS_AT_ONCE = 1 << 18
 TEXTS_AT_ONCE = 500
@@ -59,6 +61,21 @@ def anchors(data: np.ndarray, span: int = SPAN, gram: int = GRAM) -> tuple[np.nd
     return hashes[new], place[new], first, np.append(first[1:], strings) - 1
 
 
+def shared_anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The anchors of a text, with neighbours of the same hash as one, of place -1.
+
+    In repetitive text, such as a line of dashes, nearly every string has an anchor of its own;
+    together they need no more room than the text.
+    """
+    hashes, place, first, last = anchors(data)
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    begin = first[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(first) else first
+    part = (first - begin) // STRINGS_OF_CONTEXT
+    at = np.flatnonzero(new | (np.append(0, part[:-1])[: len(part)] != part))
+    many = np.diff(np.append(at, len(hashes))) > 1
+    return hashes[at], np.where(many, -1, place[at]), first[at], last[np.append(at[1:], len(hashes)) - 1] if len(at) else last
+
+
 def _anchors_of_part(data: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, ...]:
     hashes, have = data.astype(np.uint64) + np.uint64(1), 1
     single = hashes
@@ -119,8 +136,10 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, span
 
 
 def _find_anchors(texts: pd.Series) -> pd.DataFrame:
-    found = [anchors(_text_bytes(text)) for text in texts]
-    return pd.DataFrame({"hash": [x[0] for x in found], "first": [x[2] for x in found]})
+    found = [shared_anchors(_text_bytes(text)) for text in texts]
+    return pd.DataFrame({
+        "hash": [x[0] for x in found], "first": [x[2] for x in found], "strings": [x[3] - x[2] + 1 for x in found], "again": [x[1] < 0 for x in found],
+    })
 
 
 def _cut_contexts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -135,15 +154,22 @@ def _contexts(texts: pd.Series, wanted: pd.Series) -> pd.DataFrame:
     cut = []
     for text, firsts in zip(texts, wanted):
         data = _text_bytes(text)
-        found = anchors(data)
+        found = shared_anchors(data)
         hashes, place, first, last = (values[np.isin(found[2], firsts)] for values in found)
         data = data.tobytes()
         cut.append((hashes, place.astype(np.int32), first.astype(np.int32), [data[a : b + SPAN] for a, b in zip(first, last)]))
     return pd.DataFrame(cut, columns=["hash", "place", "first", "context"])
 
 
+def _anchor_places(context: bytes) -> np.ndarray:
+    """How far from its start each string of a context has its anchor."""
+    _, place, first = _anchors_of_part(np.frombuffer(context, np.uint8), SPAN, GRAM)
+    starts = np.arange(len(context) - SPAN + 1)
+    return place[np.searchsorted(first, starts, "right") - 1] - starts
+
+
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
-    """Strings that stand earlier, as runs of their starts."""
+    """Strings that stand earlier, as runs of their starts; of parted anchors also the other strings, with their text."""
     data = np.frombuffer(b"".join(rows["context"]), np.uint8)
     length = rows["context"].str.len().to_numpy()
     count = length - SPAN + 1
@@ -153,8 +179,10 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     first, place = rows["first"].to_numpy(), rows["place"].to_numpy()
     _, anchor = np.unique(rows["hash"].to_numpy(), return_inverse=True)
     # Equal strings have their anchor at the same distance.
-    group = anchor[row] * SPAN + (place - first)[row] - step
-    same = equal_suffixes(data, starts, group)
+    distance = (place - first)[row] - step
+    for many in np.flatnonzero(place < 0):
+        distance[row == many] = _anchor_places(rows["context"].iloc[many])
+    same = equal_suffixes(data, starts, anchor[row] * SPAN + distance)
     order = np.lexsort((first[row] + step, rows["text_hash"].to_numpy()[row], rows["doc_id"].to_numpy()[row], same))
     leads = np.append(True, same[order[1:]] != same[order[:-1]])
     earliest = np.empty(len(order), np.int64)
@@ -163,12 +191,18 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     later = np.zeros(len(order), bool)
     for values in (first[row] + step, rows["text_hash"].to_numpy()[row], rows["doc_id"].to_numpy()[row]):
         later |= values != values[earliest]
-    begins = np.flatnonzero(later & ~(np.append(False, later[:-1]) & np.append(False, row[1:] == row[:-1])))
-    ends = np.flatnonzero(later & ~(np.append(later[1:], False) & np.append(row[1:] == row[:-1], False)))
-    return pd.DataFrame({
-        "doc_id": rows["doc_id"].to_numpy()[row[begins]], "text_hash": rows["text_hash"].to_numpy()[row[begins]],
-        "start": first[row[begins]] + step[begins], "stop": first[row[ends]] + step[ends] + SPAN,
-    })
+
+    def runs(strings: np.ndarray, with_text: bool) -> pd.DataFrame:
+        next_in_row = np.append(row[1:] == row[:-1], False)
+        begins = np.flatnonzero(strings & ~(np.append(False, strings[:-1]) & np.append(False, next_in_row[:-1])))
+        ends = np.flatnonzero(strings & ~(np.append(strings[1:], False) & next_in_row))
+        return pd.DataFrame({
+            "doc_id": rows["doc_id"].to_numpy()[row[begins]], "text_hash": rows["text_hash"].to_numpy()[row[begins]],
+            "start": first[row[begins]] + step[begins], "stop": first[row[ends]] + step[ends] + SPAN,
+            "text": [data[a : b + SPAN].tobytes() for a, b in zip(starts[begins], starts[ends])] if with_text else None,
+        })
+
+    return pd.concat([runs(later, False), runs(~later & rows["parted"].to_numpy(bool)[row], True)], ignore_index=True)
 
 
 def _sort_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,7 +213,7 @@ def _sort_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         size += int(batch["context"].str.len().sum()) - (SPAN - 1) * len(batch)
         if size >= SUFFIXES_AT_ONCE:
             rows = pd.concat(rest, ignore_index=True)
-            last = rows["hash"] == rows["hash"].iloc[-1]
+            last = (rows["hash"] == rows["hash"].iloc[-1]) & (rows["block"] == rows["block"].iloc[-1])
             if not last.all():
                 yield _repeats(rows[~last].reset_index(drop=True))
                 rows = rows[last]
@@ -217,34 +251,40 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     document and get the same result.
     """
     order = F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id")
-    keyed = documents.select(order, F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("text_hash"))
+    # A second hash keeps different texts apart that share the first one by chance.
+    keyed = documents.select(
+        order, F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("text_hash"), F.xxhash64(F.lit("text"), "text").alias("check")
+    )
     key = ["doc_id", "text_hash"]
 
     # Of equal texts only the first can hold anything new.
-    first = keyed.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id <> last_id")
-    copies = stored(keyed.select(*key).join(first, "text_hash").where("doc_id <> first_id").select(*key).distinct(), "copied_texts")
+    first = keyed.groupBy("text_hash", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id <> last_id")
+    copies = stored(keyed.select(*key, "check").join(first, ["text_hash", "check"]).where("doc_id <> first_id").select(*key).distinct(), "copied_texts")
     originals = keyed.join(_small(copies), key, "left_anti")
-    find = F.pandas_udf(_find_anchors, "hash array<bigint>, first array<int>")
-    found = stored(originals.select("doc_id", find("text").alias("a")).select("doc_id", F.arrays_zip("a.hash", "a.first").alias("a")), "anchors")
-    filed = found.select("doc_id", F.explode("a").alias("a")).select("doc_id", F.col("a.hash").alias("hash"), F.col("a.first").alias("first"))
-    shared = stored(filed.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1"), "shared_anchors")
+    find = F.pandas_udf(_find_anchors, "hash array<bigint>, first array<int>, strings array<int>, again array<boolean>")
+    found = stored(originals.select("doc_id", find("text").alias("a")).select("doc_id", F.arrays_zip("a.hash", "a.first", "a.strings", "a.again").alias("a")), "anchors")
+    filed = found.select("doc_id", F.inline("a"))
+    shared = stored(
+        filed.groupBy("hash").agg(F.count("*").alias("places"), F.sum("strings").alias("strings"), F.max("again").alias("again")).where("places > 1 OR again"),
+        "shared_anchors",
+    )
     wanted = filed.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_set("first").alias("wanted"))
     cut = F.pandas_udf(_cut_contexts, "hash array<bigint>, place array<int>, first array<int>, context array<binary>")
-    crowded = _small(shared.where(F.col("places") > SORTED_TOGETHER).select("hash", F.lit(True).alias("crowded")))
-    contexts = stored(
+    crowded = _small(shared.where(F.col("strings") > SORTED_TOGETHER).select("hash", F.ceil(F.col("strings") / SORTED_TOGETHER).alias("blocks")))
+    contexts = (
         originals.join(wanted, "doc_id")
         .select(*key, cut("text", "wanted").alias("c"))
         .select(*key, F.inline(F.arrays_zip("c.hash", "c.place", "c.first", "c.context")))
-        .join(crowded, "hash", "left"),
-        "shared_contexts",
+        .join(crowded, "hash", "left")
+        .withColumns({"parted": F.col("blocks").isNotNull(), "block": F.coalesce(F.pmod(F.xxhash64(*key, "first"), F.col("blocks")), F.lit(0))})
     )
-    sorted_repeats = (
-        contexts.where("crowded IS NULL")
-        .repartition("hash").sortWithinPartitions("hash")
-        .select(*key, "hash", "place", "first", "context")
-        .mapInPandas(_sort_anchors, "doc_id bigint, text_hash bigint, start int, stop int")
+    compared = stored(
+        contexts.repartition("hash", "block").sortWithinPartitions("hash", "block")
+        .select(*key, "hash", "block", "parted", "place", "first", "context")
+        .mapInPandas(_sort_anchors, "doc_id bigint, text_hash bigint, start int, stop int, text binary"),
+        "compared_strings",
     )
-    repeats = sorted_repeats.union(_repeats_by_digest(contexts.where("crowded")))
+    repeats = compared.where("text IS NULL").drop("text").union(_repeats_between_blocks(compared.where("text IS NOT NULL")))
     spans = repeats.groupBy(*key).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     known = stored(copies.withColumn("copy", F.lit(True)).join(spans, key, "full"), "repeats")
     touched = _small(known.select(*key))
@@ -264,13 +304,13 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_DOCUMENTS else table
 
 
-def _repeats_by_digest(contexts: DataFrame) -> DataFrame:
-    """The same for anchors of many places: strings are exploded and the first of each digest stays."""
-    strings = contexts.select(
-        "doc_id", "text_hash", F.col("first"), F.posexplode(F.transform(
-            F.sequence(F.lit(1), F.octet_length("context") - SPAN + 1), lambda at: F.unhex(F.md5(F.substring(F.col("context"), at, F.lit(SPAN))))
+def _repeats_between_blocks(runs: DataFrame) -> DataFrame:
+    """Strings that an earlier place in another block holds too; within a block all strings differ."""
+    strings = runs.select(
+        "doc_id", "text_hash", F.col("start").alias("first"), F.posexplode(F.transform(
+            F.sequence(F.lit(1), F.octet_length("text") - SPAN + 1), lambda at: F.unhex(F.md5(F.substring(F.col("text"), at, F.lit(SPAN))))
         )).alias("step", "digest"),
     ).select("digest", "doc_id", "text_hash", (F.col("first") + F.col("step")).alias("start"))
     place = F.struct("doc_id", "text_hash", "start")
-    first = strings.groupBy("digest").agg(F.min(place).alias("earliest"))
+    first = strings.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest <> latest")
     return strings.join(first, "digest").where(place != F.col("earliest")).select("doc_id", "text_hash", "start", (F.col("start") + SPAN).alias("stop"))

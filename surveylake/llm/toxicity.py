@@ -14,7 +14,6 @@ their scores are averaged.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveylake.llm.tables import stored
+
 MEMBERS = 3
 TOXIC_TEXTS = 4_000
 UNLABELLED_TEXTS = 12_000
@@ -29,6 +30,10 @@ FEATURES = 3_000
 PREFIXES = (4, 5)
 STEPS = 300
 CACHED_WORDS = 500_000
+# Features of fewer texts in the sample are not looked at.
+LEAST_TEXTS = 5
+# Pull towards zero, shared among the toxic texts: the fewer there are, the less each feature counts.
+DECAY = 0.02
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -64,34 +69,37 @@ def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, st
     return weights
 
 
-def _fit_member(rows: pd.DataFrame) -> pd.DataFrame:
-    features = [text_features(text) for text in rows["text"]]
+def _chosen_features(samples: DataFrame) -> list[str]:
+    """The features whose share differs most between toxic and unlabelled texts, against the spread by chance."""
+    sizes = samples.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("others")).first()
+    counts = samples.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("others")
+    ).where(F.col("toxic") + F.col("others") >= LEAST_TEXTS)
+    shares = F.col("toxic") / max(sizes["toxic"], 1), F.col("others") / max(sizes["others"], 1)
+    chance = F.sqrt((shares[0] + shares[1]) / 2 + 1 / max(min(sizes), 1))
+    return [row["feature"] for row in counts.orderBy(F.desc(F.abs(shares[0] - shares[1]) / chance), "feature").limit(FEATURES).collect()]
+
+
+def _fit_member(rows: pd.DataFrame, features: int, prior: float, decay: float) -> np.ndarray:
     toxic = rows["toxic"].to_numpy(bool)
-    prior = float(rows["prior"].iloc[0])
     if not toxic.any() or toxic.all():
-        return pd.DataFrame({"feature": [""], "weight": [np.log(prior / (1 - prior))]})
-    counts = [Counter(f for x, t in zip(features, toxic) if t == side for f in x) for side in (True, False)]
-    # Signed root of the chi-square that a feature has between the two samples.
-    sizes = toxic.sum(), (~toxic).sum()
-    names = sorted(f for f in counts[0].keys() | counts[1].keys() if counts[0][f] + counts[1][f] >= 5)
-    share = np.array([[c[f] / n for f in names] for c, n in zip(counts, sizes)])
-    apart = np.abs(share[0] - share[1]) / np.sqrt(share.sum(axis=0) / 2 + 1 / min(sizes))
-    chosen = [names[i] for i in np.argsort(-apart, kind="stable")[:FEATURES]]
-    place = {f: i for i, f in enumerate(chosen)}
-    table = np.zeros((len(features), len(chosen)), np.float32)
-    for row, found in enumerate(features):
-        table[row, [place[f] for f in found if f in place]] = 1
-    weights = fit_non_negative(table[toxic], table[~toxic], prior)
-    return pd.DataFrame({"feature": [*chosen, ""], "weight": weights.astype(float)})
-
-
-def fit(documents: DataFrame, labels: DataFrame) -> list[dict[str, float]]:
+        return np.append(np.zeros(features), np.log(prior / (1 - prior)))
+    table = np.zeros((len(rows), features), np.float32)
+    for row, places in enumerate(rows["places"]):
+        table[row, places] = 1
+    return fit_non_negative(table[toxic], table[~toxic], prior, decay=decay / toxic.sum())
+
+
+def fit(documents: DataFrame, labels: DataFrame, decay: float = DECAY) -> list[dict[str, float]]:
     """Classifiers from the texts that ``labels`` calls toxic and a sample of all ``documents``.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``.
-    Together the members see about ``TOXIC_TEXTS`` and ``UNLABELLED_TEXTS`` texts at most,
-    chosen by a hash of the id.  Labels other than toxic serve for the class prior only.
-    Without a toxic text every score is the prior.
+    About ``TOXIC_TEXTS`` and ``UNLABELLED_TEXTS`` texts at most are looked at, chosen by a
+    hash of the id.  Every member learns from all these toxic texts and from a part of the
+    unlabelled ones of its own.  A member sees which of ``FEATURES`` features a text has,
+    so long texts need no more room than short ones.  Labels other than toxic serve for the
+    class prior only; a document with several labels is toxic if one says so.  Rows that
+    repeat an id count as often as they stand.  Without a toxic text every score is the prior.
     """
     documents = documents.select("doc_id", "text")
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -102,18 +110,25 @@ def fit(documents: DataFrame, labels: DataFrame) -> list[dict[str, float]]:
     def drawn(frame: DataFrame, most: int, of: int) -> DataFrame:
         return frame.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * most / max(of, 1))
 
-    toxic = drawn(labels.where("toxic = 1"), TOXIC_TEXTS, known["toxic"] or 0).join(documents, "doc_id").withColumn("toxic", F.lit(True))
-    sample = toxic.select("doc_id", "text", "toxic").union(drawn(documents, UNLABELLED_TEXTS, total).withColumn("toxic", F.lit(False)))
+    # As many ids as TOXIC_TEXTS says.
+    toxic = documents.join(F.broadcast(drawn(labels.where("toxic = 1"), TOXIC_TEXTS, known["toxic"] or 0).select("doc_id")), "doc_id")
+    sample = toxic.withColumn("toxic", F.lit(True)).union(drawn(documents, UNLABELLED_TEXTS, total).withColumn("toxic", F.lit(False)))
+    found = F.pandas_udf(lambda texts: texts.map(lambda text: sorted(text_features(text))), "array<string>")
+    samples = stored(sample.select("doc_id", "toxic", found("text").alias("features")), "toxicity_samples")
+    chosen = _chosen_features(samples)
+    place = {feature: i for i, feature in enumerate(chosen)}
+    places = F.pandas_udf(lambda features: features.map(lambda row: [place[f] for f in row if f in place]), "array<int>")
+    own = F.array(F.pmod(F.xxhash64("doc_id", F.lit("member")), F.lit(MEMBERS)))
     members = (
-        sample.select("text", "toxic", F.lit(prior).alias("prior"), F.pmod(F.xxhash64("doc_id", F.lit("member")), F.lit(MEMBERS)).alias("member"))
+        samples.select("toxic", places("features").alias("places"), F.explode(F.when(F.col("toxic"), F.sequence(F.lit(0), F.lit(MEMBERS - 1))).otherwise(own)).alias("member"))
         .groupBy("member")
-        .applyInPandas(lambda key, rows: _fit_member(rows).assign(member=key[0]), "feature string, weight double, member bigint")
+        .applyInPandas(
+            lambda key, rows: pd.DataFrame({"member": key[0], "weights": [_fit_member(rows, len(place), prior, decay)]}), "member bigint, weights array<double>"
+        )
     )
-    models: dict[int, dict[str, float]] = {}
-    # At most FEATURES + 1 rows per member.
-    for row in members.collect():
-        models.setdefault(row["member"], {})[row["feature"]] = row["weight"]
-    return [models[member] for member in sorted(models)] or [{"": float(np.log(prior / (1 - prior)))}]
+    names = [*chosen, ""]
+    # FEATURES + 1 numbers per member.
+    return [dict(zip(names, row["weights"])) for row in members.orderBy("member").collect()] or [{"": float(np.log(prior / (1 - prior)))}]
 
 
 def score(text: Column, models: list[dict[str, float]]) -> Column:

@@ -102,6 +102,17 @@ def test_repeated_spans_match_a_search_for_every_string(spark, documents, nothin
     assert repeated_spans.drop_repeated_spans(nothing).count() == 0
 
 
+def test_repetitive_text_needs_little_room():
+    for text in ("-" * 200_000, "ab" * 100_000):
+        rows = repeated_spans._contexts(repeated_spans.pd.Series([text]), repeated_spans.pd.Series([np.arange(len(text))]))
+        assert sum(map(len, rows["context"][0])) < 1.1 * len(text)
+        alone = repeated_spans.pd.DataFrame({
+            "doc_id": 1, "text_hash": 2, "parted": False, **{c: rows[c][0] for c in ("hash", "place", "first", "context")}
+        })
+        found = repeated_spans._repeats(alone)
+        assert (found["start"].min(), found["stop"].max()) == (len(set(text)), len(text))
+
+
 def test_anchors_do_not_depend_on_how_a_text_is_parted(monkeypatch):
     for text in (prose("long", 400), "a" * 700, "ab" * 50, "short"):
         data = np.frombuffer(text.encode(), np.uint8)
