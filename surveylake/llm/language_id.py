@@ -21,6 +21,7 @@ GRAM = 3
 TEXTS_PER_LANGUAGE = 2_000
 CHARS_AT_ONCE = 500_000
 TEXTS_AT_ONCE = 256
+GRAMS_AT_ONCE = 8_192
 UNKNOWN = "und"
 
 
@@ -67,9 +68,16 @@ class TextVectors:
         if not keys:
             return np.zeros((len(texts), self.dimensions), np.float32)
         at, grams = pd.factorize(np.concatenate(keys))
-        counts = np.bincount(np.concatenate(owners) * len(grams) + at, minlength=len(texts) * len(grams))
+        owners, sums = np.concatenate(owners), np.zeros((len(texts), self.dimensions), np.float32)
         places = np.stack([grams >> 21 * (self.gram - 1 - place) & 0x1FFFFF for place in range(self.gram)], axis=1)
-        return counts.reshape(len(texts), -1).astype(np.float32) @ self._bound(places)
+        # A text in a script of many letters has nearly as many n-grams as letters, each with a vector.
+        order = np.argsort(at, kind="stable")
+        bounds = np.searchsorted(at[order], np.arange(0, len(grams) + GRAMS_AT_ONCE, GRAMS_AT_ONCE))
+        for start, first, last in zip(range(0, len(grams), GRAMS_AT_ONCE), bounds, bounds[1:]):
+            bound, some = self._bound(places[start : start + GRAMS_AT_ONCE]), order[first:last]
+            counts = np.bincount(owners[some] * len(bound) + at[some] - start, minlength=len(texts) * len(bound))
+            sums += counts.reshape(len(texts), -1).astype(np.float32) @ bound
+        return sums
 
     def of(self, texts: list[str | None]) -> np.ndarray:
         """One vector per text, zero for texts without letters; long texts are summed piece by piece."""

@@ -261,6 +261,21 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert {r[0]["lang"] for r in table.select(language_id.identify(table.text, {})).collect()} == {"und"}
 
 
+def test_vectors_of_a_script_of_many_letters_need_little_memory():
+    import tracemalloc
+
+    # Made-up texts of random characters from the range that Chinese uses.
+    source = np.random.default_rng(0)
+    texts = ["".join(map(chr, source.integers(0x4E00, 0x9FA5, 2000))) for _ in range(256)]
+    vectors = language_id.TextVectors()
+    tracemalloc.start()
+    together = vectors.of(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1 << 30
+    assert np.allclose(together[7], vectors.of([texts[7]])[0])
+
+
 def test_toxicity_of_held_out_texts(spark, nothing):
     # "grolt" stands for an insult; all texts are made up.
     made = [(i, prose(i, 40) + (" grolt you" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
