@@ -324,3 +324,46 @@ def number_range_audit(records: DataFrame, rows: DataFrame, source: str) -> Data
     values = records.select(survey_year().alias("YEAR"), *[code_bigint(columns[field]).alias(field) for field in sorted(ranges)])
     found = values.groupBy("YEAR").agg(F.array(*counted).alias("fields")).select("YEAR", F.inline("fields"))
     return found.where("outside > 0").select(F.lit(source).alias("source"), "YEAR", "field", "checked", "outside", "lowest", "highest")
+
+
+def read_code(cell):
+    """A code as it is compared between dictionaries and cells: without surrounding spaces, integers without
+    leading zeros, and every missing-value code as ``null_str``."""
+    text = F.trim(cell)
+    return F.when(text.startswith("b"), F.lit(NULL_CODE)).otherwise(F.regexp_replace(text, "^([+-]?)0+([0-9]+)$", "$1$2"))
+
+
+def code_changes(rows: DataFrame) -> DataFrame:
+    """Categorical codes added, removed or relabelled since the dictionary of the year before.
+
+    If a year lists a code twice, the last line counts.  Labels that differ only in case or surrounding spaces
+    are the same.  The codes of both years meet in one aggregation, not in a join.
+    """
+    years = sorted(r[0] for r in rows.select("year").distinct().collect())
+    following = rows.sparkSession.createDataFrame(list(zip(years, years[1:])), "year int, following int")
+    listed = rows.where((F.col("heirarchy") == "VAL") & (F.col("category") == "C") & (F.trim("code") != ""))
+    codes = listed.groupBy("year", F.upper("field").alias("field"), read_code(F.col("code")).alias("code")).agg(
+        F.max_by("text", "line_no").alias("label")
+    )
+    now = codes.where(F.col("year") > years[0]) if years else codes
+    now = now.select("*", F.lit(True).alias("_now"))
+    before = codes.join(F.broadcast(following), "year").select(
+        F.col("following").alias("year"), "field", "code", "label", F.lit(False).alias("_now")
+    )
+    side = lambda now, value: F.max(F.when(F.col("_now") == now, value))
+    both = now.unionByName(before).groupBy("year", "field", "code").agg(
+        F.bool_or("_now").alias("_is"), F.bool_or(~F.col("_now")).alias("_was"),
+        side(False, F.col("label")).alias("label_before"), side(True, F.col("label")).alias("label_after"),
+    )
+    same = F.lower(F.trim("label_before")).eqNullSafe(F.lower(F.trim("label_after")))
+    change = F.when(~F.col("_was"), F.lit("added")).when(~F.col("_is"), F.lit("removed")).when(~same, F.lit("relabelled"))
+    return both.select("year", "field", "code", change.alias("change"), "label_before", "label_after").where("change IS NOT NULL")
+
+
+def holders(persons: DataFrame, fields) -> DataFrame:
+    """Persons per survey year, field and code, repeated rows counted once; blank cells hold ``null_str``."""
+    key = [survey_year().alias("year"), "SERIALNO", "SPORDER"]
+    cells = [F.coalesce(F.nullif(read_code(F.col(f)), F.lit("")), F.lit(NULL_CODE)).alias(f"code_{f}") for f in fields]
+    people = persons.select(*key, *cells).distinct()
+    entries = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"code_{f}").alias("code")) for f in fields]))
+    return people.select("year", entries).groupBy("year", "field", "code").agg(F.count(F.lit(1)).alias("persons"))

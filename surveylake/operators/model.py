@@ -18,7 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveylake.operators.stats import values_at_ranks
+
 KEY = ("YEAR", "SERIALNO", "SPORDER")
+PROBABILITY_STEP = 0.001  # range of probabilities that one task puts in order
 
 
 def key_uniform(seed: int, key=KEY) -> Column:
@@ -128,6 +131,31 @@ def opportunity_gap(scored: DataFrame, reference_group: int = 2, group: str = "g
     )
 
 
+def group_thresholds(scored: DataFrame, share: str, group: str = "grp") -> DataFrame:
+    """Per group the highest probability that at least ``share`` (a decimal number as text) of its true labels
+    reach or exceed.  Groups without a true label have no row."""
+    rank = {"threshold": f"rows - CAST(ceil(rows * CAST('{share}' AS DECIMAL(9, 8))) AS BIGINT)"}
+    return values_at_ranks(scored.where("label"), [group], "probability", PROBABILITY_STEP, rank).select(group, "threshold")
+
+
+def compare_thresholds(scored: DataFrame, thresholds: DataFrame, group: str = "grp") -> DataFrame:
+    """Recognised true labels and accuracy per group, at the common threshold of 0.5 and at the group's own.
+
+    Groups without a threshold of their own keep 0.5.  There is one threshold per group, so they are
+    sent to every task.
+    """
+    own = thresholds.select(F.col(group).alias("_group"), "threshold")
+    rows = scored.join(F.broadcast(own), F.col(group).eqNullSafe(F.col("_group")), "left")
+    rows = rows.withColumn("threshold", F.coalesce("threshold", F.lit(0.5)))
+    share = lambda condition: F.avg(condition.cast("double"))
+    before, after = F.col("probability") >= 0.5, F.col("probability") >= F.col("threshold")
+    return rows.groupBy(group, "threshold").agg(
+        F.count(F.lit(1)).alias("rows"),
+        share(F.when(F.col("label"), before)).alias("tpr_before"), share(F.when(F.col("label"), after)).alias("tpr_after"),
+        share(before == F.col("label")).alias("accuracy_before"), share(after == F.col("label")).alias("accuracy_after"),
+    ).select(group, "rows", "threshold", "tpr_before", "tpr_after", "accuracy_before", "accuracy_after")
+
+
 def balanced_folds(df: DataFrame, path: str, k: int = 5, seed: int = 0, key=KEY) -> DataFrame:
     """Assign each key to one of k folds so that fold sizes differ by at most one row.
 

@@ -70,29 +70,79 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, groups: list, value: str, width: float) -> DataFrame:
-    """Rows and exact median of ``value`` per group; NULL values are left out.
+def values_at_ranks(df: DataFrame, groups: list, value: str, width: float, ranks: dict) -> DataFrame:
+    """Exact values of ``value`` at chosen ranks per group, and the group's ``rows``; NULL values are left out.
 
-    Equal values are counted first.  The counts of bins of ``width`` then tell in which one or two bins the
-    middle ranks lie, and only the values of these are put in order, so that no task sorts a whole group.
+    ``ranks`` names each result column and gives its rank, counted from 0 at the smallest value, as an
+    expression over ``rows``.  Equal values are counted first.  The counts of bins of ``width`` then tell in
+    which bins the ranks lie, and only the values of these are put in order, so that no task sorts a whole group.
     """
     values = df.where(F.col(value).isNotNull()).withColumn("_bin", F.floor(F.col(value) / width))
     counted = values.groupBy(*groups, "_bin", F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-    same = lambda c: F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
     group = Window.partitionBy(*groups)
     bins = values.groupBy(*groups, "_bin").agg(F.count(F.lit(1)).alias("_in_bin")).select(
         "*", F.sum("_in_bin").over(group).alias("rows"),
         (F.sum("_in_bin").over(group.orderBy("_bin")) - F.col("_in_bin")).alias("_before"),
     )
-    # Ranks from 0; an odd number of rows has the same one twice.
-    lower, upper = F.expr("(rows - 1) DIV 2"), F.expr("rows DIV 2")
-    middle = bins.where((F.col("_before") <= upper) & (F.col("_before") + F.col("_in_bin") > lower))
-    joined = counted.alias("a").join(middle.alias("b"), reduce(lambda x, y: x & y, [same(c) for c in [*groups, "_bin"]]))
+    holds = [(F.col("_before") <= F.expr(r)) & (F.col("_before") + F.col("_in_bin") > F.expr(r)) for r in ranks.values()]
+    wanted = bins.where(reduce(lambda x, y: x | y, holds))
+    joined = counted.alias("a").join(wanted.alias("b"), _same([*groups, "_bin"]))
     joined = joined.select(*[F.col(f"a.{c}") for c in [*groups, "_bin", "_value", "_n"]], "rows", "_before")
     upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*groups, "_bin").orderBy("_value"))
-    ranked = joined.withColumn("_upto", upto)
-    at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_value")))
-    return ranked.groupBy(*groups, "rows").agg(((at(lower) + at(upper)) / 2).alias("median"))
+    at = lambda rank: F.min(F.when(F.col("_upto") > F.expr(rank), F.col("_value")))
+    return joined.withColumn("_upto", upto).groupBy(*groups, "rows").agg(*[at(r).alias(n) for n, r in ranks.items()])
+
+
+def _same(columns: list):
+    """Join condition: these columns of ``a`` and ``b`` are equal, NULL equalling NULL."""
+    return reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in columns])
+
+
+def exact_median(df: DataFrame, groups: list, value: str, width: float) -> DataFrame:
+    """Rows and exact median of ``value`` per group; NULL values are left out.  ``width`` as in ``values_at_ranks``."""
+    # An odd number of rows has the same middle rank twice.
+    middle = values_at_ranks(df, groups, value, width, {"_lower": "(rows - 1) DIV 2", "_upper": "rows DIV 2"})
+    return middle.select(*groups, "rows", ((F.col("_lower") + F.col("_upper")) / 2).alias("median"))
+
+
+def running_total(df: DataFrame, groups: list, block: str, order: str, amount: str, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``amount`` over the group's rows up to this one in ``order``.
+
+    ``block`` is a coarser column that rises with ``order``, such as the month of a time.  Totals run inside
+    each block and are shifted by the sum of the blocks before, so that no task holds a whole group.  The
+    values of ``order`` must be distinct within a group.
+    """
+    inside = df.withColumn(name, F.sum(amount).over(Window.partitionBy(*groups, block).orderBy(order)))
+    blocks = df.groupBy(*groups, block).agg(F.sum(amount).alias("_in_block"))
+    earlier = F.sum("_in_block").over(Window.partitionBy(*groups).orderBy(block)) - F.col("_in_block")
+    joined = inside.alias("a").join(blocks.withColumn("_earlier", earlier).alias("b"), _same([*groups, block]))
+    return joined.select(*[F.col(f"a.{c}") for c in df.columns], (F.col(f"a.{name}") + F.col("_earlier")).alias(name))
+
+
+def gini(df: DataFrame, groups: list, value: str, weight: str, width: int) -> DataFrame:
+    """Weighted Gini coefficient per group: ``persons`` (rows), ``weight``, ``mean`` and ``gini``.
+
+    Integer values and weights; rows without a value or with a weight that is not above 0 are left out.  The
+    coefficient is NULL where the mean is not above 0.  Rows with equal values are added up first, and all sums
+    are exact.  With C the weight up to and including a value, the absolute differences of all pairs add up to
+    twice the sum of w * x * (2C - w - W), so that no pairs are formed.  ``width`` is the range of values that
+    one task puts in order.
+    """
+    exact = lambda c: c.cast("decimal(20,0)")
+    rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
+    values = rows.groupBy(*groups, F.col(value).alias("_x")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col(weight).cast("bigint")).alias("_w")
+    ).withColumn("_block", F.floor(F.col("_x") / width))
+    amount = exact(F.col("_x")) * exact(F.col("_w"))
+    sums = running_total(values, groups, "_block", "_x", "_w", "_upto").groupBy(*groups).agg(
+        F.sum("_n").alias("persons"), F.sum("_w").alias("weight"), F.sum(amount).alias("_sum"),
+        F.sum(amount * exact(2 * F.col("_upto") - F.col("_w"))).alias("_ranked"),
+    )
+    product = exact(F.col("weight")) * F.col("_sum")
+    return sums.select(
+        *groups, "persons", "weight", (F.col("_sum").cast("double") / F.col("weight")).alias("mean"),
+        F.when(F.col("_sum") > 0, (F.col("_ranked") - product).cast("double") / product.cast("double")).alias("gini"),
+    )
 
 
 def column_profile(df: DataFrame) -> DataFrame:

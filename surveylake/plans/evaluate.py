@@ -53,6 +53,18 @@ def group_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return M.group_metrics(fit_predict(spark, sf_dir))
 
 
+RECOGNISED = "0.8"  # share of a group's true labels that its own threshold must recognise
+
+
+def fair_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A decision threshold per race group that recognises true labels equally often, and its cost in accuracy."""
+    task = materialize(spark, _income(spark, sf_dir).withColumn("split", M.split_column(SEED, TEST_SIZE)), "fair_thresholds")
+    scored = M.fit_and_score(task.where(F.col("split") == "train"), task, FEATURES)
+    scored = materialize(spark, scored.select("split", "label", "grp", "probability"), "fair_thresholds")
+    train, test = (scored.where(F.col("split") == part) for part in ("train", "test"))
+    return M.compare_thresholds(test, M.group_thresholds(train, RECOGNISED))
+
+
 def shift_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on one state, report accuracy in every other state."""
     task = materialize(spark, _income(spark, sf_dir, carry=("ST",)), "shift_by_region")

@@ -1,10 +1,10 @@
 """Stage jobs: raw person rows into a string table partitioned by survey year and state.
 
 The raw rows carry their file path (``source_file``) and load time; the
-survey year is the path's first four characters.  Writes are partitioned by
-(YEAR, ST); replacing a table or appending a slice uses dynamic partition
-overwrite, so a rerun or a restart after a stop rewrites the same partitions
-instead of duplicating rows.
+survey year is the path's first four characters.  Tables are partitioned by
+(YEAR, ST).  A load replaces the whole stage table; adding missing slices
+uses dynamic partition overwrite, so a restart after a stop rewrites the same
+partitions instead of duplicating rows.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from surveylake.functions.codes import survey_year
 from surveylake.plans import sql as Q
-from surveylake.session import new_run_dir, read_table
-from surveylake.sources.survey_files import typed_columns
-from surveylake.sources.files import read_parquet
+from surveylake.session import new_run_dir, read_table, work_table
+from surveylake.sources.files import read_parquet, replace_table
+from surveylake.sources.survey_files import read_survey_files, typed_columns
 from surveylake.spec import FILE_COLUMNS, SPEC_COLUMNS
 
 STAGE_PARTITIONS = ("YEAR", "ST")
 ROW_ID = ("ST", "SERIALNO", "SPORDER")
-LOADED_BEFORE = "2023-01-01 00:00:00"  # files loaded before this instant are already staged
+LOADED_BEFORE = "2023-01-01 00:00:00+00:00"  # files loaded before this instant are already staged
 SLICE_YEARS = (2018, 2021)
 SLICE_STATES = ("06", "33", "13")
 
@@ -42,14 +42,15 @@ def stage_rows(raw: DataFrame, columns=None) -> DataFrame:
     cols = columns if columns is not None else [c for c in raw.columns if c != "YEAR"]
     present = set(raw.columns)
     picked = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in cols]
-    return raw.select(survey_year().alias("YEAR"), *picked)
+    year = F.col("YEAR") if "YEAR" in present else survey_year().alias("YEAR")
+    return raw.select(year, *picked)
 
 
-def write_stage(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_stage(df: DataFrame, path: str) -> None:
     """Write a stage table partitioned by (YEAR, ST), replacing only the partitions present in ``df``."""
     (
         df.hint("rebalance", *STAGE_PARTITIONS)
-        .write.mode(mode)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*STAGE_PARTITIONS)
         .parquet(path)
@@ -67,23 +68,26 @@ def fields_map(names) -> "F.Column":
     return F.create_map(*pairs)
 
 
+def load_stage(raw: DataFrame, table: str, columns=None) -> DataFrame:
+    """Replace the stage table ``table`` by the rows of ``raw``; slices that it held before are gone."""
+    path = new_run_dir(raw.sparkSession, "stage") + "/persons"
+    return replace_table(stage_rows(raw, columns), table, path, STAGE_PARTITIONS)
+
+
+def periods(stage: DataFrame) -> DataFrame:
+    """Staged rows as key and a map of all other survey columns."""
+    others = [c for c in survey_columns(stage) if c not in ROW_ID]
+    return stage.select("YEAR", *ROW_ID, fields_map(others).alias("fields"))
+
+
 def ingest_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage every raw person row tagged with its survey year; a second run leaves the same table."""
-    raw = _persons(spark, sf_dir)
-    path = new_run_dir(spark, "ingest_periods") + "/persons"
-    staged = stage_rows(raw)
-    write_stage(staged, path)
-    table = read_stage(spark, path, staged)
-    others = [c for c in survey_columns(raw) if c not in ROW_ID]
-    return table.select("YEAR", "ST", "SERIALNO", "SPORDER", fields_map(others).alias("fields"))
+    """Stage every raw person row tagged with its survey year; a rerun replaces the table."""
+    return periods(load_stage(_persons(spark, sf_dir), work_table(spark, "stage_persons")))
 
 
 def ingest_projected(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage only the 49 spec columns, picked by name."""
-    staged = stage_rows(_persons(spark, sf_dir), list(SPEC_COLUMNS))
-    path = new_run_dir(spark, "ingest_projected") + "/persons"
-    write_stage(staged, path)
-    return read_stage(spark, path, staged).select("YEAR", *SPEC_COLUMNS)
+    """Stage only the 49 spec columns, picked by name; a rerun replaces the table."""
+    return load_stage(_persons(spark, sf_dir), work_table(spark, "stage_persons_spec"), list(SPEC_COLUMNS))
 
 
 def missing_slices(requested: DataFrame, stage: DataFrame) -> DataFrame:
@@ -126,6 +130,15 @@ def ingest_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ingest_files(spark: SparkSession, paths_by_year: dict, table: str, columns=None) -> DataFrame:
+    """Replace the stage table by the rows of person files, given per survey year.
+
+    Files are read with their headers checked and their columns matched by name; ``columns`` (default: all)
+    are kept, absent ones as NULL.
+    """
+    return load_stage(read_survey_files(spark, paths_by_year), table, columns)
+
+
 class MissingSliceError(LookupError):
     """A requested survey year or state has no rows."""
 
@@ -175,7 +188,7 @@ INGEST_MISSING_SQL = f"""
 SELECT {Q.year()} AS YEAR, ST, count(*)::BIGINT AS rows
 FROM person_records
 WHERE ({Q.year()}, ST) NOT IN (SELECT ({Q.year()}, ST) FROM person_records
-                                WHERE loaded_at < TIMESTAMPTZ '{LOADED_BEFORE}+00')
+                                WHERE loaded_at < TIMESTAMPTZ '{LOADED_BEFORE}')
 GROUP BY ALL
 """
 
@@ -185,18 +198,3 @@ SELECT {Q.year()} AS YEAR, RT, SERIALNO, {Q.code_int('ST')} AS ST, {Q.code_int('
 FROM person_records
 WHERE {Q.year()} IN {tuple(SLICE_YEARS)} AND ST IN {Q.in_list(SLICE_STATES)}
 """
-
-
-def ingest_files(spark: SparkSession, root: str, years, stage_path: str, states=None, horizon: str = "1-Year",
-                 columns=None) -> DataFrame:
-    """Stage person files straight from storage: resolve their paths, read them with headers checked
-    by name (years unioned by name), keep ``columns`` (default: all), and write the stage table
-    partitioned by (YEAR, ST), replacing the partitions it writes."""
-    from surveylake.sources.survey_files import read_survey_files, survey_paths
-
-    raw = read_survey_files(spark, survey_paths(root, years, horizon, "person", states))
-    cols = columns if columns is not None else [c for c in raw.columns if c != "YEAR"]
-    present = set(raw.columns)
-    staged = raw.select("YEAR", *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in cols])
-    write_stage(staged, stage_path)
-    return read_stage(spark, stage_path, staged)

@@ -15,8 +15,8 @@ from surveylake.functions.codes import code_bigint, code_int, survey_year
 from surveylake.operators import dictionary as dd
 from surveylake.operators import encode as enc
 from surveylake.plans import sql as Q
-from surveylake.session import new_run_dir, read_table, workspace
-from surveylake.sources.files import read_parquet, write_bucketed, write_parquet
+from surveylake.session import new_run_dir, read_table, work_table
+from surveylake.sources.files import read_parquet, replace_table, write_bucketed, write_parquet
 from surveylake.spec import BRONZE_KEY
 
 RULES_YEAR = 2021  # the dictionary year the encoding rules come from
@@ -135,11 +135,17 @@ def left_join_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Type the person rows by the spec, keep adults and write the table partitioned by year."""
-    path = new_run_dir(spark, "bronze_load") + "/persons"
-    bronze = enc.typed_persons(_persons(spark, sf_dir))
-    schema = write_parquet(bronze, path, ["year"], rebalance=False)
-    return read_parquet(spark, path, schema)
+    """Type the person rows by the spec, keep adults and write them as the typed table, partitioned by year.
+
+    A rerun replaces the whole table.
+    """
+    return write_typed(_persons(spark, sf_dir), work_table(spark, "typed_persons"))
+
+
+def write_typed(persons: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` by the typed adults among ``persons`` (raw or staged rows)."""
+    path = new_run_dir(persons.sparkSession, "typed_persons") + "/persons"
+    return replace_table(enc.typed_persons(persons), table, path, ["year"], rebalance=False)
 
 
 def table_document(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -176,27 +182,23 @@ def encode_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wide.select(*BRONZE_KEY, *rules.smallcat_fields, F.create_map(*pairs).alias("onehot"))
 
 
-WORK_DATABASE = "surveylake_work"
-
-
 def feature_buckets(spark: SparkSession) -> int:
     """Buckets of the written feature tables: as many as the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _write_groups(spark, sf_dir, root: str, rules: enc.Rules) -> dict[str, DataFrame]:
+def _write_groups(spark, sf_dir, job: str, rules: enc.Rules) -> dict[str, DataFrame]:
     """Write the typed table once, then the four feature tables as projections of it.
 
     The feature tables are bucketed and sorted by the person key, so checking
-    and rejoining them needs no shuffle.
+    and rejoining them needs no shuffle.  They are named after the job, whose next run replaces them.
     """
+    root = new_run_dir(spark, job)
     bschema = write_parquet(_bronze(spark, sf_dir), f"{root}/bronze", ["year"], rebalance=False)
     bronze = read_parquet(spark, f"{root}/bronze", bschema)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{workspace(spark)}/{WORK_DATABASE}.db'")
-    run = root.rstrip("/").rsplit("/", 1)[-1]
     out = {}
     for name, df in enc.encode_groups(bronze, rules).items():
-        table = f"{WORK_DATABASE}.{name}_{run}"
+        table = work_table(spark, f"{job}_{name}")
         out[name] = write_bucketed(df, table, f"{root}/{name}", BRONZE_KEY, feature_buckets(spark))
     return out
 
@@ -204,7 +206,7 @@ def _write_groups(spark, sf_dir, root: str, rules: enc.Rules) -> dict[str, DataF
 def encode_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the four feature tables and report their row and column counts."""
     rules = rules_for(spark, sf_dir)
-    tables = _write_groups(spark, sf_dir, new_run_dir(spark, "encode_groups"), rules)
+    tables = _write_groups(spark, sf_dir, "encode_groups", rules)
     rows = []
     for name, df in tables.items():
         rows.append((name, df.count(), len(df.columns)))
@@ -222,7 +224,7 @@ def silver_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_aligned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reassemble the four written feature tables by key, failing if the join gains or loses rows."""
     rules = rules_for(spark, sf_dir)
-    tables = _write_groups(spark, sf_dir, new_run_dir(spark, "join_aligned"), rules)
+    tables = _write_groups(spark, sf_dir, "join_aligned", rules)
     joined = enc.join_aligned(tables, co_partitioned=True)
     return enc.as_group_maps(joined, enc.group_column_names(rules))
 

@@ -9,8 +9,8 @@ from surveylake.operators import dictionary as dd
 from surveylake.operators import tasks as T
 from surveylake.plans import sql as Q
 from surveylake.plans.survey import CATEGORY_MAP_SQL
-from surveylake.session import new_run_dir, read_table
-from surveylake.sources.files import read_parquet, write_parquet
+from surveylake.session import new_run_dir, read_table, work_table
+from surveylake.sources.files import read_parquet, replace_table, write_parquet
 
 CATEGORY_YEAR = 2018  # dictionary year of the income task's label map
 DECODED = ("COW", "SCHL", "MAR", "OCCP", "POBP", "RELP", "SEX", "RAC1P")  # income features replaced by labels
@@ -90,14 +90,17 @@ def encode_dummies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write features and labels as headered CSV (each with the key), read them back and rejoin."""
+    """Write features and labels as headered CSV (each with the key), read them back and rejoin.
+
+    A rerun replaces both exported tables.
+    """
     root = new_run_dir(spark, "csv_export")
     task = task_income(spark, sf_dir)
     key = list(T.KEY)
     features = key + list(T.INCOME.features)
     labels = key + ["label", "grp"]
-    task.select(*features).write.mode("overwrite").option("header", True).csv(f"{root}/features")
-    task.select(*labels).write.mode("overwrite").option("header", True).csv(f"{root}/labels")
+    replace_table(task.select(*features), work_table(spark, "income_features"), f"{root}/features", file_format="csv", header=True)
+    replace_table(task.select(*labels), work_table(spark, "income_labels"), f"{root}/labels", file_format="csv", header=True)
     as_text = lambda cols: ", ".join(f"`{c}` string" for c in cols)
     f_back = spark.read.schema(as_text(features)).option("header", True).csv(f"{root}/features")
     l_back = spark.read.schema(as_text(labels)).option("header", True).csv(f"{root}/labels")

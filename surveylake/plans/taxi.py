@@ -10,7 +10,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from surveylake.operators import layout as L
 from surveylake.operators import stats as S
 from surveylake.operators.versions import ColumnMap, VersionedTable
-from surveylake.session import new_run_dir, read_table, use_utc
+from surveylake.session import new_run_dir, read_table, use_utc, work_table
+from surveylake.sources.files import replace_table
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 QUARTER_START, QUARTER_END = "2023-01-01 00:00:00", "2023-04-01 00:00:00"  # the quarter the trip files hold
@@ -207,8 +208,9 @@ def delete_cheap_and_short(table: VersionedTable) -> int:
 
 
 def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rename, move and add trip columns, and write the trips as a table under the new schema with its comments."""
     table, v = _versioned_trips(spark, sf_dir, "evolve_schema")
-    return table.read(v)
+    return replace_table(table.read(v), work_table(spark, "evolved_trips"), new_run_dir(spark, "evolve_schema") + "/evolved")
 
 
 def update_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,6 +53,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
+WORK_DATABASE = "surveylake_work"
+
+
+def work_table(spark: SparkSession, name: str) -> str:
+    """Full name of a table in the database that jobs keep their results in; creates the database if need be."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{workspace(spark)}/{WORK_DATABASE}.db'")
+    return f"{WORK_DATABASE}.{name}"
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Path of one input table in a folder of Parquet tables."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"

@@ -58,6 +58,22 @@ def read_parquet(spark: SparkSession, path: str, schema: Optional[StructType] =
     return df
 
 
+def replace_table(df: DataFrame, table: str, path: str, partition_by: Iterable[str] = (), rebalance: bool = True,
+                  file_format: str = "parquet", **options) -> DataFrame:
+    """Write ``df`` into the new folder ``path`` and make it the whole content of the catalog table ``table``.
+
+    A second run under the same name replaces every row and partition of the first.  Files of earlier runs stay
+    where they are, so frames that read them keep working.  If a run stops part way, run it again.
+    """
+    parts = list(partition_by)
+    if parts:
+        df = df.hint("rebalance", *parts) if rebalance else df.sortWithinPartitions(*parts)
+    writer = df.write.format(file_format).options(**options).mode("overwrite").option("path", path)
+    (writer.partitionBy(*parts) if parts else writer).saveAsTable(table)
+    # Read by path, since the name stands for other rows after the next run.
+    return df.sparkSession.read.schema(df.schema).options(**options).format(file_format).load(path).select(*df.columns)
+
+
 def write_bucketed(df: DataFrame, table: str, path: str, key, buckets: int) -> DataFrame:
     """Write ``df`` as an external Parquet table bucketed and sorted by ``key``; return the table.
 

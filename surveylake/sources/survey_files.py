@@ -76,14 +76,31 @@ def _read_group(spark: SparkSession, names: list[str], paths: list[str]) -> Data
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(paths)
 
 
+def _file_system(path: str):
+    """The file system of a path, and the path inside it."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path if "://" in path else "file://" + path.replace("file:", ""))
+
+
+def _opens_in_python(path: str) -> bool:
+    """Whether Python tasks can open this kind of storage themselves."""
+    from pyarrow import ArrowException
+
+    try:
+        _file_system(path)
+    except (ArrowException, OSError):
+        return False
+    return True
+
+
 def _first_lines(batches):
     import pandas as pd
-    from pyarrow import fs
 
     for pdf in batches:
         out = []
         for path in pdf["path"]:
-            filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path.replace("file:", ""))
+            filesystem, inner = _file_system(path)
             with filesystem.open_input_stream(inner) as f:
                 head = io.BufferedReader(f).readline().rstrip(b"\n")
             out.append((path, head.decode("utf-8").rstrip("\r")))
@@ -106,9 +123,9 @@ def read_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
     name) and the groups are unioned by column name, absent columns NULL.
     Only the first line of each file is read to find its header.
     """
-    try:
+    if _opens_in_python(paths[0]):
         headers = file_headers(spark, list(paths))
-    except Exception:  # a file system the executors cannot open with pyarrow: let Spark read each header
+    else:
         headers = {p: _header(spark, p) for p in paths}
     groups: dict[tuple, list[str]] = {}
     for p in paths:

@@ -86,16 +86,23 @@ def test_zip_members(spark, tmp_path):
 def test_files_to_stage_to_typed(spark, tmp_path):
     from surveylake.operators.encode import typed_persons
     from surveylake.plans import ingest
+    from surveylake.session import work_table
+    from surveylake.sources.survey_files import survey_paths
 
     header = "RT,SERIALNO,SPORDER,ST,AGEP,PWGTP,HINS1\n"
     write(tmp_path / "raw" / "2019" / "1-Year" / "psam_p06.csv", header + "P,2019A,1,06,30,10,1\nP,2019A,2,06,12,10,2\n")
     write(tmp_path / "raw" / "2019" / "1-Year" / "psam_p33.csv", "RT,SERIALNO,AGEP,SPORDER,ST,PWGTP,HINS1\nP,2019B,44,1,33,5,2\n")
-    stage = ingest.ingest_files(spark, str(tmp_path / "raw"), [2019], str(tmp_path / "stage"), states=["CA", "NH"])
+    paths = survey_paths(str(tmp_path / "raw"), [2019], states=["CA", "NH"])
+    stage = ingest.ingest_files(spark, paths, work_table(spark, "stage_of_test_files"))
     assert stage.count() == 3
     assert {r["ST"] for r in stage.collect()} == {"06", "33"}
     adults = typed_persons(stage, fields=("st", "hins1"))
     got = sorted((r["serialno"], r["sporder"], r["st"], r["hins1"]) for r in adults.collect())
     assert got == [("2019A", 1, 6, 1), ("2019B", 1, 33, 2)]
+    # A second load of fewer files leaves only their rows; the frame of the first run still reads its own.
+    ingest.ingest_files(spark, {2019: paths[2019][1:]}, work_table(spark, "stage_of_test_files"))
+    assert {r["ST"] for r in spark.table(work_table(spark, "stage_of_test_files")).collect()} == {"33"}
+    assert stage.count() == 3
 
 
 def test_command_line_runs_a_job(spark, sf001, tmp_path):

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from surveylake.operators import layout as L
 from surveylake.operators.versions import VersionedTable
-from surveylake.plans import ingest, taxi
-from surveylake.session import read_table
+from surveylake.plans import ingest, survey, tasks, taxi
+from surveylake.session import read_table, work_table
 
 
 def multiset(df):
@@ -112,13 +112,33 @@ def test_update_where_keeps_other_rows(spark, tmp_path):
     assert sorted(r["id"] for r in table.read().collect()) == [2, 3]
 
 
-def test_stage_rerun_replaces(spark, sf001, tmp_path):
+def test_stage_rerun_replaces(spark, sf001):
     raw = read_table(spark, sf001, "person_records")
-    staged = ingest.stage_rows(raw)
-    path = str(tmp_path / "stage")
-    ingest.write_stage(staged, path)
-    ingest.write_stage(staged, path)
-    assert ingest.read_stage(spark, path, staged).count() == raw.count()
+    name = work_table(spark, "stage_of_test_rerun")
+    ingest.load_stage(raw, name)
+    assert spark.table(name).count() == raw.count()
+    fewer = raw.where(F.col("ST").isin("06", "33"))
+    ingest.load_stage(fewer, name)
+    assert multiset(spark.table(name).select("ST", "SERIALNO")) == multiset(fewer.select("ST", "SERIALNO"))
+
+
+def test_typed_table_and_export_are_replaced(spark, sf001, sf0001):
+    survey.bronze_load(spark, sf001)
+    small = survey.bronze_load(spark, sf0001)
+    table = spark.table(work_table(spark, "typed_persons"))
+    assert table.count() == small.count()
+    assert table.schema["agep"].metadata["comment"] == "Age"
+    tasks.csv_export(spark, sf001)
+    small = tasks.csv_export(spark, sf0001).count()
+    assert spark.table(work_table(spark, "income_features")).count() == small
+    assert spark.table(work_table(spark, "income_labels")).count() == small
+
+
+def test_evolved_trips_are_written_with_comment(spark, sf0001):
+    trips = taxi.evolve_schema(spark, sf0001)
+    written = spark.table(work_table(spark, "evolved_trips"))
+    assert written.columns == trips.columns and written.count() == trips.count()
+    assert written.schema["distance"].metadata.get("comment")
 
 
 def test_missing_slices_resume_without_duplicates(spark, sf001, tmp_path):
