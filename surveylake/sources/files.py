@@ -14,6 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def file_system(path: str):
+    """The pyarrow file system of a path, and the path inside it."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path if "://" in path else "file://" + path.replace("file:", ""))
+
+
+def opens_in_python(path: str) -> bool:
+    """Whether Python tasks can open this kind of storage themselves."""
+    from pyarrow import ArrowException
+
+    try:
+        file_system(path)
+    except (ArrowException, OSError):
+        return False
+    return True
+
+
 def write_parquet(
     df: DataFrame,
     path: str,

@@ -17,6 +17,8 @@ from typing import Iterable, Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.sources.files import file_system, opens_in_python
+
 # State postal code -> two-digit FIPS code, for the 50 states and Puerto Rico.
 STATE_FIPS = {
     "AL": "01", "AK": "02", "AZ": "04", "AR": "05", "CA": "06", "CO": "08", "CT": "09", "DE": "10",
@@ -76,31 +78,13 @@ def _read_group(spark: SparkSession, names: list[str], paths: list[str]) -> Data
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(paths)
 
 
-def _file_system(path: str):
-    """The file system of a path, and the path inside it."""
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(path if "://" in path else "file://" + path.replace("file:", ""))
-
-
-def _opens_in_python(path: str) -> bool:
-    """Whether Python tasks can open this kind of storage themselves."""
-    from pyarrow import ArrowException
-
-    try:
-        _file_system(path)
-    except (ArrowException, OSError):
-        return False
-    return True
-
-
 def _first_lines(batches):
     import pandas as pd
 
     for pdf in batches:
         out = []
         for path in pdf["path"]:
-            filesystem, inner = _file_system(path)
+            filesystem, inner = file_system(path)
             with filesystem.open_input_stream(inner) as f:
                 head = io.BufferedReader(f).readline().rstrip(b"\n")
             out.append((path, head.decode("utf-8").rstrip("\r")))
@@ -123,7 +107,7 @@ def read_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
     name) and the groups are unioned by column name, absent columns NULL.
     Only the first line of each file is read to find its header.
     """
-    if _opens_in_python(paths[0]):
+    if opens_in_python(paths[0]):
         headers = file_headers(spark, list(paths))
     else:
         headers = {p: _header(spark, p) for p in paths}

@@ -1,10 +1,11 @@
 """Reading one named CSV member out of each of many zip archives.
 
-Archives are listed with Spark's ``binaryFile`` source and spread one per
-task; each task opens its archive in memory and parses the member in chunks
-with pandas, so memory per task is bounded by one archive plus one chunk.
-Archives are never modified or removed.  ``binaryFile`` refuses files above
-``spark.sql.sources.binaryFile.maxLength`` (2 GB by default).
+Archives are spread one per task.  Each task opens its archive by path and
+streams the member in chunks, so memory per task is bounded by one chunk,
+whatever the size of the archive.  Where only Spark can open the storage, it
+hands over whole archives instead, of up to
+``spark.sql.sources.binaryFile.maxLength`` (2 GB by default).  Archives are
+never modified or removed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from typing import Iterator, Optional
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from surveylake.sources.files import file_system, opens_in_python
+
 CHUNK_ROWS = 100_000
 
 
@@ -23,18 +26,29 @@ class MissingMemberError(LookupError):
     """An archive lacks the requested member."""
 
 
+def _archives(batch: pd.DataFrame) -> Iterator[tuple[str, zipfile.ZipFile]]:
+    """Every archive of a batch of paths, opened in place, or from its ``content`` where that came along."""
+    for row in batch.itertuples(index=False):
+        if "content" in batch.columns:
+            source = io.BytesIO(row.content)
+        else:
+            files, inner = file_system(row.path)
+            source = files.open_input_file(inner)
+        with source, zipfile.ZipFile(source) as archive:
+            yield row.path, archive
+
+
 def _member_header(member: str):
     def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    if member not in z.namelist():
-                        out.append((path, None))
-                        continue
-                    with z.open(member) as f:
-                        first = io.TextIOWrapper(f, encoding="utf-8").readline()
-                    out.append((path, first.rstrip("\r\n")))
+            for path, archive in _archives(pdf):
+                if member not in archive.namelist():
+                    out.append((path, None))
+                    continue
+                with archive.open(member) as f:
+                    first = io.TextIOWrapper(f, encoding="utf-8").readline()
+                out.append((path, first.rstrip("\r\n")))
             yield pd.DataFrame(out, columns=["path", "header"])
 
     return headers
@@ -43,16 +57,15 @@ def _member_header(member: str):
 def _member_rows(member: str, columns: list[str]):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    if member not in z.namelist():
-                        continue
-                    with z.open(member) as f:
-                        for chunk in pd.read_csv(f, dtype=str, keep_default_na=False, na_values=[""], chunksize=CHUNK_ROWS):
-                            chunk = chunk.reindex(columns=columns)
-                            chunk = chunk.astype(object).where(chunk.notna(), None)
-                            chunk["archive"] = path
-                            yield chunk
+            for path, archive in _archives(pdf):
+                if member not in archive.namelist():
+                    continue
+                with archive.open(member) as f:
+                    for chunk in pd.read_csv(f, dtype=str, keep_default_na=False, na_values=[""], chunksize=CHUNK_ROWS):
+                        chunk = chunk.reindex(columns=columns)
+                        chunk = chunk.astype(object).where(chunk.notna(), None)
+                        chunk["archive"] = path
+                        yield chunk
 
     return rows
 
@@ -66,8 +79,9 @@ def zip_csv_scan(spark: SparkSession, paths, member: str, on_missing: str = "err
     is skipped with ``on_missing='skip'``.
     """
     files = spark.read.format("binaryFile").load(paths)
-    n = max(1, files.select("path").count())
-    spread = files.repartition(n)
+    listed = [row["path"] for row in files.select("path").collect()]  # a file listing, not data
+    in_place = all(opens_in_python(path) for path in listed[:1])
+    spread = files.select("path", *([] if in_place else ["content"])).repartition(max(1, len(listed)))
     if columns is None:
         headers = spread.mapInPandas(_member_header(member), "path string, header string").collect()
         missing = [h["path"] for h in headers if h["header"] is None]

@@ -28,13 +28,16 @@ def exact_fit(X: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def exact_predictions(train: pd.DataFrame, test: pd.DataFrame, features) -> np.ndarray:
+    return exact_probabilities(train, test, features) >= 0.5
+
+
+def exact_probabilities(train: pd.DataFrame, test: pd.DataFrame, features) -> np.ndarray:
     m = train[list(features)].mean()
     s = train[list(features)].std(ddof=0).replace(0, 1.0)
     Xtr = ((train[list(features)] - m) / s).to_numpy()
     Xte = ((test[list(features)] - m) / s).to_numpy()
     w = exact_fit(Xtr, train["label"].astype(float).to_numpy())
-    p = 1.0 / (1.0 + np.exp(-(np.hstack([Xte, np.ones((len(Xte), 1))]) @ w)))
-    return p >= 0.5
+    return 1.0 / (1.0 + np.exp(-(np.hstack([Xte, np.ones((len(Xte), 1))]) @ w)))
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +58,23 @@ def test_fit_predict_close_to_exact_optimum(spark, sf001, income):
     assert (exact != test["prediction"]).mean() <= 0.02
 
 
+def test_fair_thresholds_close_to_exact_optimum(spark, sf001, income):
+    train, test = income[income.split == "train"], income[income.split == "test"]
+    scored = income.assign(p=exact_probabilities(train, income, T.INCOME.features))
+    found = {r["grp"]: r for r in evaluate.fair_thresholds(spark, sf001).collect()}
+    assert set(found) == set(test.grp)
+    for grp, row in found.items():
+        mine = scored[scored.grp == grp]
+        positive = np.sort(mine[(mine.split == "train") & mine.label].p)[::-1]
+        threshold = positive[(4 * len(positive) + 4) // 5 - 1] if len(positive) else 0.5
+        rows = mine[mine.split == "test"]
+        assert row["rows"] == len(rows) and abs(row["threshold"] - threshold) <= 0.01
+        for limit, when in ((0.5, "before"), (threshold, "after")):
+            assert abs(((rows.p >= limit) == rows.label).mean() - row[f"accuracy_{when}"]) <= max(0.02, 1.001 / len(rows))
+            hits = rows[rows.label].p >= limit
+            assert row[f"tpr_{when}"] is None if hits.empty else abs(hits.mean() - row[f"tpr_{when}"]) <= max(0.02, 1.001 / len(hits))
+
+
 def test_split_share_and_stability(spark, sf001, income):
     share = (income.split == "test").mean()
     assert 0.15 < share < 0.25

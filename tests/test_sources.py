@@ -71,7 +71,9 @@ def _zip(path, members):
     return str(path)
 
 
-def test_zip_members(spark, tmp_path):
+@pytest.mark.parametrize("in_place", [True, False])
+def test_zip_members(spark, tmp_path, monkeypatch, in_place):
+    monkeypatch.setattr("surveylake.sources.zipfiles.opens_in_python", lambda path: in_place)
     a = _zip(tmp_path / "a.zip", {"data.csv": "RT,SERIALNO,AGEP\nP,1,30\nP,2,\n", "readme.txt": "x"})
     b = _zip(tmp_path / "b.zip", {"data.csv": "RT,AGEP,SERIALNO\nP,50,3\n"})
     c = _zip(tmp_path / "c.zip", {"other.csv": "A\n1\n"})
