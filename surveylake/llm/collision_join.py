@@ -6,9 +6,11 @@ is, lie within a window around each other, with a known probability.  Pairs that
 on enough lines are candidates and are verified with their exact cosine.  How many lines
 are enough follows from the recall asked for.
 
-Vectors are sorted by their first projection and cut into blocks of equal size; blocks
-meet only if that projection allows a pair between them.  Equal vectors are joined
-beforehand.  A pair of blocks returns link counts and enough links to keep its vectors
+Vectors are dealt into blocks of bounded size, and every two blocks meet in one task.  There
+they are sorted by their first projection, and only a window around each vector is searched.
+Blocks grow to megabytes, so that few copies of them travel; a task handles pairs a tile at
+a time, so its memory does not depend on how many there are.  Equal vectors are joined
+beforehand.  Two blocks return link counts and enough links to keep their vectors
 connected, never all pairs.
 """
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -28,8 +31,10 @@ from surveylake.llm.tables import stored
 LEAST_COSINE = 0.95
 LINES = 32
 MISSED = 1e-7
-BLOCK = 2_048
-TILE = 256
+# Numbers in the vectors of a block, in those of the pairs checked at once, and rows of the two sides of a tile.
+BLOCK_VALUES = 1 << 21
+CHECKED_VALUES = 1 << 22
+TILE, ACROSS = 256, 4_096
 # Half a window in spreads of a projection difference, and in the byte steps that hold projections.
 WINDOW_SPREADS = 2.0
 WINDOW_STEPS = 20
@@ -59,75 +64,94 @@ def collisions_needed(missed: float = MISSED, lines: int = LINES) -> int:
     return lines
 
 
-def linked_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``left`` and ``right`` (unit vectors) whose cosine is at least ``least``."""
+def farthest(least: float, missed: float = MISSED, lines: int = LINES) -> float:
+    """Squared distance of all projections that a pair at the least cosine exceeds in a share ``missed`` (Wilson-Hilferty)."""
+    part = 2 / (9 * lines)
+    return spread(least) ** 2 * lines * (1 - part + NormalDist().inv_cdf(1 - missed) * math.sqrt(part)) ** 3
+
+
+def linked_pairs(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``left`` and ``right`` whose cosine is at least ``least``, a tile at a time.
+
+    Both hold unit vectors sorted by their first projection.  If they are the same array, each pair comes once.
+    """
     lines, step = lines_for(left.shape[1]), spread(least) * WINDOW_SPREADS / WINDOW_STEPS
+    a, b = left @ lines, right @ lines
     # Projections are held as bytes that wrap around: far ones may collide too, near ones always do.
-    a, b = (np.floor(x @ lines / step).astype(np.int64).astype(np.uint8).T.copy() for x in (left, right))
-    needed, window = collisions_needed(), WINDOW_STEPS + 1
-    found = []
+    steps_a, steps_b = (np.floor(x / step).astype(np.int64).astype(np.uint8) for x in (a, b))
+    needed, window, reach = collisions_needed(), np.uint8(WINDOW_STEPS + 1), 6 * spread(least)
+    # One product of these gives squared distances, which rule out most pairs before collisions are counted.
+    ones_a, ones_b = np.ones((len(a), 1)), np.ones((len(b), 1))
+    wide_a = np.hstack([-2 * a, (a * a).sum(1, keepdims=True), ones_a]).astype(np.float32)
+    wide_b = np.hstack([b, ones_b, (b * b).sum(1, keepdims=True)]).astype(np.float32)
+    limit, at_once = np.float32(farthest(least)), max(1, CHECKED_VALUES // left.shape[1])
     for start in range(0, len(left), TILE):
-        counts = np.zeros((len(left[start : start + TILE]), len(right)), np.uint8)
-        for line in range(LINES):
-            counts += (a[line, start : start + TILE, None] + np.uint8(window) - b[line]) <= 2 * window
-        i, j = np.nonzero(counts >= needed)
-        for at in range(0, len(i), 1 << 18):
-            p, q = i[at : at + (1 << 18)] + start, j[at : at + (1 << 18)]
-            near = np.einsum("ij,ij->i", left[p], right[q]) >= least
-            found.append((p[near], q[near]))
-    empty = np.zeros(0, np.int64)
-    return tuple(np.concatenate([empty, *side]) for side in zip(*found)) if found else (empty, empty)
-
-
-def _smallest_reached(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For every row the smallest node that links ``(a, b)`` reach."""
-    label = nodes
+        tile = a[start : start + TILE, 0]
+        first, last = np.searchsorted(b[:, 0], [tile[0] - reach, tile[-1] + reach])
+        for across in range(max(first, start) if left is right else first, last, ACROSS):
+            near = wide_a[start : start + TILE] @ wide_b[across : min(across + ACROSS, last)].T <= limit
+            i, j = np.divmod(np.flatnonzero(near), near.shape[1])
+            i, j = i + start, j + across
+            if left is right:
+                i, j = i[i < j], j[i < j]
+            for at in range(0, len(i), at_once):
+                p, q = i[at : at + at_once], j[at : at + at_once]
+                often = ((steps_a[p] + window - steps_b[q]) <= 2 * window).sum(1) >= needed
+                p, q = p[often], q[often]
+                linked = np.einsum("ij,ij->i", left[p], right[q]) >= least
+                if linked.any():
+                    yield p[linked], q[linked]
+
+
+def _smallest_reached(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For every number below ``count`` the smallest one that links ``(a, b)`` reach."""
+    label = np.arange(count)
     while True:
         new = label.copy()
         np.minimum.at(new, a, label[b])
         np.minimum.at(new, b, label[a])
+        new = new[new]
         if (new == label).all():
             return label
         label = new
 
 
-def _pack_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sorted vectors of one length each, as one row of bytes per block."""
-    left = None
-    for batch in batches:
-        left = batch if left is None else pd.concat([left, batch], ignore_index=True)
-        while len(left) >= 2 * BLOCK:
-            yield from _blocks(left[:BLOCK])
-            left = left[BLOCK:]
-    for start in range(0, len(left) if left is not None else 0, BLOCK):
-        yield from _blocks(left[start : start + BLOCK])
-
-
-def _blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    for size, same in rows.groupby("size"):
-        yield pd.DataFrame({
-            "size": [size], "low": [same["at"].min()], "high": [same["at"].max()],
-            "nodes": [same["node"].to_numpy(np.int64).tobytes()],
-            "copies": [same["copies"].to_numpy(np.int64).tobytes()],
-            "data": [np.stack(same["vector"].to_list()).astype(np.float64).tobytes()],
-        })
+def _pack_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """The vectors of a block, sorted by their first projection, as one row of bytes."""
+    data = np.stack(rows["vector"].to_list()).astype(np.float64)
+    order = np.argsort(unit_rows(data) @ lines_for(data.shape[1])[:, 0])
+    data, short = data[order], data[order].astype(np.float32)
+    return pd.DataFrame({
+        "size": [data.shape[1]], "block": [rows["block"].iloc[0]],
+        "nodes": [rows["node"].to_numpy(np.int64)[order].tobytes()],
+        "copies": [rows["copies"].to_numpy(np.int64)[order].tobytes()],
+        # Single precision where it holds the same numbers.
+        "data": [(short if (short == data).all() else data).tobytes()],
+    })
 
 
 def _compare(least: float):
     def unpacked(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         nodes, copies = np.frombuffer(row.nodes, np.int64), np.frombuffer(row.copies, np.int64)
-        return nodes, copies, unit_rows(np.frombuffer(row.data, np.float64).reshape(len(nodes), -1))
+        data = np.frombuffer(row.data, f"f{len(row.data) // (len(nodes) * row.size)}").astype(np.float64)
+        return nodes, copies, unit_rows(data.reshape(len(nodes), -1))
 
     def compared(one, other) -> pd.DataFrame:
-        (nodes_a, copies_a, a), (nodes_b, copies_b, b) = unpacked(one), unpacked(other)
-        i, j = linked_pairs(a, b, least)
-        if one is other:
-            i, j = i[i < j], j[i < j]
-        links = np.concatenate([np.bincount(i, copies_b[j], len(a)), np.bincount(j, copies_a[i], len(b))]).astype(np.int64)
-        nodes = np.concatenate([nodes_a, nodes_b])
-        reached = _smallest_reached(nodes, i, j + len(a))
+        nodes, copies, a = unpacked(one)
+        b, offset = a, 0
+        if other is not one:
+            nodes_b, copies_b, b = unpacked(other)
+            nodes, copies, offset = np.concatenate([nodes, nodes_b]), np.concatenate([copies, copies_b]), len(a)
+        links, reached = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for i, j in linked_pairs(a, b, least):
+            j = j + offset
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            apart = reached[i] != reached[j]
+            if apart.any():
+                reached = _smallest_reached(len(nodes), reached[i[apart]], reached[j[apart]])[reached]
         some = links > 0
-        return pd.DataFrame({"node": nodes[some], "links": links[some], "reached": reached[some]})
+        return pd.DataFrame({"node": nodes[some], "links": links[some], "reached": nodes[reached[some]]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
@@ -144,10 +168,6 @@ def _compare(least: float):
     return compare
 
 
-def _first_projection(vectors: pd.Series) -> pd.Series:
-    return pd.Series([float(v @ lines_for(len(v))[:, 0] / np.linalg.norm(v)) for v in vectors], dtype=float)
-
-
 def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """Links between vectors with cosine ``least`` or more, and what they connect.
 
@@ -165,41 +185,41 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     vector = F.when(usable, F.transform(value, lambda x: x.cast("double")))
     rows = vectors.select("vec_id", vector.alias("vector"))
     rows = rows.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
-    first_projection = F.pandas_udf(_first_projection, "double")
     distinct = stored(
         rows.where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
-        .select("*", F.size("vector").alias("size"), first_projection("vector").alias("at")),
+        .select("*", F.size("vector").alias("size")),
         "distinct_vectors",
     )
+    # Hashes deal the vectors of one length evenly into as many blocks as they fill.
+    filled = distinct.groupBy("size").agg(F.ceil(F.count("*") * F.col("size") / BLOCK_VALUES).alias("blocks"))
     blocks = stored(
-        distinct.repartitionByRange("size", "at")
-        .sortWithinPartitions("size", "at")
-        .mapInPandas(_pack_blocks, "size int, low double, high double, nodes binary, copies binary, data binary")
-        .withColumn("block", F.monotonically_increasing_id()),
+        distinct.join(F.broadcast(filled), "size")
+        .withColumn("block", F.expr("pmod(node, blocks)"))
+        .groupBy("size", "block")
+        .applyInPandas(_pack_block, "size int, block bigint, nodes binary, copies binary, data binary"),
         "vector_blocks",
     )
-    # Only these few columns are paired: a block stands for up to BLOCK vectors.
-    edges = blocks.select("size", "block", "low", "high")
-    reach = 6 * spread(least)
-    other = edges.toDF("size", "other", "other_low", "other_high")
-    pairs = edges.join(other, "size").where(
-        (F.col("block") <= F.col("other")) & (F.col("low") - F.col("other_high") <= reach) & (F.col("other_low") - F.col("high") <= reach)
-    )
+    # Only these few columns are paired: a block stands for thousands of vectors.
+    edges = blocks.select("size", "block")
+    pairs = edges.join(edges.toDF("size", "other"), "size").where("block <= other")
     sides = stored(
         pairs.select(
-            F.struct("block", "other").alias("pair"),
+            "size",
+            F.expr("other * (other + 1) DIV 2 + block").alias("pair"),
             (F.col("block") == F.col("other")).alias("alone"),
             F.explode(F.array_distinct(F.array("block", "other"))).alias("block"),
         ),
         "block_pairs",
     )
+    tasks = max(1, pairs.count())
     found = stored(
-        sides.join(blocks.select("block", "nodes", "copies", "data"), "block")
-        .repartition(max(1, sides.count() // 8), "pair")
-        .sortWithinPartitions("pair")
-        .select("alone", "nodes", "copies", "data")
+        blocks.join(F.broadcast(sides), ["size", "block"])
+        # Pairs of one length are numbered without gaps: each is a task of its own.
+        .repartitionById(tasks, F.expr(f"int(pmod(pair, {tasks}))"))
+        .sortWithinPartitions("size", "pair")
+        .select("alone", "size", "nodes", "copies", "data")
         .mapInPandas(_compare(least), "node bigint, links bigint, reached bigint"),
         "vector_links",
     )

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -231,6 +232,31 @@ def test_vectors_link_as_all_cosines_say(spark):
     assert collision_join.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_link_across_blocks_as_all_cosines_say(spark, monkeypatch):
+    monkeypatch.setattr(collision_join, "BLOCK_VALUES", 16 * 200)
+    # Made-up vectors: random ones, near copies of some, and one group of near copies that fills more than a block.
+    rng = np.random.default_rng(3)
+    first = rng.standard_normal((500, 16))
+    vectors = np.concatenate([first, first[:200] + 0.25 * rng.standard_normal((200, 16)), first[0] + 0.1 * rng.standard_normal((300, 16))])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    units = collision_join.unit_rows(vectors)
+    expected = (units @ units.T >= 0.95).sum(1) - 1
+    assert [r["n_links"] for r in collision_join.link_vectors(frame).orderBy("vec_id").collect()] == expected.tolist()
+
+
+def test_memory_for_links_does_not_grow_with_their_number():
+    # Made-up near copies of one vector: 18 million links.
+    vectors = collision_join.unit_rows(1 + 0.01 * np.random.default_rng(4).standard_normal((6_000, 8)))
+    vectors = vectors[np.argsort(vectors @ collision_join.lines_for(8)[:, 0])]
+    tracemalloc.start()
+    try:
+        found = sum(len(i) for i, _ in collision_join.linked_pairs(vectors, vectors, 0.95))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 6_000 * 5_999 // 2 and most < 150e6
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
