@@ -9,7 +9,7 @@ are routed to a quarantine with a reason instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from surveylake.functions.codes import code_int, survey_year
@@ -32,16 +32,38 @@ def unique_households(households: DataFrame, columns) -> DataFrame:
     )
 
 
-def enrich(persons: DataFrame, households: DataFrame, household_columns=HOUSEHOLD_ONLY) -> DataFrame:
+def row_digest(rows: DataFrame) -> Column:
+    """A 64-bit hash of all cells of a row; hashes pass over nulls, so where these stand is hashed too."""
+    return F.xxhash64(*rows.columns, *[F.isnull(c) for c in rows.columns])
+
+
+def distinct_persons(persons: DataFrame) -> DataFrame:
+    """Person rows with their year, exact repeats once, dealt and sorted by household.
+
+    Rows repeat if (YEAR, SERIALNO, SPORDER) and a hash of all cells are equal; two different rows of one
+    person would need equal 64-bit hashes to be taken for one.  Sorting by these few columns is enough to
+    drop repeats and to join households, however many people there are, while a plain distinct holds, and
+    compares, whole rows.
+    """
+    rows = with_year(persons)
+    keys = [*HOUSEHOLD_KEY, "SPORDER", "_digest"]
+    dealt = rows.withColumn("_digest", row_digest(rows)).repartition(*HOUSEHOLD_KEY)
+    first = dealt.groupBy(*keys).agg(F.first(F.struct(*rows.columns)).alias("_row"))
+    return first.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in rows.columns])
+
+
+def enrich(persons: DataFrame, households: DataFrame, household_columns=HOUSEHOLD_ONLY, before: Observation = None) -> DataFrame:
     """Distinct persons with their household's columns and a ``status``:
     'ok', 'no_household' or 'ambiguous_household'.  Where a column name is
     shared the person's value wins, so only household-only columns are added.
-    Row count equals the number of distinct persons."""
+    Row count equals the number of distinct persons, which ``before`` gets as ``persons``: it is counted
+    ahead of the join when the result is computed."""
     person_cols = set(persons.columns)
     extra = [c for c in household_columns if c not in person_cols]
     hh = unique_households(households, extra)
-    # Dealt by household, people are made distinct and joined without moving again.
-    people = with_year(persons).repartition(*HOUSEHOLD_KEY).distinct()
+    people = distinct_persons(persons)
+    if before is not None:
+        people = people.observe(before, F.count(F.lit(1)).alias("persons"))
     joined = people.join(hh, list(HOUSEHOLD_KEY), "left")
     status = (
         F.when(F.col("_n_rows").isNull(), F.lit(NO_HOUSEHOLD))
@@ -56,18 +78,6 @@ def enrich(persons: DataFrame, households: DataFrame, household_columns=HOUSEHOL
     )
 
 
-def distinct_person_count(persons: DataFrame) -> int:
-    """Number of distinct person rows, counted on (YEAR, SERIALNO, SPORDER, row hash).
-
-    This shuffles four narrow columns instead of the whole row; two
-    different rows with the same key would need equal 64-bit hashes of all
-    their cells to be counted once.
-    """
-    rows = with_year(persons)
-    digest = F.xxhash64(*[F.col(c) for c in rows.columns])
-    return rows.select("YEAR", "SERIALNO", "SPORDER", digest.alias("_h")).distinct().count()
-
-
 def renter_keys(households: DataFrame, tenure: str = "3") -> DataFrame:
     """Distinct household keys whose tenure code (trimmed) is ``tenure``."""
     return with_year(households).where(F.trim("TEN") == tenure).select(*HOUSEHOLD_KEY).distinct()

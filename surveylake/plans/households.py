@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.functions.codes import code_int
@@ -27,11 +27,12 @@ def household_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     in one pass, check the person count is kept, and return the enriched persons."""
     persons, households = _inputs(spark, sf_dir)
     path = new_run_dir(spark, "household_enrich") + "/persons"
-    enriched = H.enrich(persons, households)
+    before = Observation("persons before the join")
+    enriched = H.enrich(persons, households, before=before)
     enriched.write.mode("overwrite").partitionBy("status").parquet(path)
     table = read_parquet(spark, path, enriched.schema)
     by_status = {r["status"]: r["n"] for r in table.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    expected = H.distinct_person_count(persons)
+    expected = before.get["persons"]
     if sum(by_status.values()) != expected:
         raise RowCountError(f"enrich kept {sum(by_status.values())} of {expected} persons")
     good = table.where(F.col("status") == H.OK)

@@ -92,6 +92,15 @@ def test_enrich_quarantine_partition(spark, sf001):
     assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {"no_household", "ambiguous_household"}
 
 
+def test_enrich_tells_rows_apart_that_differ_in_the_place_of_a_null(spark, sf001, tmp_path):
+    persons = read_table(spark, sf001, "person_records").limit(1)
+    swapped = [persons.withColumns({"AGEP": F.lit(a), "SEX": F.lit(b)}) for a, b in (("1", None), (None, "1"), ("1", None))]
+    swapped[0].union(swapped[1]).union(swapped[2]).write.parquet(f"{tmp_path}/person_records.parquet")
+    read_table(spark, sf001, "household_records").write.parquet(f"{tmp_path}/household_records.parquet")
+    found = households.household_enrich(spark, str(tmp_path)).count() + households.household_quarantine(spark, str(tmp_path)).count()
+    assert found == 2
+
+
 def test_income_median_by_education_rank_error(spark, sf001):
     got = {(r["year"], r["schl"]): r for r in survey.income_median_by_education(spark, sf001).collect()}
     con = duckdb.connect()
