@@ -68,10 +68,13 @@ def fields_map(names) -> "F.Column":
     return F.create_map(*pairs)
 
 
-def load_stage(raw: DataFrame, table: str, columns=None) -> DataFrame:
-    """Replace the stage table ``table`` by the rows of ``raw``; slices that it held before are gone."""
+def load_stage(raw: DataFrame, table: str, columns=None, rebalance: bool = True) -> DataFrame:
+    """Replace the stage table ``table`` by the rows of ``raw``; slices that it held before are gone.
+
+    ``rebalance=False`` spares the shuffle where tasks already hold few slices each.
+    """
     path = new_run_dir(raw.sparkSession, "stage") + "/persons"
-    return replace_table(stage_rows(raw, columns), table, path, STAGE_PARTITIONS)
+    return replace_table(stage_rows(raw, columns), table, path, STAGE_PARTITIONS, rebalance)
 
 
 def periods(stage: DataFrame) -> DataFrame:
@@ -134,9 +137,9 @@ def ingest_files(spark: SparkSession, paths_by_year: dict, table: str, columns=N
     """Replace the stage table by the rows of person files, given per survey year.
 
     Files are read with their headers checked and their columns matched by name; ``columns`` (default: all)
-    are kept, absent ones as NULL.
+    are kept, absent ones as NULL.  A survey file holds one state, so its rows go into the table without a shuffle.
     """
-    return load_stage(read_survey_files(spark, paths_by_year), table, columns)
+    return load_stage(read_survey_files(spark, paths_by_year), table, columns, rebalance=False)
 
 
 class MissingSliceError(LookupError):

@@ -99,18 +99,21 @@ def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     return {r["path"]: [c.strip().strip('"') for c in r["header"].split(",")] for r in rows}
 
 
-def read_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    if not paths or opens_in_python(paths[0]):
+        return file_headers(spark, paths)
+    return {p: _header(spark, p) for p in paths}
+
+
+def read_csv_strings(spark: SparkSession, paths: list[str], headers: Optional[dict[str, list[str]]] = None) -> DataFrame:
     """Read headered CSV files with every column a string, columns resolved by name in every file.
 
     Files are grouped by their own header; each group is read with that
     header as its schema (Spark checks every file of the group against it by
     name) and the groups are unioned by column name, absent columns NULL.
-    Only the first line of each file is read to find its header.
+    Only the first line of each file is read to find its header, unless ``headers`` gives them.
     """
-    if opens_in_python(paths[0]):
-        headers = file_headers(spark, list(paths))
-    else:
-        headers = {p: _header(spark, p) for p in paths}
+    headers = headers or _headers(spark, list(paths))
     groups: dict[tuple, list[str]] = {}
     for p in paths:
         groups.setdefault(tuple(headers[p]), []).append(p)
@@ -120,7 +123,8 @@ def read_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def read_survey_files(spark: SparkSession, paths_by_year: dict[int, list[str]], year_column: str = "YEAR") -> DataFrame:
     """All files of several years as one string table tagged with its year, columns aligned by name."""
-    frames = [read_csv_strings(spark, paths).withColumn(year_column, F.lit(int(y))) for y, paths in paths_by_year.items()]
+    headers = _headers(spark, [p for paths in paths_by_year.values() for p in paths])
+    frames = [read_csv_strings(spark, paths, headers).withColumn(year_column, F.lit(int(y))) for y, paths in paths_by_year.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

@@ -43,6 +43,14 @@ def test_header_mismatch_inside_a_group_fails(spark, tmp_path):
         sfiles._read_group(spark, ["RT", "SERIALNO", "AGEP"], [a, b]).collect()
 
 
+def test_headers_of_all_years_are_read_together(spark, tmp_path, monkeypatch):
+    files = {y: [write(tmp_path / str(y) / "psam_p06.csv", f"RT,SERIALNO\nP,{y}\n")] for y in (2018, 2019, 2021)}
+    read, calls = sfiles.file_headers, []
+    monkeypatch.setattr(sfiles, "file_headers", lambda spark, paths: calls.append(paths) or read(spark, paths))
+    assert {(r["YEAR"], r["SERIALNO"]) for r in sfiles.read_survey_files(spark, files).collect()} == {(y, str(y)) for y in files}
+    assert len(calls) == 1
+
+
 def test_years_union_by_name(spark, tmp_path):
     a = write(tmp_path / "2018" / "1-Year" / "psam_p06.csv", "RT,SERIALNO,AGEP,PINCP\nP,2018A,30, \n")
     b = write(tmp_path / "2021" / "1-Year" / "psam_p06.csv", "RT,AGEP,SERIALNO\nP,41,2021B\n")
