@@ -13,20 +13,24 @@ lets through too much is counted exactly and dropped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylake.llm.dart_minhash import mixed
 from surveylake.llm.tables import row_key, stored
-from surveylake.llm.word_hashes import Words, byte_class, find_words, portions, run_hashes
+from surveylake.llm.word_hashes import Words, byte_class, find_words, run_hashes
 
 LONGEST = 5
 FREQUENT_FROM = 100
 FIRST = 2_000
 UNKNOWN = "und"
+COUNTED_AT_ONCE = 1 << 20
 FILTER_BITS = 1 << 26
 BITMAP = 1 << 15
 BROADCAST_PHRASES = 500_000
@@ -35,6 +39,7 @@ RANKED_APART = 64
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 IN_WORDS = byte_class(b" \t" + PIECE_ENDS)
 ENDS_PIECE = ~byte_class(PIECE_ENDS)
+RUNS = pa.schema({"size": pa.int32(), "print": pa.int64(), "check": pa.int16(), "lang": pa.string(), "times": pa.int64(), "document": pa.int64()})
 
 
 def _language_hashes(names) -> np.ndarray:
@@ -43,9 +48,8 @@ def _language_hashes(names) -> np.ndarray:
 
 def _within_pieces(words: Words) -> Words:
     """The same words, with the number of their piece in place of that of their text."""
-    ends = np.cumsum(ENDS_PIECE[words.data], dtype=np.int64)
     # Texts are joined by line feeds, which end pieces.
-    return words._replace(text=ends[words.start])
+    return words._replace(text=np.searchsorted(np.flatnonzero(ENDS_PIECE[words.data]), words.start))
 
 
 def _fingerprints(words: Words, count: int, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,9 +63,16 @@ def _maybe(filter_bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (filter_bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pd.DataFrame]:
+    """The rows of ``batch`` in parts of about ``COUNTED_AT_ONCE`` bytes of text; only one part at a time is copied."""
+    part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64) // COUNTED_AT_ONCE
+    for at, stop in pairwise(np.flatnonzero(np.diff(part, prepend=-1, append=-1))):
+        yield batch.slice(at, stop - at).to_pandas()
+
+
 def _count_runs(count: int, filter_bits: np.ndarray | None):
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in (part for batch in batches for part in portions(batch)):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (part for batch in batches for part in _portions(batch)):
             found = find_words(list(rows["text"]), IN_WORDS)
             codes, names = pd.factorize(rows["lang"])
             language = _language_hashes(names)[codes[found.text]]
@@ -75,13 +86,14 @@ def _count_runs(count: int, filter_bits: np.ndarray | None):
                 first, prints = first[both], prints[both]
             prints, at, times = np.unique(prints, return_index=True, return_counts=True)
             at = first[at]
-            yield pd.DataFrame({
-                "size": count, "print": prints.view(np.int64), "check": _checks(found, at, count), "lang": np.asarray(names, object)[codes[found.text[at]]],
-                "times": times, "document": rows["document"].to_numpy()[found.text[at]],
-            })
+            yield pa.RecordBatch.from_pydict({
+                "size": np.full(len(at), count), "print": prints.view(np.int64), "check": _checks(found, at, count),
+                "lang": pa.array(names, pa.string()).take(pa.array(codes[found.text[at]])), "times": times,
+                "document": rows["document"].to_numpy()[found.text[at]],
+            }, RUNS)
             if count == 1:
-                words = np.bincount(codes[found.text], minlength=len(names))
-                yield pd.DataFrame({"size": 0, "print": 0, "check": 0, "lang": names, "times": words, "document": 0})
+                words, none = np.bincount(codes[found.text], minlength=len(names)), np.zeros(len(names), np.int64)
+                yield pa.RecordBatch.from_pydict({"size": none, "print": none, "check": none, "lang": names, "times": words, "document": none}, RUNS)
 
     return counted
 
@@ -153,7 +165,7 @@ def find_collocations(documents: DataFrame, frequent_from: int = FREQUENT_FROM,
     ).where("text IS NOT NULL")
     levels, known = [], None
     for count in range(1, longest + 1):
-        runs = texts.mapInPandas(_count_runs(count, known), "size int, print bigint, check smallint, lang string, times bigint, document bigint")
+        runs = texts.mapInArrow(_count_runs(count, known), "size int, print bigint, check smallint, lang string, times bigint, document bigint")
         counted = runs.groupBy("size", "print", "check", "lang").agg(F.sum("times").alias("a"), F.min("document").alias("document"))
         levels.append(stored(counted.where(F.col("a") >= frequent_from), "frequent_phrases"))
         if count < longest:

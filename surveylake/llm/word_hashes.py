@@ -62,7 +62,7 @@ def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: i
     while at < len(start):
         stop = max(int(np.searchsorted(end, start[at] + NUMBERS_AT_ONCE, "right")), at + 1)
         first, last = int(start[at]), int(end[stop - 1])
-        up, back = _powers(base, 1 << max(20, int(last - first).bit_length()))
+        up, back = _powers(base, 1 << max(20, (last - first - 1).bit_length()))
         sums = np.zeros(last - first + 1, np.uint64)
         np.cumsum((values[first:last].astype(np.uint64) + np.uint64(1)) * up[: last - first], out=sums[1:])
         begin = start[at:stop] - first

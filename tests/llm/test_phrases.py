@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from surveylake.llm import collocations, jobs, license_scan, license_templates, periodic_runs, word_hashes
@@ -107,6 +110,23 @@ def test_collocations_match_counts_of_all_phrases(spark):
     assert collocations.find_collocations(table(spark, rows).limit(0)).count() == 0
 
 
+def test_memory_for_counting_runs_does_not_grow_with_the_batch():
+    texts = [text.encode() for text in made_texts(500, [f"w{i}" for i in range(5000)], 1500)]
+
+    def peak(copies):
+        rows = {"text": pa.array(texts * copies, pa.binary()), "lang": ["en"] * 500 * copies, "document": range(500 * copies)}
+        batch = pa.RecordBatch.from_pydict(rows)
+        tracemalloc.start()
+        times = sum(pc.sum(runs["times"]).as_py() for runs in collocations._count_runs(2, None)(iter([batch])))
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert times == copies * sum(max(len(text.split()) - 1, 0) for text in texts)
+        return used
+
+    peak(1)
+    assert peak(8) < 1.3 * peak(1)
+
+
 def runs_by_hand(words, least, periods):
     found = set()
     for period in range(1, len(words) // periods + 1):
